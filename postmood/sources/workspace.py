@@ -2,13 +2,14 @@
 
 Jobs that write tables, models or streaming checkpoints put them in a fresh
 folder below ``spark.checkpoint.dir``, the shared folder every executor can
-reach. The setting is read from the session; callers that run without it
-(local tests) set it before running a job.
+reach. The setting is read from the session. Only a local session without
+it gets a private temporary folder; a cluster session must name one.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postmood-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that all executors share "
