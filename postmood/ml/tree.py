@@ -105,7 +105,9 @@ def fit_tree(
 
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``predicted_label`` for each row (rows need the four features and ``label``)."""
-    scored = model.transform(rows.select(*keep, *[F.col(f).cast("double").alias(f) for f in FEATURES], F.col("label")))
+    extra = [] if "label" in keep else ["label"]
+    features = [F.col(f).cast("double").alias(f) for f in FEATURES if f not in keep]
+    scored = model.transform(rows.select(*keep, *features, *extra))
     return scored.select(*keep, "predicted_label")
 
 

@@ -108,13 +108,10 @@ def token_matches(scored: DataFrame, lexicon: Lexicon, id_col: str = "id") -> Da
         return (lambda s: s["token"].isin(words)) if words else (lambda s: F.lit(False))
 
     lists = [("positive", pos), ("negative", neg)]
-    parts = [
-        F.transform(
-            F.filter(indexed, in_list(words)),
-            lambda s, name=name: F.struct(s["token_pos"], s["token"], F.lit(name).alias("list_name")),
-        )
-        for name, words in lists
-    ]
+    def tagged(name: str):
+        return lambda s: F.struct(s["token_pos"], s["token"], F.lit(name).alias("list_name"))
+
+    parts = [F.transform(F.filter(indexed, in_list(words)), tagged(name)) for name, words in lists]
     matches = F.concat(*parts)
     return (
         scored.select(F.col(id_col).alias("id"), F.explode(matches).alias("m"))
