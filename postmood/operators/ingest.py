@@ -1,20 +1,26 @@
 """Selecting posts by tracked phrases and fanning them out per hashtag.
 
 Tracked phrases are a short, bounded list (a feed tracks at most a few
-hundred keywords). They are checked for size, then embedded in the plan as a
-literal array, so matching is a per-row expression with no join or shuffle.
+hundred keywords). They are checked for size, then embedded in the plan as
+literal expressions, so matching is a per-row expression with no join or
+shuffle: each post's words are reduced to the phrase vocabulary by a hash-set
+lookup, then every phrase is tested against that small set.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
+from postmood.functions.rows import rows_where
 
-MAX_PHRASES = 10_000
+# A feed tracks at most a few hundred phrases; each becomes one expression in the plan.
+MAX_PHRASES = 400
 
 
 @dataclass(frozen=True)
@@ -44,45 +50,59 @@ class TrackedPhrases:
             raise ValueError("no tracked phrase has a word: nothing to track")
         return cls(kept)
 
-    def _literal(self) -> Column:
-        return F.array(*[
-            F.struct(F.lit(pid).alias("phrase_id"), F.array(*[F.lit(w) for w in words]).alias("words"))
-            for pid, words in self.phrases
-        ])
+    @property
+    def vocabulary(self) -> list[str]:
+        """Every word of every phrase, once."""
+        return sorted({w for _, words in self.phrases for w in words})
+
+    def tracked_words(self, text: Column | str) -> Column:
+        """The distinct lower-cased words of ``text`` that occur in some phrase.
+
+        Words outside the phrase vocabulary are dropped by a hash-set lookup
+        first, so the phrase tests compare against a handful of words, not
+        every word of a long post.
+        """
+        vocab = self.vocabulary
+        return F.array_distinct(F.filter(tx.words_lower(text), lambda w: w.isin(vocab)))
+
+    def _phrase_tests(self, words: Column) -> list[tuple[int, Column]]:
+        # Plain expressions rather than a lambda over the phrase list: a column
+        # used inside a lambda would be re-derived for every phrase word.
+        return [(pid, reduce(and_, [F.array_contains(words, w) for w in ws])) for pid, ws in self.phrases]
 
     def matched_ids(self, words: Column) -> Column:
-        """Ids of the phrases all of whose words are in ``words``."""
-        hit = F.filter(self._literal(), lambda p: F.forall(p["words"], lambda w: F.array_contains(words, w)))
-        return F.transform(hit, lambda p: p["phrase_id"])
+        """Ids of the phrases all of whose words are in ``words`` (see :meth:`tracked_words`)."""
+        return F.array_compact(F.array(*[F.when(test, F.lit(pid)) for pid, test in self._phrase_tests(words)]))
 
     def matches(self, words: Column) -> Column:
-        """True when every word of at least one phrase is in ``words``."""
-        return F.exists(self._literal(), lambda p: F.forall(p["words"], lambda w: F.array_contains(words, w)))
+        """True when every word of at least one phrase is in ``words`` (see :meth:`tracked_words`)."""
+        return reduce(or_, [test for _, test in self._phrase_tests(words)])
 
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("_words", F.array_distinct(tx.words_lower("text")))
+def _with_words(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
+    return posts.filter(F.col("text").isNotNull()).withColumn("_words", phrases.tracked_words("text"))
 
 
 def keyword_track(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
     """The posts rows, unchanged, that contain every word of some tracked phrase.
 
-    Words compare after lower-casing; null text never matches.
+    Words compare after lower-casing; null text never matches. Each post's
+    words are extracted once (see :func:`~postmood.functions.rows.rows_where`).
     """
     cols = posts.columns
-    return _with_words(posts.filter(F.col("text").isNotNull())).filter(phrases.matches(F.col("_words"))).select(*cols)
+    flagged = _with_words(posts, phrases).withColumn("_tracked", phrases.matches(F.col("_words")))
+    return rows_where(flagged, "_tracked", cols)
 
 
 def phrase_match_counts(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
     """Posts rows matched per phrase, 0 for phrases that match nothing.
 
     Matched phrase ids are exploded and counted with map-side combining, so
-    the shuffle carries at most one row per phrase per task.
+    the shuffle carries at most one row per phrase per task. The phrase list
+    is bounded, so its counts are broadcast to the phrase table.
     """
     spark = posts.sparkSession
-    matched = _with_words(posts.filter(F.col("text").isNotNull())).select(
-        F.explode(phrases.matched_ids(F.col("_words"))).alias("phrase_id")
-    )
+    matched = _with_words(posts, phrases).select(F.explode(phrases.matched_ids(F.col("_words"))).alias("phrase_id"))
     counts = matched.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("n_posts"))
     all_ids = spark.createDataFrame([(pid,) for pid, _ in phrases.phrases], "phrase_id int")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
+from postmood.functions.rows import rows_where
 
 _JSON_WS = " \t\n\r"
 # A JSON string literal (escapes included), removed before counting brackets.
@@ -51,8 +52,8 @@ def _bracket_count(json_text: Column) -> Column:
     return F.length(F.regexp_replace(no_strings, r"[^\[\]{}]", ""))
 
 
-def _json_post_parts(payload: Column) -> dict[str, Column]:
-    doc = F.try_parse_json(payload)
+def _json_post_checks(doc: Column, payload: Column) -> list[Column]:
+    """``_keep``, ``id`` and ``_text`` of a payload parsed once into ``doc`` (a variant)."""
 
     def field_type(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
@@ -73,11 +74,11 @@ def _json_post_parts(payload: Column) -> dict[str, Column]:
         & (field_type("$.id") == "BIGINT")
         & (field_type("$.text") == "STRING")
     )
-    return {
-        "keep": F.coalesce(keep, F.lit(False)),
-        "id": F.try_variant_get(doc, "$.id", "bigint"),
-        "text": F.try_variant_get(doc, "$.text", "string"),
-    }
+    return [
+        F.coalesce(keep, F.lit(False)).alias("_keep"),
+        F.try_variant_get(doc, "$.id", "bigint").alias("id"),
+        F.try_variant_get(doc, "$.text", "string").alias("_text"),
+    ]
 
 
 def json_post_records(post_json: DataFrame) -> DataFrame:
@@ -87,15 +88,14 @@ def json_post_records(post_json: DataFrame) -> DataFrame:
     Malformed payloads, non-objects, missing or null fields, ids written as
     strings or fractions and text of another type are dropped.
     """
-    parts = _json_post_parts(F.col("payload"))
-    return (
-        post_json.select("msg_offset", parts["keep"].alias("_keep"), parts["id"].alias("id"), parts["text"].alias("_text"))
-        .filter("_keep")
-        .select("msg_offset", "id", tx.normalize_text("_text").alias("clean_text"))
-    )
+    parsed = post_json.select("msg_offset", F.try_parse_json("payload").alias("_doc"), "payload")
+    checked = parsed.select("msg_offset", *_json_post_checks(F.col("_doc"), F.col("payload")))
+    kept = rows_where(checked, "_keep", ["msg_offset", "id", "_text"])
+    return kept.select("msg_offset", "id", tx.normalize_text("_text").alias("clean_text"))
 
 
 def json_post_rejects(post_json: DataFrame) -> DataFrame:
     """The payloads :func:`json_post_records` drops, with their offsets, unchanged."""
-    parts = _json_post_parts(F.col("payload"))
-    return post_json.filter(~parts["keep"]).select("msg_offset", "payload")
+    parsed = post_json.select("msg_offset", F.try_parse_json("payload").alias("_doc"), "payload")
+    checked = parsed.select("msg_offset", "payload", *_json_post_checks(F.col("_doc"), F.col("payload")))
+    return rows_where(checked.withColumn("_drop", ~F.col("_keep")), "_drop", ["msg_offset", "payload"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
+from postmood.functions.rows import rows_where
 from postmood.operators import ingest as ig
 from postmood.operators.sentiment import score
 from postmood.plans.common import load_lexicon, load_phrases, posts
@@ -53,7 +54,8 @@ def fanout_then_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lex = load_lexicon(spark, tables_dir)
     tracked = ig.keyword_track(posts(spark, tables_dir), load_phrases(spark, tables_dir))
-    tagged = tracked.select("post_id", "text", tx.hashtags("text").alias("_tags")).filter(F.size("_tags") > 0)
+    with_tags = tracked.select("post_id", "text", tx.hashtags("text").alias("_tags"))
+    tagged = rows_where(with_tags.withColumn("_tagged", F.size("_tags") > 0), "_tagged", ["post_id", "text", "_tags"])
     scored = score(tagged, lex, keep=["post_id", "_tags"])
     return scored.select(
         F.col("post_id").alias("id"),

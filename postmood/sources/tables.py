@@ -66,9 +66,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry per-row text work (cleaning, regular expressions).
+ROW_WORK_TABLES = ("posts", "messages", "post_json", "training_lines")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one landed table with its declared schema.
+
+    Tables with heavy per-row work are spread over the session's cores when
+    the files give fewer scan partitions than that (see :func:`spread`).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in ROW_WORK_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism if the scan has fewer partitions.
+
+    Parquet splits files only at row-group boundaries, so a small table
+    written as one row group is read by one task, and every per-row
+    expression downstream runs on one core. Large inputs read as many
+    partitions and are returned unchanged, with no shuffle. Filters and
+    column pruning still reach the scan below the repartition, and Spark
+    sorts rows before a round-robin split so a retried task sends the same
+    rows to the same partitions.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postmood.functions.rows import rows_where
+
 TRAINING_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("text", T.StringType()),
@@ -52,43 +54,57 @@ def _whole_number(field: Column, type_name: str) -> Column:
     return F.when(field.rlike(_INTEGER), field.try_cast(type_name))
 
 
-def _ratio(field: Column) -> Column:
-    value = F.when(field.rlike(_DECIMAL), field.try_cast("double"))
-    return F.when(~F.isnan(value), value)
-
+def _with_validation(lines: DataFrame) -> DataFrame:
+    """Add the seven typed fields and a non-null ``_valid`` flag to each line.
 
-def _parsed_fields(line: Column) -> dict[str, Column]:
-    fields = F.regexp_extract_all(line, F.lit(_EACH_FIELD), 0)
-    f = [_unquote(F.get(fields, i)) for i in range(7)]
-    return {
-        "id": _whole_number(f[0], "bigint"),
-        "text": f[1],
-        "ratio_pos_words": _ratio(f[2]),
-        "ratio_neg_words": _ratio(f[3]),
-        "no_words": _whole_number(f[4], "int"),
-        "no_chars": _whole_number(f[5], "int"),
-        "label": f[6],
-        "_ratio_ok_pos": f[2].rlike(_DECIMAL),
-        "_ratio_ok_neg": f[3].rlike(_DECIMAL),
-    }
+    The work is staged in separate projections (shape check, field split,
+    unquoting, typing, verdict) so each regular expression runs once per
+    line; one nested expression would repeat the split for every use of a
+    field.
+    """
+    line = F.col("line")
+    shaped = lines.select("line_no", "line", F.coalesce(line.rlike(_SEVEN_FIELDS), F.lit(False)).alias("_shaped"))
+    split = shaped.select(
+        "line_no", "line", "_shaped",
+        F.when(F.col("_shaped"), F.regexp_extract_all(line, F.lit(_EACH_FIELD), 0)).alias("_fields"),
+    )
+    raw = split.select("line_no", "line", "_shaped", *[F.get("_fields", i).alias(f"_r{i}") for i in range(7)])
+    fields = raw.select("line_no", "line", "_shaped", *[_unquote(F.col(f"_r{i}")).alias(f"_f{i}") for i in range(7)])
+    f = [F.col(f"_f{i}") for i in range(7)]
+    typed = fields.select(
+        "line_no", "line", "_shaped",
+        _whole_number(f[0], "bigint").alias("id"),
+        f[1].alias("text"),
+        f[2].rlike(_DECIMAL).alias("_pos_ok"),
+        f[3].rlike(_DECIMAL).alias("_neg_ok"),
+        f[2].try_cast("double").alias("_pos"),
+        f[3].try_cast("double").alias("_neg"),
+        _whole_number(f[4], "int").alias("no_words"),
+        _whole_number(f[5], "int").alias("no_chars"),
+        f[6].alias("label"),
+    )
 
+    def ratio(ok: str, value: str) -> Column:
+        v = F.col(value)
+        return F.when(F.col(ok) & ~F.isnan(v), v)
 
-def _with_validation(lines: DataFrame) -> DataFrame:
-    """Add the seven typed fields and a non-null ``_valid`` flag to each line."""
-    line = F.col("line")
-    p = _parsed_fields(line)
-    shaped = line.isNotNull() & line.rlike(_SEVEN_FIELDS)
     valid = (
-        shaped
-        & p["id"].isNotNull()
-        & p["_ratio_ok_pos"]
-        & p["_ratio_ok_neg"]
-        & p["no_words"].isNotNull()
-        & p["no_chars"].isNotNull()
-        & p["label"].isin(*LABELS)
+        F.col("_shaped")
+        & F.col("id").isNotNull()
+        & F.col("_pos_ok") & F.col("_pos").isNotNull()
+        & F.col("_neg_ok") & F.col("_neg").isNotNull()
+        & F.col("no_words").isNotNull()
+        & F.col("no_chars").isNotNull()
+        & F.col("label").isin(*LABELS)
+    )
+    return typed.select(
+        "line_no", "line",
+        "id", "text",
+        ratio("_pos_ok", "_pos").alias("ratio_pos_words"),
+        ratio("_neg_ok", "_neg").alias("ratio_neg_words"),
+        "no_words", "no_chars", "label",
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
     )
-    cols = [F.when(shaped, p[name]).alias(name) for name in TRAINING_COLUMNS]
-    return lines.select("line_no", "line", *cols, F.coalesce(valid, F.lit(False)).alias("_valid"))
 
 
 def parse_training_lines(lines: DataFrame) -> DataFrame:
@@ -99,14 +115,13 @@ def parse_training_lines(lines: DataFrame) -> DataFrame:
     numbers or ``NaN`` (read as null), the counts are 32-bit integers and the
     label is exactly ``positive`` or ``negative``. Only text may hold spaces.
     """
-    checked = _with_validation(lines)
-    return checked.filter("_valid").select("line_no", *TRAINING_COLUMNS)
+    return rows_where(_with_validation(lines), "_valid", ["line_no", *TRAINING_COLUMNS])
 
 
 def reject_training_lines(lines: DataFrame) -> DataFrame:
     """The lines :func:`parse_training_lines` drops, unchanged, for quarantine."""
-    checked = _with_validation(lines)
-    return checked.filter(~F.col("_valid")).select("line_no", "line")
+    checked = _with_validation(lines).withColumn("_invalid", ~F.col("_valid"))
+    return rows_where(checked, "_invalid", ["line_no", "line"])
 
 
 def split_training_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,9 +131,10 @@ def split_training_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def training_rows(lines: DataFrame) -> DataFrame:
     """Valid rows whose ratios are not null: the rows a model learns from."""
-    return parse_training_lines(lines).filter(
-        F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull()
+    checked = _with_validation(lines).withColumn(
+        "_model_row", F.col("_valid") & F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull()
     )
+    return rows_where(checked, "_model_row", ["line_no", *TRAINING_COLUMNS])
 
 
 _CSV_OPTIONS = {
