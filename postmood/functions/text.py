@@ -44,40 +44,63 @@ def letter_word(word: str) -> bool:
     return bool(word) and all("a" <= ch <= "z" for ch in word)
 
 
+def token_word(word: str) -> bool:
+    """True when ``word`` could equal a token: a-z letters and white space only."""
+    return bool(word) and all("a" <= ch <= "z" or ch in WHITESPACE for ch in word)
+
+
 def wildcard_prefixes(stop_words: Iterable[str]) -> list[str]:
     """Prefixes of stop entries that end in '.', read as 'prefix plus one letter'."""
     out = {w[:-1] for w in stop_words if w.endswith(".") and letter_word(w[:-1])}
     return sorted(out)
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_in(expr: str, words: Iterable[str]) -> str:
+    """SQL text ``expr IN (...)``; false for no words.
+
+    Word lists go into the plan as one SQL expression: the optimizer turns a
+    long literal ``IN`` into a hash-set lookup, and building it from text
+    costs one call instead of one per word.
+    """
+    ws = sorted(set(words))
+    if not ws:
+        return "false"
+    return f"{expr} IN ({', '.join(sql_string(w) for w in ws)})"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def remove_stop_words(
-    clean_text: Column | str,
+    clean_text: str,
     stop_words: Iterable[str],
     wildcard: bool = False,
 ) -> Column:
     """Delete whole letter runs equal to a stop entry and keep all white space.
 
-    ``clean_text`` is output of :func:`normalize_text`. Entries are literal, so
-    only entries made of a-z letters can match. With ``wildcard`` an entry
-    ``p.`` also deletes every word that is ``p`` followed by exactly one letter.
-    The text is cut into letter runs and the runs between them; removing a run
-    and joining the rest back keeps the surrounding white space in place.
+    ``clean_text`` names a column holding output of :func:`normalize_text`.
+    Entries are literal, so only entries made of a-z letters can match. With
+    ``wildcard`` an entry ``p.`` also deletes every word that is ``p``
+    followed by exactly one letter. The text is cut into letter runs and the
+    runs between them; removing a run and joining the rest back keeps the
+    surrounding white space in place.
     """
     stop = list(stop_words)
-    literal = sorted({w for w in stop if letter_word(w)})
+    literal = [w for w in stop if letter_word(w)]
     prefixes = wildcard_prefixes(stop) if wildcard else []
-    runs = F.regexp_extract_all(_col(clean_text), F.lit(_RUNS_PATTERN), 0)
-
-    def keep(run: Column) -> Column:
-        hit = run.isin(literal) if literal else F.lit(False)
-        if prefixes:
-            head = F.substring(run, 1, F.length(run) - 1)
-            hit = hit | ((F.length(run) > 1) & head.isin(prefixes))
-        return ~hit
-
     if not literal and not prefixes:
-        return _col(clean_text)
-    return F.array_join(F.filter(runs, keep), "")
+        return F.col(clean_text)
+    hit = sql_in("r", literal)
+    if prefixes:
+        hit = f"({hit} OR (length(r) > 1 AND {sql_in('substring(r, 1, length(r) - 1)', prefixes)}))"
+    runs = f"regexp_extract_all({quoted(clean_text)}, '{_RUNS_PATTERN}', 0)"
+    return F.expr(f"array_join(filter({runs}, r -> NOT {hit}), '')")
 
 
 def split_tokens(text: Column | str) -> Column:
@@ -100,12 +123,12 @@ def letter_run_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit("[a-z]+"), 0)
 
 
-def count_in(tokens: Column, words: Iterable[str]) -> Column:
-    """Number of tokens equal to one of ``words``; each occurrence counts."""
-    ws = sorted(set(words))
+def count_in(tokens: str, words: Iterable[str]) -> Column:
+    """Number of elements of array column ``tokens`` equal to one of ``words``; each occurrence counts."""
+    ws = [w for w in words if token_word(w)]
     if not ws:
         return F.lit(0)
-    return F.size(F.filter(tokens, lambda t: t.isin(ws)))
+    return F.expr(f"size(filter({quoted(tokens)}, t -> {sql_in('t', ws)}))")
 
 
 def ratio(hits: Column, no_words: Column) -> Column:

@@ -49,7 +49,8 @@ def score(
     keep = list(keep or [])
     raw = F.col(text_col)
     clean = raw if cleaned else tx.normalize_text(raw)
-    stage1 = df.select(*keep, tx.remove_stop_words(clean, lexicon.stop, wildcard=wildcard_stops).alias("text"))
+    stage0 = df.select(*keep, clean.alias("_clean"))
+    stage1 = stage0.select(*keep, tx.remove_stop_words("_clean", lexicon.stop, wildcard=wildcard_stops).alias("text"))
     tokens = _tokens(F.col("text"), tokenizer)
     stage2 = stage1.select(*keep, "text", tokens.alias("_tokens"))
     n = F.size("_tokens")
@@ -57,8 +58,8 @@ def score(
         *keep,
         "text",
         n.alias("no_words"),
-        tx.count_in(F.col("_tokens"), lexicon.positive).alias("_pos"),
-        tx.count_in(F.col("_tokens"), lexicon.negative).alias("_neg"),
+        tx.count_in("_tokens", lexicon.positive).alias("_pos"),
+        tx.count_in("_tokens", lexicon.negative).alias("_neg"),
     )
     pos = tx.ratio(F.col("_pos"), F.col("no_words"))
     neg = tx.ratio(F.col("_neg"), F.col("no_words"))
@@ -90,7 +91,8 @@ def training_table(posts: DataFrame, lexicon: Lexicon, tokenizer: str = "split",
     return scored.select(F.col("post_id").alias("id"), *SCORE_COLUMNS)
 
 
-def hit_counts(tokens: Column, lexicon: Lexicon) -> tuple[Column, Column]:
+def hit_counts(tokens: str, lexicon: Lexicon) -> tuple[Column, Column]:
+    """Positive and negative hits of the array column named ``tokens``."""
     return tx.count_in(tokens, lexicon.positive), tx.count_in(tokens, lexicon.negative)
 
 
@@ -100,21 +102,17 @@ def token_matches(scored: DataFrame, lexicon: Lexicon, id_col: str = "id") -> Da
     ``scored`` has ``id_col`` and stop-word-free ``text``. Only matching tokens
     are exploded, and a word in both lists gives one row per list.
     """
-    pos, neg = sorted(set(lexicon.positive)), sorted(set(lexicon.negative))
-    tokens = tx.split_tokens(F.col("text"))
-    indexed = F.transform(tokens, lambda t, i: F.struct(i.alias("token_pos"), t.alias("token")))
+    tokens = scored.select(F.col(id_col).alias("id"), tx.split_tokens(F.col("text")).alias("_tokens"))
+    indexed = "transform(_tokens, (t, i) -> named_struct('token_pos', i, 'token', t))"
 
-    def in_list(words):
-        return (lambda s: s["token"].isin(words)) if words else (lambda s: F.lit(False))
+    def matches(name: str, words) -> str:
+        ws = [w for w in words if tx.token_word(w)]
+        tagged = f"s -> named_struct('token_pos', s.token_pos, 'token', s.token, 'list_name', {tx.sql_string(name)})"
+        return f"transform(filter({indexed}, s -> {tx.sql_in('s.token', ws)}), {tagged})"
 
-    lists = [("positive", pos), ("negative", neg)]
-    def tagged(name: str):
-        return lambda s: F.struct(s["token_pos"], s["token"], F.lit(name).alias("list_name"))
-
-    parts = [F.transform(F.filter(indexed, in_list(words)), tagged(name)) for name, words in lists]
-    matches = F.concat(*parts)
+    both = F.expr(f"concat({matches('positive', lexicon.positive)}, {matches('negative', lexicon.negative)})")
     return (
-        scored.select(F.col(id_col).alias("id"), F.explode(matches).alias("m"))
+        tokens.select("id", F.explode(both).alias("m"))
         .select("id", F.col("m.token_pos").cast("int").alias("token_pos"), "m.token", "m.list_name")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postmood.functions import text as tx
 from postmood.operators import sentiment as sn
 from postmood.operators.ingest import extract_hashtags
-from postmood.operators.lexicon import unmatchable_entries
+from postmood.operators.lexicon import Lexicon, unmatchable_entries
 from postmood.plans.common import lexicon_words, load_lexicon, posts, posts_with_text
 from postmood.sources.training_csv import read_training_csv, write_training_csv
 from postmood.sources.workspace import fresh_folder
@@ -36,12 +36,10 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts_with_text(spark, tables_dir).select("post_id", tx.normalize_text("text").alias("clean_text"))
 
 
-def _stop_free(spark: SparkSession, tables_dir: str, wildcard: bool = False) -> DataFrame:
-    lex = load_lexicon(spark, tables_dir)
-    clean = tx.normalize_text("text")
-    return posts_with_text(spark, tables_dir).select(
-        "post_id", tx.remove_stop_words(clean, lex.stop, wildcard=wildcard).alias("text")
-    )
+def _stop_free(spark: SparkSession, tables_dir: str, wildcard: bool = False, lexicon: Lexicon | None = None) -> DataFrame:
+    lex = lexicon or load_lexicon(spark, tables_dir)
+    cleaned = posts_with_text(spark, tables_dir).select("post_id", tx.normalize_text("text").alias("_clean"))
+    return cleaned.select("post_id", tx.remove_stop_words("_clean", lex.stop, wildcard=wildcard).alias("text"))
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +72,8 @@ def _all_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens found in the positive and in the negative list, per post."""
     lex = load_lexicon(spark, tables_dir)
-    tokens = _stop_free(spark, tables_dir).select("post_id", tx.split_tokens("text").alias("tokens"))
-    pos, neg = sn.hit_counts(F.col("tokens"), lex)
+    tokens = _stop_free(spark, tables_dir, lexicon=lex).select("post_id", tx.split_tokens("text").alias("tokens"))
+    pos, neg = sn.hit_counts("tokens", lex)
     return tokens.select("post_id", pos.cast("int").alias("pos_hits"), neg.cast("int").alias("neg_hits"))
 
 
@@ -94,9 +92,13 @@ def length_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _all_scored(spark, tables_dir).select("post_id", "no_words", "no_chars")
 
 
-def training_table(spark: SparkSession, tables_dir: str, tokenizer: str = "split", wildcard_stops: bool = False) -> DataFrame:
+def training_table(
+    spark: SparkSession, tables_dir: str, tokenizer: str = "split", wildcard_stops: bool = False,
+    lexicon: Lexicon | None = None,
+) -> DataFrame:
     """English posts scored into the seven-column training layout (not written)."""
-    return sn.training_table(posts(spark, tables_dir), load_lexicon(spark, tables_dir), tokenizer, wildcard_stops)
+    lex = lexicon or load_lexicon(spark, tables_dir)
+    return sn.training_table(posts(spark, tables_dir), lex, tokenizer, wildcard_stops)
 
 
 def write_training_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -142,7 +144,7 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_token_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of a scored English post that is in the positive or negative list."""
     lex = load_lexicon(spark, tables_dir)
-    return sn.token_matches(training_table(spark, tables_dir), lex)
+    return sn.token_matches(training_table(spark, tables_dir, lexicon=lex), lex)
 
 
 def training_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
