@@ -153,8 +153,10 @@ def write_training_csv(rows: DataFrame, path: str, mode: str = "errorifexists")
     """Write rows in the seven-column headerless layout.
 
     Null ratios are written as ``NaN``, the trainer's marker for a missing
-    ratio. Text is quoted whenever it holds a comma, quote or line break, so
-    the file reads back exactly with :func:`read_training_csv`. ``mode`` is
+    ratio. Text is quoted whenever it holds a comma, quote or line break, and
+    empty text is written as ``""``, so the file reads back exactly with
+    :func:`read_training_csv`. That reader takes a bare ``\\N`` field as null,
+    which scored text (letters and white space only) never is. ``mode`` is
     Spark's save mode; the default refuses to touch an existing folder.
     """
     nan = F.lit(float("nan"))
