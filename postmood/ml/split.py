@@ -3,7 +3,9 @@
 ``hash_split`` derives the side from the MD5 digest of the id, so it depends
 on neither partitioning nor row order, survives recomputation after a lost
 executor, and keeps all copies of a post on one side. ``random_split`` is the
-seeded random alternative.
+seeded random alternative: a seeded 64-bit hash of each row's key stands in
+for a random draw, so a retried task or a rerun with the same seed gives the
+same sides, whatever order rows arrive in after a shuffle.
 """
 
 from __future__ import annotations
@@ -37,11 +39,21 @@ def test_side(rows: DataFrame, id_col: str = "id") -> DataFrame:
     return rows.filter(id_bucket(id_col) >= TRAIN_BELOW)
 
 
-def random_split(rows: DataFrame, seed: int, train_share: float = 0.7) -> DataFrame:
+# Resolution of the uniform draw derived from a row's hash.
+_DRAW_STEPS = 1 << 30
+
+
+def seeded_draw(seed: int, key_cols: list[str]) -> Column:
+    """A value in [0, 1) per row, uniform over rows, fixed by ``seed`` and the row's key."""
+    h = F.xxhash64(F.lit(seed).cast("bigint"), *[F.col(c) for c in key_cols])
+    return F.pmod(h, F.lit(_DRAW_STEPS)).cast("double") / _DRAW_STEPS
+
+
+def random_split(rows: DataFrame, seed: int, train_share: float = 0.7, key_cols: list[str] | None = None) -> DataFrame:
     """Add ``side``: each row is 'train' with probability ``train_share``, in one pass.
 
-    The draw is seeded per partition, so the same seed on the same input
-    (same files and partitioning) gives the same sides.
+    ``key_cols`` identify a row (default ``line_no``). The same seed on the
+    same rows gives the same sides, independent of partitioning.
     """
-    draw = F.rand(seed)
+    draw = seeded_draw(seed, key_cols or ["line_no"])
     return rows.withColumn("side", F.when(draw < train_share, F.lit("train")).otherwise(F.lit("test")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postmood.ml import tree as tr
 from postmood.ml.split import test_side, train_side
 from postmood.plans.scoring import training_table, write_training_table
-from postmood.plans.training import model_rows
+from postmood.plans.training import model_rows, training_csv_rejects
 from postmood.sources.workspace import fresh_folder
 
 MIN_ACCURACY = 0.85
@@ -45,11 +45,16 @@ def train_and_evaluate(rows: DataFrame, spark: SparkSession, mode: str = "contin
 def train_evaluate_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the tree on the training CSV, report its test error, save and reload it; the test predictions.
 
-    The reloaded copy must predict every test row exactly as the fitted model does.
+    Invalid lines are written to a quarantine folder. The learned rules and
+    the test error are printed, as the trainer's report. The reloaded copy
+    must predict every test row exactly as the fitted model does.
     """
+    quarantine = fresh_folder(spark, "training_quarantine")
+    training_csv_rejects(spark, tables_dir).write.parquet(quarantine)
     trained = train_and_evaluate(model_rows(spark, tables_dir), spark)
     report = tr.accuracy_table(trained.predictions).first()
-    tr.log.info("test error %.4f over %d test rows", report["test_error"], report["n_test"])
+    print(f"Learned classification tree model:\n{trained.fit.rules_text()}")
+    print(f"Test Error = {report['test_error']} over {report['n_test']} test rows; invalid lines in {quarantine}")
     reloaded = tr.load_model(trained.model_path)
     compared = both_predictions(trained.fit.model, reloaded, trained.test)
     if compared.filter(~F.col("predicted_label").eqNullSafe(F.col("reloaded_label"))).limit(1).count():

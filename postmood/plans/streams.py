@@ -23,11 +23,18 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/output", f"{root}/checkpoint"
 
 
-def run_message_scoring(spark: SparkSession, tables_dir: str) -> str:
-    """Drain the message scoring stream; returns its output folder."""
+PREVIEW_ROWS = 10
+
+
+def run_message_scoring(spark: SparkSession, tables_dir: str, preview_rows: int = PREVIEW_ROWS) -> str:
+    """Drain the message scoring stream, showing ``preview_rows`` rows of each batch; returns its output folder."""
     out, chk = _folders(spark, "message_stream")
+    lexicon = load_lexicon(spark, tables_dir)
     stream = read_table_stream(spark, tables_dir, "messages")
-    sj.drain(sj.start_message_scoring(stream, load_lexicon(spark, tables_dir), out, chk))
+    scoring = sj.start_message_scoring(stream, lexicon, out, chk)
+    if preview_rows:
+        sj.drain(sj.start_batch_preview(stream, lexicon, f"{chk}-preview", preview_rows))
+    sj.drain(scoring)
     return out
 
 

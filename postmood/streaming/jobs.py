@@ -71,12 +71,25 @@ def start_result_lines(
     return _start(lines, "text", path, checkpoint, trigger or DRAIN, ["batch_ms"])
 
 
-def start_console_preview(messages: DataFrame, lexicon: Lexicon, num_rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Print the first ``num_rows`` labelled records of every micro-batch."""
+def start_batch_preview(
+    messages: DataFrame, lexicon: Lexicon, checkpoint: str, num_rows: int = 10, trigger: dict | None = None
+) -> StreamingQuery:
+    """Show the first ``num_rows`` labelled records of every micro-batch on the driver's console.
+
+    A query of its own, so the exactly-once file output above stays on
+    Spark's file sink; only ``num_rows`` rows per batch reach the driver.
+    """
     labelled = labelled_records(raw_message_records(messages), lexicon).drop("line")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}:")
+        batch.show(num_rows, truncate=False)
+
     return (
-        labelled.writeStream.format("console").option("numRows", num_rows).option("truncate", "false")
-        .trigger(**(trigger or DRAIN)).start()
+        labelled.writeStream.foreachBatch(show)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DRAIN))
+        .start()
     )
 
 
