@@ -52,7 +52,8 @@ class Lexicon:
         """Load scanned lists (``list_name``, ``word``) after checking their size.
 
         Raises ``ValueError`` when the lists hold more than ``max_words`` words;
-        such lists must be scored with the join-based operators instead.
+        positive and negative lists that large are counted with
+        :func:`postmood.operators.lexicon_join.hit_counts_by_join` instead.
         """
         rows = words.select("list_name", "word").limit(max_words + 1).collect()
         if len(rows) > max_words:

@@ -14,6 +14,7 @@ from postmood.functions import text as tx
 from postmood.operators import sentiment as sn
 from postmood.operators.ingest import extract_hashtags
 from postmood.operators.lexicon import Lexicon, unmatchable_entries
+from postmood.operators.lexicon_join import hit_counts_by_join
 from postmood.plans.common import lexicon_words, load_lexicon, posts, posts_with_text
 from postmood.sources.training_csv import read_training_csv, write_training_csv
 from postmood.sources.workspace import fresh_folder
@@ -77,6 +78,14 @@ def lexicon_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.select("post_id", pos.cast("int").alias("pos_hits"), neg.cast("int").alias("neg_hits"))
 
 
+def lexicon_join_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As lexicon_hit_counts, with the positive and negative lists joined as a table instead of embedded."""
+    words = lexicon_words(spark, tables_dir)
+    lex = Lexicon.from_words(words.filter(F.col("list_name") == "stop"))
+    stopped = _stop_free(spark, tables_dir, lexicon=lex)
+    return hit_counts_by_join(stopped, words).select("post_id", "pos_hits", "neg_hits")
+
+
 def sentiment_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive and negative hits divided by the token count, null without tokens."""
     return _all_scored(spark, tables_dir).select("post_id", "ratio_pos_words", "ratio_neg_words")

@@ -57,6 +57,8 @@ _ALL_SCORED = f"""WITH {LEXICON_CTE},
 LEXICON_HIT_COUNTS_SQL = f"""{_ALL_SCORED}
 SELECT id AS post_id, pos_hits, neg_hits FROM labelled"""
 
+LEXICON_JOIN_HIT_COUNTS_SQL = LEXICON_HIT_COUNTS_SQL
+
 SENTIMENT_RATIOS_SQL = f"""{_ALL_SCORED}
 SELECT id AS post_id, ratio_pos_words, ratio_neg_words FROM labelled"""
 

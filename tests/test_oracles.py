@@ -30,6 +30,7 @@ JOBS = {
     "tokenize_split": (scoring.tokenize_split, scoring_sql.TOKENIZE_SPLIT_SQL),
     "tokenize_letter_runs": (scoring.tokenize_letter_runs, scoring_sql.TOKENIZE_LETTER_RUNS_SQL),
     "lexicon_hit_counts": (scoring.lexicon_hit_counts, scoring_sql.LEXICON_HIT_COUNTS_SQL),
+    "lexicon_join_hit_counts": (scoring.lexicon_join_hit_counts, scoring_sql.LEXICON_JOIN_HIT_COUNTS_SQL),
     "sentiment_ratios": (scoring.sentiment_ratios, scoring_sql.SENTIMENT_RATIOS_SQL),
     "sentiment_labels": (scoring.sentiment_labels, scoring_sql.SENTIMENT_LABELS_SQL),
     "length_features": (scoring.length_features, scoring_sql.LENGTH_FEATURES_SQL),

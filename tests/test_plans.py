@@ -46,3 +46,27 @@ def test_frequency_index_matches_row_number(spark, partitions):
     assert sorted((r["g_name"], r["value"], r["idx"]) for r in got.collect()) == [
         ("f", "10", 3), ("f", "9", 4), ("f", "a", 1), ("f", "b", 2), ("f", "c", 0), ("g", "x", 1), ("g", "y", 0)
     ]
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 1_000_000])
+def test_join_hits_equal_embedded_hits(spark, broadcast_words):
+    from postmood.functions import text as tx
+    from postmood.operators.lexicon_join import hit_counts_by_join
+
+    # Texts and lists made up for the test: repeated texts, a word in both lists, an empty text.
+    rows = [(1, "good bad good"), (2, "good bad good"), (3, ""), (4, "  x  both"), (5, "good\tbad")]
+    df = spark.createDataFrame(rows, "post_id long, text string")
+    words = spark.createDataFrame(
+        [("positive", "good"), ("negative", "bad"), ("positive", "both"), ("negative", "both"),
+         ("positive", "Good"), ("negative", "good\tbad"), ("stop", "x")],
+        "list_name string, word string",
+    )
+    got = hit_counts_by_join(df, words, broadcast_words=broadcast_words)
+    lex = Lexicon.of(positive=["good", "both", "Good"], negative=["bad", "both", "good\tbad"], stop=["x"])
+    want = df.select("post_id", "text", tx.split_tokens(F.col("text")).alias("_t")).select(
+        "post_id", "text", tx.count_in("_t", lex.positive).alias("pos_hits"), tx.count_in("_t", lex.negative).alias("neg_hits")
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.select("post_id", "pos_hits", "neg_hits").collect())) == [
+        (1, 2, 1), (2, 2, 1), (3, 0, 0), (4, 1, 1), (5, 0, 1)
+    ]
