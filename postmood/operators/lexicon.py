@@ -27,12 +27,13 @@ def scan_lexicon(lines: DataFrame) -> DataFrame:
     trimmed of the six white-space characters at both ends; blank lines go;
     case and inner characters stay.
     """
+    return lexicon_entries(lines).distinct()
+
+
+def lexicon_entries(lines: DataFrame) -> DataFrame:
+    """Trimmed, non-blank (list_name, word) rows of raw list lines, repeats kept."""
     word = F.btrim(F.col("entry"), F.lit(WHITESPACE))
-    return (
-        lines.select(F.col("list_name"), word.alias("word"))
-        .filter(F.col("word").isNotNull() & (F.length("word") > 0))
-        .distinct()
-    )
+    return lines.select(F.col("list_name"), word.alias("word")).filter(F.col("word").isNotNull() & (F.length("word") > 0))
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class Lexicon:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, max_words: int = MAX_PLAN_WORDS) -> "Lexicon":
-        return cls.from_words(scan_lexicon(lines), max_words)
+        """Load raw list lines in one narrow pass; repeats are removed on the driver."""
+        return cls.from_words(lexicon_entries(lines), max_words)
 
 
 def unmatchable_entries(words: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmood.sources.workspace import checkpoint_root
+
 
 def frequency_index(df: DataFrame, group: str, order: list[Column], out: str = "index") -> DataFrame:
     """Add ``out``: the 0-based position of each row in its ``group`` under ``order``.
@@ -25,6 +27,7 @@ def frequency_index(df: DataFrame, group: str, order: list[Column], out: str = "
     ordering = [F.col(group).asc()] + order
     ranged = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
     numbered = ranged.withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    checkpoint_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     per_part = numbered.groupBy(group, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")

@@ -15,7 +15,7 @@ def lexicon_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
     """The three word lists, loaded once and shipped to every executor inside the plan."""
-    return Lexicon.from_words(lexicon_words(spark, tables_dir))
+    return Lexicon.from_lines(read_table(spark, tables_dir, "lexicon_lines"))
 
 
 def load_phrases(spark: SparkSession, tables_dir: str) -> TrackedPhrases:
