@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from postmood.ml import tree as tr
 from postmood.ml.split import test_side, train_side
 from postmood.plans.scoring import training_table, write_training_table
-from postmood.plans.training import model_rows, training_csv_rejects
+from postmood.sources.tables import read_table
+from postmood.sources.training_csv import stage_training_lines
 from postmood.sources.workspace import fresh_folder
 
 MIN_ACCURACY = 0.85
@@ -42,6 +43,15 @@ def train_and_evaluate(rows: DataFrame, spark: SparkSession, mode: str = "contin
     return TrainedTree(fit, path, test, predictions)
 
 
+def staged_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training file parsed once into a staged table: (model rows, rejected lines)."""
+    return stage_training_lines(read_table(spark, tables_dir, "training_lines"), fresh_folder(spark, "training_rows"))
+
+
+def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staged_lines(spark, tables_dir)[0]
+
+
 def train_evaluate_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the tree on the training CSV, report its test error, save and reload it; the test predictions.
 
@@ -49,9 +59,10 @@ def train_evaluate_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     the test error are printed, as the trainer's report. The reloaded copy
     must predict every test row exactly as the fitted model does.
     """
+    rows, rejects = staged_lines(spark, tables_dir)
     quarantine = fresh_folder(spark, "training_quarantine")
-    training_csv_rejects(spark, tables_dir).write.parquet(quarantine)
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark)
+    rejects.write.parquet(quarantine)
+    trained = train_and_evaluate(rows, spark)
     report = tr.accuracy_table(trained.predictions).first()
     print(f"Learned classification tree model:\n{trained.fit.rules_text()}")
     print(f"Test Error = {report['test_error']} over {report['n_test']} test rows; invalid lines in {quarantine}")
@@ -64,31 +75,31 @@ def train_evaluate_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tree_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows, accuracy and test error of the continuous-feature tree."""
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark)
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
     return tr.accuracy_table(trained.predictions)
 
 
 def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted tree as a node table."""
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark)
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
     return tr.tree_nodes(spark, trained.model_path, trained.fit.model)
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows scored by the fitted model and by its saved-and-reloaded copy."""
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark)
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
     return both_predictions(trained.fit.model, tr.load_model(trained.model_path), trained.test)
 
 
 def tree_fit_indexed(spark: SparkSession, tables_dir: str, max_categories: int = tr.MAX_INDEXED_CATEGORIES) -> DataFrame:
     """Test predictions of a tree on frequency-indexed categorical features."""
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark, mode="indexed", max_categories=max_categories)
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark, mode="indexed", max_categories=max_categories)
     return trained.predictions.select("id", "label", "predicted_label")
 
 
 def tree_fit_detected_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test predictions of a tree that treats low-cardinality features as categories."""
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark, mode="detected")
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark, mode="detected")
     return trained.predictions.select("id", "label", "predicted_label")
 
 
@@ -107,7 +118,7 @@ def posts_to_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def predict_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label scored English posts with the tree saved from the training CSV."""
-    trained = train_and_evaluate(model_rows(spark, tables_dir), spark)
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
     model = tr.load_model(trained.model_path)
     scored = training_table(spark, tables_dir).filter(
         F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull()
