@@ -97,18 +97,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file (not a folder) on its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(hadoop_path)
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read a landed table as a stream of its Parquet files.
 
-    New files that land in ``tables_dir`` under the table's name are picked up
-    by later micro-batches; ``max_files_per_trigger`` bounds each batch.
+    A table stored as a folder of part files is watched as that folder: new
+    part files are picked up by later micro-batches. A table stored as one
+    file is watched through its parent folder, filtered to that name.
+    ``max_files_per_trigger`` bounds each batch.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def read_folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -73,3 +73,17 @@ def test_stream_jobs_equal_batch_results(spark, sf0001):
 def test_stream_outputs_are_plain_tables(spark, sf0001, name):
     df = getattr(streams, name)(spark, sf0001)
     assert df.count() > 0
+
+
+def test_table_stream_reads_file_and_folder_layouts(spark, sf0001, tmp_path):
+    from postmood.sources.tables import read_table_stream
+
+    folder = tmp_path / "tables"
+    read_table(spark, sf0001, "messages").repartition(3).write.parquet(str(folder / "messages.parquet"))
+    for tables_dir in (sf0001, str(folder)):
+        out, chk = tmp_path / f"out{len(tables_dir)}", tmp_path / f"chk{len(tables_dir)}"
+        stream = read_table_stream(spark, tables_dir, "messages")
+        query = (stream.writeStream.format("parquet").option("path", str(out)).option("checkpointLocation", str(chk))
+                 .trigger(availableNow=True).start())
+        sj.drain(query)
+        assert spark.read.parquet(str(out)).count() == read_table(spark, sf0001, "messages").count()
