@@ -29,6 +29,9 @@ def test_json_post_rules(spark):
         (18, "{'id':1}", None),
         (19, '{"id":9223372036854775807,"text":"a{b}","lang":"en","user":{"id":1}}', (9223372036854775807, "ab")),
         (20, '{"id":7,"text":"x","lang":"EN"}', None),
+        (21, '{"id":7,"id":8,"text":"x","lang":"en"}', None),
+        (22, '{"id":7,"text":"x","lang":"en"} {"id":8}', None),
+        (23, '\t{"id":-0,"text":"Ok","lang":"en","n":[1,{"a":"}"}]}\n', (0, "ok")),
     ]
     df = spark.createDataFrame([(o, p) for o, p, _ in payloads], "msg_offset long, payload string")
     kept = {r["msg_offset"]: (r["id"], r["clean_text"]) for r in rc.json_post_records(df).collect()}
