@@ -66,7 +66,7 @@ def score_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_scores(rc.raw_message_records(_messages(spark, tables_dir)), lex)
 
 
-def score_messages_as_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_messages_by_length_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with length ids, sides joined on id and text, then labelled."""
     lex = load_lexicon(spark, tables_dir)
     return score_join_labelled(rc.length_id_records(_messages(spark, tables_dir)), lex)

@@ -55,7 +55,7 @@ SCORE_JOIN_SQL = f"""{_LABELLED_MESSAGES}
 SELECT a.id, a.text, a.ratio_pos_words, b.ratio_neg_words
 FROM labelled a JOIN labelled b ON a.id = b.id AND a.text = b.text"""
 
-SCORE_MESSAGES_AS_REFERENCE_SQL = f"""WITH {LEXICON_CTE},
+SCORE_MESSAGES_BY_LENGTH_ID_SQL = f"""WITH {LEXICON_CTE},
 {scored_cte(_LENGTH_RECORDS, 'id', 'clean_text', cleaned=True)}
 SELECT a.id, a.text, a.ratio_pos_words, b.ratio_neg_words,
        CASE WHEN a.ratio_pos_words >= b.ratio_neg_words THEN 'positive' ELSE 'negative' END AS label

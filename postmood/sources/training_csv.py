@@ -58,7 +58,7 @@ def _with_validation(lines: DataFrame) -> DataFrame:
     """Add the seven typed fields and a non-null ``_valid`` flag to each line.
 
     The work is staged in separate projections (shape check, field split,
-    unquoting, typing, verdict) so each regular expression runs once per
+    unquoting, typing, validity) so each regular expression runs once per
     line; one nested expression would repeat the split for every use of a
     field.
     """
@@ -125,7 +125,7 @@ def reject_training_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_training_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Validate ``lines`` once, write the verdicts to ``path`` and read both sides back.
+    """Validate ``lines`` once, write every line with its checks to ``path`` and read both sides back.
 
     Returns (rows a model learns from, rejected lines). Jobs that use the
     parsed rows several times (fit, evaluate, reload check) read this written

@@ -27,6 +27,7 @@ def test_hashtag_rules(spark):
 
 
 def test_keyword_track_words_and_case(spark):
+    # Post texts and phrases are made up for the test.
     posts = _posts(spark, ["I LOVE #Zorbit today", "zorbit-love", "love", None, "bad coffee, good food", "coffee"])
     phrases = _phrases(spark, ["zorbit love", "  ", "", "Bad COFFEE", "bad coffee"])
     kept = sorted(r["post_id"] for r in ig.keyword_track(posts, phrases).collect())

@@ -59,7 +59,7 @@ JOBS = {
     "json_post_rejects": (records.json_post_rejects, records_sql.JSON_POST_REJECTS_SQL),
     "result_lines": (records.result_lines, records_sql.RESULT_LINES_SQL),
     "score_join": (records.score_join, records_sql.SCORE_JOIN_SQL),
-    "score_messages_as_reference": (records.score_messages_as_reference, records_sql.SCORE_MESSAGES_AS_REFERENCE_SQL),
+    "score_messages_by_length_id": (records.score_messages_by_length_id, records_sql.SCORE_MESSAGES_BY_LENGTH_ID_SQL),
     "message_training_csv": (records.message_training_csv, records_sql.MESSAGE_TRAINING_CSV_SQL),
     "training_csv_parse": (training.training_csv_parse, training_sql.TRAINING_CSV_PARSE_SQL),
     "training_csv_rejects": (training.training_csv_rejects, training_sql.TRAINING_CSV_REJECTS_SQL),

@@ -13,6 +13,7 @@ LEX = Lexicon.of(
     stop=["the", "is", "not", "and", "this", "best"],
 )
 
+# Post texts made up for the test, worked out by hand:
 # (id, raw text, cleaned stop-free text, no_words, no_chars, pos hits, neg hits, label)
 GOLDEN = [
     (1, "I love this GREAT phone! #tech", "i love  great phone tech", 6, 24, 2, 0, "positive"),
