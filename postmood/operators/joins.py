@@ -4,10 +4,10 @@ Scoring one side on positive words and the other on negative words, then
 inner-joining them on ``(id, text)``, gives ``m * m`` rows for ``m`` records
 that share an id and text. Both ratios are functions of the text alone, so
 every one of those rows is the same. Instead of matching pairs, the operator
-counts each key once (combining on the map side, so a hot key costs one row
-per task), then writes the ``m * m`` copies in bounded chunks that are spread
-over tasks, so even a key holding a third of all records is expanded in
-parallel.
+counts the records of each key (combining on the map side, so a hot key
+costs one row per task), scores each distinct key once, then writes the
+``m * m`` copies in bounded chunks that are spread over tasks, so even a key
+holding a third of all records is expanded in parallel.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
 from postmood.operators.lexicon import Lexicon
-from postmood.operators.sentiment import score
+from postmood.operators.sentiment import score, score_stop_free, stop_free_text
 
 CHUNK_ROWS = 1 << 16
 
@@ -48,10 +48,10 @@ def score_join(records: DataFrame, lexicon: Lexicon, chunk_rows: int = CHUNK_ROW
 
     ``m`` records with the same id and text give ``m * m`` identical rows.
     """
-    sides = side_scores(records, lexicon)
-    # The ratios follow from the text, so grouping on them too keeps one group per key.
-    per_key = sides.groupBy("id", "text", "ratio_pos_words", "ratio_neg_words").agg(F.count(F.lit(1)).alias("_m"))
-    pairs = per_key.withColumn("_pairs", F.col("_m") * F.col("_m")).drop("_m")
+    stop_free = stop_free_text(records.select("id", "clean_text"), lexicon, "clean_text", cleaned=True, keep=["id"])
+    per_key = stop_free.groupBy("id", "text").agg(F.count(F.lit(1)).alias("_m"))
+    scored = score_stop_free(per_key, lexicon, keep=["id", "_m"])
+    pairs = scored.select("id", "text", "ratio_pos_words", "ratio_neg_words", (F.col("_m") * F.col("_m")).alias("_pairs"))
     return replicate(pairs, "_pairs", chunk_rows).select("id", "text", "ratio_pos_words", "ratio_neg_words")
 
 

@@ -46,13 +46,31 @@ def score(
     delete the prefix plus one letter. ``cleaned`` says ``text_col`` is
     already normalised.
     """
+    stop_free = stop_free_text(df, lexicon, text_col, wildcard_stops, cleaned, keep)
+    return score_stop_free(stop_free, lexicon, tokenizer, keep)
+
+
+def stop_free_text(
+    df: DataFrame,
+    lexicon: Lexicon,
+    text_col: str = "text",
+    wildcard_stops: bool = False,
+    cleaned: bool = False,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """The ``keep`` columns and ``text``: ``text_col`` cleaned (unless ``cleaned``) with stop words removed."""
     keep = list(keep or [])
     raw = F.col(text_col)
     clean = raw if cleaned else tx.normalize_text(raw)
     stage0 = df.select(*keep, clean.alias("_clean"))
-    stage1 = stage0.select(*keep, tx.remove_stop_words("_clean", lexicon.stop, wildcard=wildcard_stops).alias("text"))
+    return stage0.select(*keep, tx.remove_stop_words("_clean", lexicon.stop, wildcard=wildcard_stops).alias("text"))
+
+
+def score_stop_free(df: DataFrame, lexicon: Lexicon, tokenizer: str = "split", keep: list[str] | None = None) -> DataFrame:
+    """Tokens, hits, ratios, lengths and label of stop-word-free ``text`` (see :func:`score`)."""
+    keep = list(keep or [])
     tokens = _tokens(F.col("text"), tokenizer)
-    stage2 = stage1.select(*keep, "text", tokens.alias("_tokens"))
+    stage2 = df.select(*keep, "text", tokens.alias("_tokens"))
     n = F.size("_tokens")
     stage3 = stage2.select(
         *keep,
