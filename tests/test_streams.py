@@ -47,6 +47,13 @@ def test_message_stream_restart_and_empty_batches(spark, sf0001, tmp_path):
     run()
     assert _batch_dirs(out) == first
 
+    # Records made up for the test, landing after the restart: resumed, written once.
+    late = [(1, 20_000 + i, "t", f"{900 + i}:0", "late good news", None) for i in range(2)]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(str(landing / "part4"))
+    run()
+    assert len(_batch_dirs(out)) == 4
+    assert spark.read.parquet(out).count() == batch.count() + 2
+
 
 def test_stream_jobs_equal_batch_results(spark, sf0001):
     scored = streams.score_message_stream(spark, sf0001)
