@@ -4,14 +4,17 @@ For word lists too large to embed in the plan, hits are counted by joins.
 A post's hits depend only on its stop-word-free text, so the work runs over
 distinct texts: repeated texts (a bot posting one template, hashtag copies,
 redelivered records) are scored once, with map-side combining collapsing a
-hot text before the shuffle. Each distinct text's tokens are exploded and
-joined with the word table on the word. The table is broadcast only below a
+hot text before the shuffle. Texts are keyed by their SHA-256 digest. Each
+distinct text's tokens are exploded with that key and joined with the word
+table on the word. The table is broadcast only below a
 checked size; above it, the join shuffles on the word and adaptive execution
-splits skewed words. The counts are joined back to every row by text.
+splits skewed words. The counts are joined back to every row by the digest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,26 +39,36 @@ def hit_counts_by_join(
     words: DataFrame,
     text_col: str = "text",
     broadcast_words: int = BROADCAST_WORDS,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``df`` with ``pos_hits`` and ``neg_hits`` for the stop-word-free ``text_col``.
+    """``df`` with ``pos_hits`` and ``neg_hits`` for the text in ``text_col``.
 
-    Tokens are :func:`~postmood.functions.text.split_tokens`; each occurrence
-    counts, a word in both lists counts on both sides, and rows without hits
-    get 0. ``words`` has ``list_name`` and ``word`` (as from the lexicon scan).
+    Tokens are :func:`~postmood.functions.text.split_tokens` of the text, or
+    of what ``prepare`` makes of it: a function from a frame with column
+    ``_text`` to the same frame with ``_text`` replaced (for example by the
+    cleaned, stop-word-free text). It runs once per distinct text, not once
+    per row. Each occurrence counts, a word in both lists counts on both
+    sides, and rows without hits get 0. ``words`` has ``list_name`` and
+    ``word`` (as from the lexicon scan).
     """
     lexicon = polar_words(words)
     size = lexicon.limit(broadcast_words + 1).count()
-    texts = df.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
-    tokens = texts.select("_text", F.explode(tx.split_tokens(F.col("_text"))).alias("word"))
+    # Each text is keyed by its SHA-256 digest, so exploded tokens carry 32
+    # bytes instead of a copy of the whole text (quadratic in post length).
+    keyed = df.withColumn("_key", F.unhex(F.sha2(F.col(text_col), 256)))
+    texts = keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.first(text_col).alias("_text"))
+    if prepare is not None:
+        texts = prepare(texts)
+    tokens = texts.select("_key", F.explode(tx.split_tokens(F.col("_text"))).alias("word"))
     side = F.broadcast(lexicon) if size <= broadcast_words else lexicon
     matched = tokens.join(side, "word")
-    counts = matched.groupBy("_text").agg(
+    counts = matched.groupBy("_key").agg(
         F.count(F.when(F.col("list_name") == "positive", 1)).cast("int").alias("_pos"),
         F.count(F.when(F.col("list_name") == "negative", 1)).cast("int").alias("_neg"),
     )
-    joined = df.join(counts, df[text_col] == counts["_text"], "left")
+    joined = keyed.join(counts, "_key", "left")
     return joined.select(
-        *[df[c] for c in df.columns],
+        *[F.col(c) for c in df.columns],
         F.coalesce(F.col("_pos"), F.lit(0)).alias("pos_hits"),
         F.coalesce(F.col("_neg"), F.lit(0)).alias("neg_hits"),
     )

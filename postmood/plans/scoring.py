@@ -81,9 +81,14 @@ def lexicon_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_join_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As lexicon_hit_counts, with the positive and negative lists joined as a table instead of embedded."""
     words = lexicon_words(spark, tables_dir)
-    lex = Lexicon.from_words(words.filter(F.col("list_name") == "stop"))
-    stopped = _stop_free(spark, tables_dir, lexicon=lex)
-    return hit_counts_by_join(stopped, words).select("post_id", "pos_hits", "neg_hits")
+    stop = Lexicon.from_words(words.filter(F.col("list_name") == "stop")).stop
+
+    def stop_free(texts: DataFrame) -> DataFrame:
+        cleaned = texts.select("_key", tx.normalize_text("_text").alias("_clean"))
+        return cleaned.select("_key", tx.remove_stop_words("_clean", stop).alias("_text"))
+
+    rows = posts_with_text(spark, tables_dir).select("post_id", "text")
+    return hit_counts_by_join(rows, words, prepare=stop_free).select("post_id", "pos_hits", "neg_hits")
 
 
 def sentiment_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
