@@ -33,9 +33,11 @@ def normalize_text(text: Column | str) -> Column:
     """Keep ASCII letters and white space, trim white space at both ends, lower-case.
 
     Characters are deleted, not replaced, so ``well-known`` becomes ``wellknown``
-    and ``café`` becomes ``caf``. Inner white space is kept exactly.
+    and ``café`` becomes ``caf``. Inner white space is kept exactly. The kept
+    runs are extracted and joined: the same result as deleting the rest with
+    ``regexp_replace``, several times faster on long texts.
     """
-    kept = F.regexp_replace(_col(text), r"[^A-Za-z" + _WS_CLASS + "]", "")
+    kept = F.array_join(F.regexp_extract_all(_col(text), F.lit(r"[A-Za-z" + _WS_CLASS + "]+"), 0), "")
     return F.lower(F.btrim(kept, F.lit(WHITESPACE)))
 
 

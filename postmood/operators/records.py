@@ -48,8 +48,9 @@ def length_id_records(messages: DataFrame) -> DataFrame:
 
 
 def _bracket_count(json_text: Column) -> Column:
-    no_strings = F.regexp_replace(json_text, _JSON_STRING, "")
-    return F.length(F.regexp_replace(no_strings, r"[^\[\]{}]", ""))
+    """Brackets and braces outside JSON string literals."""
+    tokens = F.regexp_extract_all(json_text, F.lit(_JSON_STRING + r"|([\[\]{}])"), 1)
+    return F.size(F.array_remove(tokens, ""))
 
 
 def _json_post_checks(doc: Column, payload: Column) -> list[Column]:
