@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -41,7 +42,14 @@ class TreeFit:
         return next(s for s in self.model.stages if isinstance(s, DecisionTreeClassificationModel))
 
     def rules_text(self) -> str:
-        return self.tree.toDebugString
+        """The tree's printed rules, with feature and class numbers replaced by names."""
+        named = re.sub(r"\bfeature (\d+)\b", lambda m: FEATURES[int(m.group(1))], self.tree.toDebugString)
+
+        def label(m: re.Match) -> str:
+            i = int(float(m.group(1)))
+            return f"Predict: {self.labels[i] if i < len(self.labels) else m.group(1)}"
+
+        return re.sub(r"Predict: ([0-9.]+)", label, named)
 
 
 def _feature_stages(mode: str, train: DataFrame, max_categories: int) -> tuple[list, int]:

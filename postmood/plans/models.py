@@ -14,9 +14,6 @@ from postmood.sources.tables import read_table
 from postmood.sources.training_csv import stage_training_lines
 from postmood.sources.workspace import fresh_folder
 
-MIN_ACCURACY = 0.85
-
-
 @dataclass
 class TrainedTree:
     fit: tr.TreeFit
