@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
+from postmood.functions.rows import rows_where
 from postmood.operators import sentiment as sn
 from postmood.operators.ingest import extract_hashtags
 from postmood.operators.lexicon import Lexicon, unmatchable_entries
@@ -150,8 +151,10 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lower-cased hashtag, its occurrences in English posts split by label."""
     lex = load_lexicon(spark, tables_dir)
-    english = sn.english_posts(posts(spark, tables_dir)).select("post_id", "text", tx.hashtags("text").alias("hashtags"))
-    scored = sn.score(english, lex, keep=["hashtags"])
+    english = sn.english_posts(posts(spark, tables_dir)).select("text", tx.hashtags("text").alias("hashtags"))
+    # Only tagged posts count, so untagged ones are dropped before scoring.
+    tagged = rows_where(english.withColumn("_tagged", F.size("hashtags") > 0), "_tagged", ["text", "hashtags"])
+    scored = sn.score(tagged, lex, keep=["hashtags"])
     return sn.hashtag_sentiment(scored)
 
 
