@@ -1,8 +1,10 @@
 """Column expressions for post text.
 
-All functions take and return ``Column`` objects built from Spark's built-in
-functions, so they run inside the JVM, stay in whole-stage code generation
-where Spark allows it, and work unchanged on batch and streaming frames.
+Every function returns a ``Column`` built from Spark's built-in functions, so
+it runs inside the JVM and works unchanged on batch and streaming frames.
+Functions that embed a word list (stop-word removal, hit counts) take the
+name of their input column and build one SQL expression, so a list of
+thousands of words costs one call to create and becomes a hash-set lookup.
 """
 
 from __future__ import annotations
