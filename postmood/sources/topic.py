@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 RECORD_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "msg_value"]
 
 
-def _kafka_records(raw: DataFrame) -> DataFrame:
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as topic records, key and value decoded as UTF-8 strings."""
     return raw.select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -35,7 +36,7 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_id
         .option("startingOffsets", "earliest")
         .load()
     )
-    return _kafka_records(raw)
+    return kafka_records(raw)
 
 
 def read_topic_stream(
@@ -51,7 +52,7 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return _kafka_records(reader.load())
+    return kafka_records(reader.load())
 
 
 def landed_records(messages: DataFrame) -> DataFrame:
@@ -59,6 +60,11 @@ def landed_records(messages: DataFrame) -> DataFrame:
     return messages.select(*RECORD_COLUMNS)
 
 
+def kafka_payload(records: DataFrame) -> DataFrame:
+    """``msg_key``/``msg_value`` records in the ``key``/``value`` shape Spark's Kafka sink writes."""
+    return records.select(F.col("msg_key").cast("string").alias("key"), F.col("msg_value").cast("string").alias("value"))
+
+
 def publish(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Send ``msg_key``/``msg_value`` as string records and wait until all are acknowledged.
 
@@ -66,7 +72,7 @@ def publish(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     ``acks=all``; delivery is at least once, so a retried task may resend.
     """
     (
-        records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        kafka_payload(records)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("kafka.acks", "all")

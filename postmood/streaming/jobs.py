@@ -19,6 +19,7 @@ from postmood.operators.ingest import TrackedPhrases, track_and_fan_out
 from postmood.operators.lexicon import Lexicon
 from postmood.operators.records import json_post_records, raw_message_records
 from postmood.operators.sentiment import score, training_table
+from postmood.sources.topic import kafka_payload
 
 LABELLED_COLUMNS = ["id", "text", "ratio_pos_words", "ratio_neg_words", "label"]
 
@@ -119,7 +120,7 @@ def start_ingest_fanout_to_topic(
     posts: DataFrame, phrases: TrackedPhrases, bootstrap_servers: str, topic: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """The same fan-out published to a broker topic (at least once)."""
-    records = track_and_fan_out(posts, phrases).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    records = kafka_payload(track_and_fan_out(posts, phrases))
     return (
         records.writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)

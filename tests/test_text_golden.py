@@ -1,7 +1,6 @@
 """Hand-worked rows for cleaning, stop words, tokens, ratios and labels."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
 from postmood.operators.lexicon import Lexicon

@@ -1,7 +1,6 @@
 """The headerless training file: line validation and the write/read round trip."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from postmood.sources import training_csv as tc
 
@@ -73,4 +72,3 @@ def test_parse_runs_each_check_once(spark):
     df = spark.createDataFrame([(1, "7,x,0.5,0.5,1,1,positive")], "line_no long, line string")
     plan = tc.parse_training_lines(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
-    assert F is not None
