@@ -30,11 +30,19 @@ def both_predictions(fitted, reloaded, test: DataFrame) -> DataFrame:
     return second.select("id", F.col("_first").alias("predicted_label"), F.col("predicted_label").alias("reloaded_label"))
 
 
-def train_and_evaluate(rows: DataFrame, spark: SparkSession, mode: str = "continuous", **kw) -> TrainedTree:
-    """Split rows by id hash, fit on the training side, save the whole model and score the test side."""
+def train_and_evaluate(
+    rows: DataFrame, spark: SparkSession, mode: str = "continuous", model_path: str | None = None,
+    overwrite: bool = False, **kw,
+) -> TrainedTree:
+    """Split rows by id hash, fit on the training side, save the whole model and score the test side.
+
+    The model goes to ``model_path`` (default: a new folder under the
+    session's checkpoint folder); an existing folder is an error unless
+    ``overwrite``.
+    """
     fit = tr.fit_tree(train_side(rows), mode=mode, **kw)
-    path = fresh_folder(spark, f"tree_{mode}")
-    tr.save_model(fit.model, path)
+    path = model_path or fresh_folder(spark, f"tree_{mode}")
+    tr.save_model(fit.model, path, overwrite=overwrite)
     test = test_side(rows)
     predictions = tr.predict(fit.model, test, ["id", "label"])
     return TrainedTree(fit, path, test, predictions)
@@ -49,7 +57,9 @@ def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_lines(spark, tables_dir)[0]
 
 
-def train_evaluate_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_evaluate_tree(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Fit the tree on the training CSV, report its test error, save and reload it; the test predictions.
 
     Invalid lines are written to a quarantine folder. The learned rules and
@@ -59,7 +69,7 @@ def train_evaluate_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, rejects = staged_lines(spark, tables_dir)
     quarantine = fresh_folder(spark, "training_quarantine")
     rejects.write.parquet(quarantine)
-    trained = train_and_evaluate(rows, spark)
+    trained = train_and_evaluate(rows, spark, model_path=model_path, overwrite=overwrite)
     report = tr.accuracy_table(trained.predictions).first()
     print(f"Learned classification tree model:\n{trained.fit.rules_text()}")
     print(f"Test Error = {report['test_error']} over {report['n_test']} test rows; invalid lines in {quarantine}")
@@ -113,10 +123,15 @@ def posts_to_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
     return report.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "accuracy", "test_error")
 
 
-def predict_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label scored English posts with the tree saved from the training CSV."""
-    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
-    model = tr.load_model(trained.model_path)
+def predict_new_posts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Label scored English posts with a saved tree model.
+
+    ``model_path`` names a model folder saved by :func:`train_evaluate_tree`;
+    without it, the tree is first trained on the training CSV and saved.
+    """
+    if model_path is None:
+        model_path = train_and_evaluate(staged_rows(spark, tables_dir), spark).model_path
+    model = tr.load_model(model_path)
     scored = training_table(spark, tables_dir).filter(
         F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull()
     )

@@ -121,10 +121,17 @@ def write_training_table(rows: DataFrame, path: str, mode: str = "errorifexists"
     rows.write.mode(mode).parquet(path)
 
 
-def score_posts_to_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score English posts, write the training table to a new folder and return it as written."""
-    path = fresh_folder(spark, "training_table")
-    write_training_table(training_table(spark, tables_dir), path)
+def score_posts_to_training_table(
+    spark: SparkSession, tables_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Score English posts, write the training table and return it as written.
+
+    ``output`` names the table's folder (default: a new folder under the
+    session's checkpoint folder); an existing folder is an error unless
+    ``overwrite``.
+    """
+    path = output or fresh_folder(spark, "training_table")
+    write_training_table(training_table(spark, tables_dir), path, mode="overwrite" if overwrite else "errorifexists")
     return spark.read.parquet(path)
 
 

@@ -133,3 +133,21 @@ def test_category_detection_counts_distinct_training_values(spark, separable):
         want[f] = (n, n <= 4)
     assert got == want
     assert got["no_words"] == (3, True)
+
+
+def test_named_model_and_table_folders(spark, sf0001, tmp_path):
+    from postmood.plans import scoring
+
+    model_path = str(tmp_path / "model")
+    models.train_evaluate_tree(spark, sf0001, model_path=model_path)
+    with pytest.raises(Exception):
+        models.train_evaluate_tree(spark, sf0001, model_path=model_path)
+    models.train_evaluate_tree(spark, sf0001, model_path=model_path, overwrite=True)
+    rows = models.predict_new_posts(spark, sf0001, model_path=model_path).collect()
+    assert rows and sum(r["rule_label"] == r["predicted_label"] for r in rows) / len(rows) >= 0.8
+
+    table = str(tmp_path / "table")
+    first = scoring.score_posts_to_training_table(spark, sf0001, output=table).count()
+    with pytest.raises(Exception):
+        scoring.score_posts_to_training_table(spark, sf0001, output=table)
+    assert scoring.score_posts_to_training_table(spark, sf0001, output=table, overwrite=True).count() == first
