@@ -70,3 +70,19 @@ def test_join_hits_equal_embedded_hits(spark, broadcast_words):
     assert sorted(map(tuple, got.select("post_id", "pos_hits", "neg_hits").collect())) == [
         (1, 2, 1), (2, 2, 1), (3, 0, 0), (4, 1, 1), (5, 0, 1)
     ]
+
+
+def test_expensive_row_work_appears_once_in_plans(spark):
+    from postmood.operators import ingest as ig
+    from postmood.operators import records as rc
+
+    posts = spark.createDataFrame(
+        [(1, 1, "en", "zorbit love", None, None)],
+        "post_id long, user_id long, lang string, text string, created_at timestamp, ingested_at timestamp",
+    )
+    phrases = ig.TrackedPhrases(((1, ("love", "zorbit")), (2, ("kas",))))
+    tracked = ig.keyword_track(posts, phrases)._jdf.queryExecution().optimizedPlan().toString()
+    assert tracked.count("regexp_extract_all") == 1
+    payloads = spark.createDataFrame([(1, '{"id":1,"text":"a","lang":"en"}')], "msg_offset long, payload string")
+    parsed = rc.json_post_records(payloads)._jdf.queryExecution().optimizedPlan().toString()
+    assert parsed.count("ParseJson(") == 1
