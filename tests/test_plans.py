@@ -85,4 +85,4 @@ def test_expensive_row_work_appears_once_in_plans(spark):
     assert tracked.count("regexp_extract_all") == 1
     payloads = spark.createDataFrame([(1, '{"id":1,"text":"a","lang":"en"}')], "msg_offset long, payload string")
     parsed = rc.json_post_records(payloads)._jdf.queryExecution().optimizedPlan().toString()
-    assert parsed.count("ParseJson(") == 1
+    assert parsed.count(".parseJson(") == 1
