@@ -1,4 +1,4 @@
-"""Dense ranking within groups without gathering a group into one task.
+"""Row numbers within groups without gathering a group into one task.
 
 ``frequency_index`` numbers the rows of each group 0, 1, 2, ... in a given
 order. A window partitioned by the group would send a whole group (say, every
