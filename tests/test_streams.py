@@ -94,3 +94,19 @@ def test_table_stream_reads_file_and_folder_layouts(spark, sf0001, tmp_path):
                  .trigger(availableNow=True).start())
         sj.drain(query)
         assert spark.read.parquet(str(out)).count() == read_table(spark, sf0001, "messages").count()
+
+
+def test_processing_time_trigger_runs_continuously(spark, sf0001, tmp_path):
+    from postmood.sources.tables import read_table_stream
+
+    lexicon = load_lexicon(spark, sf0001)
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    stream = read_table_stream(spark, sf0001, "messages")
+    query = sj.start_message_scoring(stream, lexicon, out, chk, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    batch = records.labelled_messages(spark, sf0001).select(*sj.LABELLED_COLUMNS)
+    assert spark_rows(spark.read.parquet(out).select(*sj.LABELLED_COLUMNS)) == spark_rows(batch)
