@@ -6,14 +6,18 @@ the same topic with the raw text length as id, and JSON-encoded posts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood.functions import text as tx
 from postmood.functions.rows import rows_where
 
 _JSON_WS = " \t\n\r"
-# A JSON string literal (escapes included), removed before counting brackets.
+# A JSON string literal (escapes included), skipped when counting brackets.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -53,11 +57,27 @@ def _bracket_count(json_text: Column) -> Column:
     return F.size(F.array_remove(tokens, ""))
 
 
+# The declared shape of a JSON post: the fields read, with their types.
+JSON_POST_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("lang", T.StringType()),
+])
+# The JSON value type each declared type must have: an integer literal that
+# fits 64 bits, or a string. Anything else (a quoted id, a fraction, a number
+# beyond 64 bits, text as a number, object or array) fails the check.
+_JSON_TYPE = {"bigint": "BIGINT", "string": "STRING"}
+
+
 def _json_post_checks(doc: Column, payload: Column) -> list[Column]:
-    """``_keep``, ``id`` and ``_text`` of a payload parsed once into ``doc`` (a variant)."""
+    """``_keep``, ``id`` and ``_text`` of a payload parsed once into ``doc`` (a variant).
+
+    Each field of :data:`JSON_POST_SCHEMA` must be present with exactly its
+    declared JSON type; its value is then read with that type.
+    """
 
-    def field_type(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    def field(name: str, type_name: str = "variant") -> Column:
+        return F.try_variant_get(doc, f"$.{name}", type_name)
 
     trimmed = F.btrim(payload, F.lit(_JSON_WS))
     # The parser stops after the first JSON value; a payload is one object only
@@ -67,18 +87,16 @@ def _json_post_checks(doc: Column, payload: Column) -> list[Column]:
         & trimmed.endswith("}")
         & (_bracket_count(payload) == _bracket_count(F.to_json(doc)))
     )
-    keep = (
-        doc.isNotNull()
-        & single_object
-        & (F.try_variant_get(doc, "$.lang", "string") == "en")
-        & (field_type("$.lang") == "STRING")
-        & (field_type("$.id") == "BIGINT")
-        & (field_type("$.text") == "STRING")
+    typed = reduce(
+        and_,
+        [F.schema_of_variant(field(f.name)) == _JSON_TYPE[f.dataType.simpleString()] for f in JSON_POST_SCHEMA.fields],
     )
+    values = {f.name: field(f.name, f.dataType.simpleString()) for f in JSON_POST_SCHEMA.fields}
+    keep = doc.isNotNull() & single_object & typed & (values["lang"] == "en")
     return [
         F.coalesce(keep, F.lit(False)).alias("_keep"),
-        F.try_variant_get(doc, "$.id", "bigint").alias("id"),
-        F.try_variant_get(doc, "$.text", "string").alias("_text"),
+        values["id"].alias("id"),
+        values["text"].alias("_text"),
     ]
 
 
