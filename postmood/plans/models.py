@@ -11,7 +11,7 @@ from postmood.ml import tree as tr
 from postmood.ml.split import test_side, train_side
 from postmood.plans.scoring import training_table, write_training_table
 from postmood.sources.tables import read_table
-from postmood.sources.training_csv import stage_training_lines
+from postmood.sources.training_csv import stage_training_lines, with_ratios
 from postmood.sources.workspace import fresh_folder
 
 @dataclass
@@ -50,7 +50,10 @@ def train_and_evaluate(
 
 def staged_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training file parsed once into a staged table: (model rows, rejected lines)."""
-    return stage_training_lines(read_table(spark, tables_dir, "training_lines"), fresh_folder(spark, "training_rows"))
+    valid, rejects = stage_training_lines(
+        read_table(spark, tables_dir, "training_lines"), fresh_folder(spark, "training_rows")
+    )
+    return with_ratios(valid), rejects
 
 
 def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from postmood.ml.split import hash_split as add_hash_side
 from postmood.ml.split import random_split as add_random_side
 from postmood.ml.split import train_side
 from postmood.sources.tables import read_table
-from postmood.sources.training_csv import parse_training_lines, reject_training_lines, training_rows
+from postmood.sources.training_csv import reject_training_lines, stage_training_lines, training_rows
+from postmood.sources.workspace import fresh_folder
 
 DEFAULT_SEED = 42
 
@@ -18,9 +19,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "training_lines")
 
 
-def training_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed training lines as typed seven-column rows."""
-    return parse_training_lines(_lines(spark, tables_dir))
+def training_csv_parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Well-formed training lines as typed seven-column rows; invalid lines go to a quarantine folder.
+
+    Lines are validated once into a staged table; the rejected ones are
+    written to ``quarantine`` (default: a new folder under the session's
+    checkpoint folder) with their line numbers, unchanged.
+    """
+    valid, rejects = stage_training_lines(_lines(spark, tables_dir), fresh_folder(spark, "training_lines_checked"))
+    rejects.write.parquet(quarantine or fresh_folder(spark, "training_quarantine"))
+    return valid
 
 
 def training_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

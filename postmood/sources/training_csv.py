@@ -127,21 +127,23 @@ def reject_training_lines(lines: DataFrame) -> DataFrame:
 def stage_training_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Validate ``lines`` once, write every line with its checks to ``path`` and read both sides back.
 
-    Returns (rows a model learns from, rejected lines). Jobs that use the
+    Returns (valid rows with ``line_no``, rejected lines). Jobs that use the
     parsed rows several times (fit, evaluate, reload check) read this written
     table instead of parsing the file again, and its lineage ends at the
     write, so a lost executor recomputes nothing upstream.
     """
-    checked = _with_validation(lines).withColumn(
-        "_model_row", F.col("_valid") & F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull()
-    )
-    checked.write.parquet(path)
+    _with_validation(lines).write.parquet(path)
     staged = lines.sparkSession.read.parquet(path)
-    rows = staged.filter(F.col("_model_row")).select("line_no", *TRAINING_COLUMNS)
+    rows = staged.filter(F.col("_valid")).select("line_no", *TRAINING_COLUMNS)
     rejects = staged.filter(~F.col("_valid")).select("line_no", "line")
     return rows, rejects
 
 
+def with_ratios(rows: DataFrame) -> DataFrame:
+    """Rows whose two ratios are present: the rows a model learns from."""
+    return rows.filter(F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull())
+
+
 def split_training_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides at once: (valid typed rows, rejected lines)."""
     return parse_training_lines(lines), reject_training_lines(lines)

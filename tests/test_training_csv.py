@@ -72,3 +72,14 @@ def test_parse_runs_each_check_once(spark):
     df = spark.createDataFrame([(1, "7,x,0.5,0.5,1,1,positive")], "line_no long, line string")
     plan = tc.parse_training_lines(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_parse_job_quarantines_rejected_lines(spark, sf0001, tmp_path):
+    from postmood.plans import training
+
+    quarantine = str(tmp_path / "quarantine")
+    valid = training.training_csv_parse(spark, sf0001, quarantine=quarantine)
+    held = sorted(map(tuple, spark.read.parquet(quarantine).collect()))
+    assert held == sorted(map(tuple, training.training_csv_rejects(spark, sf0001).collect()))
+    total = spark.read.parquet(f"{sf0001}/training_lines.parquet").count()
+    assert valid.count() + len(held) == total
