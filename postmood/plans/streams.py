@@ -31,14 +31,7 @@ def run_message_scoring(spark: SparkSession, tables_dir: str, preview_rows: int
     out, chk = _folders(spark, "message_stream")
     lexicon = load_lexicon(spark, tables_dir)
     stream = read_table_stream(spark, tables_dir, "messages")
-    scoring = sj.start_message_scoring(stream, lexicon, out, chk)
-    try:
-        if preview_rows:
-            sj.drain(sj.start_batch_preview(stream, lexicon, f"{chk}-preview", preview_rows))
-    except Exception:
-        scoring.stop()
-        raise
-    sj.drain(scoring)
+    sj.drain(sj.start_message_scoring(stream, lexicon, out, chk, preview_rows=preview_rows))
     return out
 
 

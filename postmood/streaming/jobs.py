@@ -53,14 +53,48 @@ DRAIN = {"availableNow": True}
 
 
 def start_message_scoring(
-    messages: DataFrame, lexicon: Lexicon, path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, lexicon: Lexicon, path: str, checkpoint: str, trigger: dict | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
     """Score a stream of topic records into ``path``, one ``batch_ms=`` folder per non-empty batch.
 
-    Each row holds the labelled record and its result line.
+    Each row holds the labelled record and its result line. Without a
+    preview the query uses Spark's file sink. With ``preview_rows`` each
+    micro-batch first shows that many rows on the driver's console, then is
+    written by :func:`write_batch_folder`; the preview costs a few rows, not a
+    second pass over the stream.
     """
     labelled = labelled_records(raw_message_records(messages), lexicon).withColumn("batch_ms", batch_millis())
-    return _start(labelled, "parquet", path, checkpoint, trigger or DRAIN, ["batch_ms"])
+    if not preview_rows:
+        return _start(labelled, "parquet", path, checkpoint, trigger or DRAIN, ["batch_ms"])
+
+    def show_and_write(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}:")
+        batch.drop("line", "batch_ms").show(preview_rows, truncate=False)
+        write_batch_folder(batch, path)
+
+    return (
+        labelled.writeStream.foreachBatch(show_and_write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DRAIN))
+        .start()
+    )
+
+
+def write_batch_folder(batch: DataFrame, path: str) -> None:
+    """Write one micro-batch under ``path`` as its own ``batch_ms=`` folder, idempotently.
+
+    The batch's processing time is kept in the checkpoint's offset log and
+    reused when a failed batch runs again, so the rerun writes the same
+    folder; a dynamic partition overwrite replaces that folder only, and a
+    batch with no rows touches none.
+    """
+    (
+        batch.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_ms")
+        .parquet(path)
+    )
 
 
 def start_result_lines(
@@ -72,28 +106,6 @@ def start_result_lines(
     return _start(lines, "text", path, checkpoint, trigger or DRAIN, ["batch_ms"])
 
 
-def start_batch_preview(
-    messages: DataFrame, lexicon: Lexicon, checkpoint: str, num_rows: int = 10, trigger: dict | None = None
-) -> StreamingQuery:
-    """Show the first ``num_rows`` labelled records of every micro-batch on the driver's console.
-
-    A query of its own, so the exactly-once file output above stays on
-    Spark's file sink; only ``num_rows`` rows per batch reach the driver.
-    """
-    labelled = labelled_records(raw_message_records(messages), lexicon).drop("line")
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch {batch_id}:")
-        batch.show(num_rows, truncate=False)
-
-    return (
-        labelled.writeStream.foreachBatch(show)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DRAIN))
-        .start()
-    )
-
-
 def start_json_scoring(
     post_json: DataFrame, lexicon: Lexicon, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

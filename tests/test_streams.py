@@ -17,7 +17,8 @@ def _batch_dirs(path):
     return sorted(d for d in os.listdir(path) if d.startswith("batch_ms="))
 
 
-def test_message_stream_restart_and_empty_batches(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("preview_rows", [0, 10])
+def test_message_stream_restart_and_empty_batches(spark, sf0001, tmp_path, preview_rows):
     lexicon = load_lexicon(spark, sf0001)
     messages = read_table(spark, sf0001, "messages").orderBy("msg_partition", "msg_offset").collect()
     landing = tmp_path / "landing"
@@ -29,7 +30,7 @@ def test_message_stream_restart_and_empty_batches(spark, sf0001, tmp_path):
 
     def run():
         stream = read_folder_stream(spark, str(landing / "*"), "messages", max_files_per_trigger=1)
-        sj.drain(sj.start_message_scoring(stream, lexicon, out, chk))
+        sj.drain(sj.start_message_scoring(stream, lexicon, out, chk, preview_rows=preview_rows))
 
     run()
     first = _batch_dirs(out)
