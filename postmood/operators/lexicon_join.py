@@ -1,14 +1,14 @@
 """Lexicon hits with the positive and negative lists kept as a table.
 
 For word lists too large to embed in the plan, hits are counted by joins.
-A post's hits depend only on its stop-word-free text, so the work runs over
-distinct texts: repeated texts (a bot posting one template, hashtag copies,
-redelivered records) are scored once, with map-side combining collapsing a
+A post's hits depend only on its text, so the work runs over distinct texts:
+repeated texts (a bot posting one template, hashtag copies, redelivered
+records) are cleaned and scored once, with map-side combining collapsing a
 hot text before the shuffle. Texts are keyed by their SHA-256 digest. Each
 distinct text's tokens are exploded with that key and joined with the word
-table on the word. The table is broadcast only below a
-checked size; above it, the join shuffles on the word and adaptive execution
-splits skewed words. The counts are joined back to every row by the digest.
+table on the word. The table is broadcast only below a checked size; above
+it, the join shuffles on the word and adaptive execution splits skewed
+words. The counts are joined back to every row by the digest.
 """
 
 from __future__ import annotations
