@@ -111,3 +111,17 @@ def test_processing_time_trigger_runs_continuously(spark, sf0001, tmp_path):
         query.stop()
     batch = records.labelled_messages(spark, sf0001).select(*sj.LABELLED_COLUMNS)
     assert spark_rows(spark.read.parquet(out).select(*sj.LABELLED_COLUMNS)) == spark_rows(batch)
+
+
+def test_batch_folder_rewrite_is_idempotent(spark, tmp_path):
+    # Rows made up for the test: two micro-batches, the first written twice as a rerun would.
+    path = str(tmp_path / "out")
+    first = spark.createDataFrame([(1, "a", 100), (2, "b", 100)], "id long, text string, batch_ms long")
+    second = spark.createDataFrame([(3, "c", 200)], "id long, text string, batch_ms long")
+    sj.write_batch_folder(first, path)
+    sj.write_batch_folder(second, path)
+    sj.write_batch_folder(first, path)
+    sj.write_batch_folder(first.limit(0), path)
+    got = sorted(map(tuple, spark.read.parquet(path).select("id", "text", "batch_ms").collect()))
+    assert got == [(1, "a", 100), (2, "b", 100), (3, "c", 200)]
+    assert sorted(d for d in os.listdir(path) if d.startswith("batch_ms=")) == ["batch_ms=100", "batch_ms=200"]
