@@ -65,3 +65,33 @@ def test_scoring_matches_model(spark, texts, partitions):
         else:
             assert r["ratio_pos_words"] == pytest.approx(rp) and r["ratio_neg_words"] == pytest.approx(rn)
             assert 0 <= r["ratio_pos_words"] <= 1 and 0 <= r["ratio_neg_words"] <= 1
+
+
+HASHTAG_ALPHABET = list("#aZé日ß_9 \t\n-.,!") + ["😀", "#", "#"]
+
+
+def test_hashtags_and_phrases_match_model(spark):
+    import regex
+
+    from postmood.functions import text as tx
+    from postmood.operators import ingest as ig
+
+    rng = random.Random(7)
+    texts = [(i, "".join(rng.choices(HASHTAG_ALPHABET, k=rng.randint(0, 30)))) for i in range(600)]
+    df = spark.createDataFrame(texts, "post_id long, text string")
+    got = {r["post_id"]: r["tags"] for r in df.select("post_id", tx.hashtags("text").alias("tags")).collect()}
+    tag = regex.compile(r"(?:^|(?<=[ \t\n\x0b\x0c\r]))#([\p{L}_][\p{L}\p{N}_]*)")
+    for i, s in texts:
+        assert got[i] == tag.findall(s), repr(s)
+
+    phrases = [(1, "aZ"), (2, "é 9"), (3, "日 ß_9"), (4, "Z")]
+    tracked = ig.TrackedPhrases.from_table(spark.createDataFrame(phrases, "phrase_id int, phrase string"))
+    posts = df.selectExpr("post_id", "1L AS user_id", "'en' AS lang", "text", "NULL AS created_at", "NULL AS ingested_at")
+    kept = {r["post_id"] for r in ig.keyword_track(posts, tracked).collect()}
+    word = regex.compile(r"[\p{L}\p{N}_]+")
+    want = set()
+    for i, s in texts:
+        words = {w.lower() for w in word.findall(s)}
+        if any({w.lower() for w in word.findall(p)} <= words for _, p in phrases):
+            want.add(i)
+    assert kept == want
