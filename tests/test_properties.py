@@ -95,3 +95,70 @@ def test_hashtags_and_phrases_match_model(spark):
         if any({w.lower() for w in word.findall(p)} <= words for _, p in phrases):
             want.add(i)
     assert kept == want
+
+
+def _random_payload(rng: random.Random) -> str:
+    import json
+
+    fields = {}
+    kind = rng.random()
+    choices = {
+        "id": [7, -3, 0, 2**63 - 1, 2**63, 2**70, "7", 7.5, 1e3, None, True, [1]],
+        "text": ["Good day!", "😀 fine", "", "a{b}[c]", 5, None, ["x"], {"a": "}"}, False],
+        "lang": ["en", "EN", "fr", None, 1, "en "],
+    }
+    valid = {"id": [7, -3, 0, 2**63 - 1], "text": ["Good day!", "😀 fine", "", "a{b}[c]"], "lang": ["en"]}
+    for name, values in choices.items():
+        if rng.random() < 0.9:
+            fields[name] = rng.choice(valid[name] if rng.random() < 0.6 else values)
+    if rng.random() < 0.3:
+        fields["user"] = {"id": rng.randint(0, 9), "tags": ["#a", "}"]}
+    keys = list(fields)
+    rng.shuffle(keys)
+    body = json.dumps({k: fields[k] for k in keys}, ensure_ascii=rng.random() < 0.5)
+    pad = rng.choice(["", " ", "\n\t ", "\r\n"])
+    if kind < 0.08:
+        body = body[: rng.randint(0, len(body))]
+    elif kind < 0.12:
+        body = body + rng.choice(["}", " {}", " 5", "]"])
+    elif kind < 0.15:
+        body = "[" + body + "]"
+    elif kind < 0.18:
+        body = body.replace('"', "'")
+    return pad + body + pad
+
+
+def _json_model(payload: str):
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        doc = json.loads(payload, parse_constant=no_constants)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+    i, t, lang = doc.get("id"), doc.get("text"), doc.get("lang")
+    if type(i) is not int or not -(2**63) <= i < 2**63 or not isinstance(t, str) or lang != "en":
+        return None
+    kept = "".join(ch for ch in t if ("A" <= ch <= "Z") or ("a" <= ch <= "z") or ch in WHITESPACE)
+    return i, kept.strip(WHITESPACE).lower()
+
+
+def test_json_reader_matches_model(spark):
+    from postmood.operators import records as rc
+
+    rng = random.Random(11)
+    payloads = [(i, _random_payload(rng)) for i in range(800)]
+    df = spark.createDataFrame(payloads, "msg_offset long, payload string")
+    kept = {r["msg_offset"]: (r["id"], r["clean_text"]) for r in rc.json_post_records(df).collect()}
+    rejected = {r["msg_offset"] for r in rc.json_post_rejects(df).collect()}
+    assert len(kept) > 20
+    for offset, payload in payloads:
+        want = _json_model(payload)
+        if want is None:
+            assert offset not in kept and offset in rejected, repr(payload)
+        else:
+            assert kept.get(offset) == want and offset not in rejected, repr(payload)
