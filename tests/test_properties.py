@@ -162,3 +162,51 @@ def test_json_reader_matches_model(spark):
             assert offset not in kept and offset in rejected, repr(payload)
         else:
             assert kept.get(offset) == want and offset not in rejected, repr(payload)
+
+
+# Field pools for training lines: (text in the line, parsed value) or (text, INVALID).
+INVALID = object()
+NAN = "nan"
+FIELD_POOLS = {
+    "id": [("7", 7), ("-22", -22), ("9223372036854775807", 2**63 - 1), ('"8"', 8), ("9223372036854775808", INVALID),
+           ("\\N", INVALID), ("", INVALID), ("1.0", INVALID), (" 7", INVALID)],
+    "text": [("hello", "hello"), ("", ""), ("  two  spaces ", "  two  spaces "), ("tab\tx", "tab\tx"),
+             ('"a, b"', "a, b"), ('""', ""), ('"say ""hi"""', 'say "hi"'), ('ab"c', INVALID), ('"open', INVALID)],
+    "ratio": [("0.5", 0.5), ("5.0E-4", 5.0e-4), ("NaN", NAN), ("1", 1.0), (".5", 0.5), ("-0.25", -0.25),
+              ("1e-3", 1e-3), ("abc", INVALID), ("", INVALID), ("NaN ", INVALID), ("Infinity", INVALID)],
+    "count": [("3", 3), ("0", 0), ("2147483647", 2**31 - 1), ("2147483648", INVALID), ("3.0", INVALID),
+              ("", INVALID), ("x", INVALID)],
+    "label": [("positive", "positive"), ("negative", "negative"), ("Positive", INVALID), (" negative", INVALID),
+              ("neutral", INVALID), ("", INVALID)],
+}
+LINE_FIELDS = ["id", "text", "ratio", "ratio", "count", "count", "label"]
+
+
+def _random_line(rng: random.Random):
+    picks = [rng.choice(FIELD_POOLS[f]) if rng.random() < 0.5 else FIELD_POOLS[f][0] for f in LINE_FIELDS]
+    shape = rng.random()
+    if shape < 0.05:
+        picks = picks[:6]
+    elif shape < 0.1:
+        picks = picks + [("extra", "extra")]
+    line = ",".join(text for text, _ in picks)
+    if len(picks) != 7 or any(value is INVALID for _, value in picks):
+        return line, None
+    values = [None if v == NAN else v for _, v in picks]
+    return line, tuple(values)
+
+
+def test_training_line_validation_matches_model(spark):
+    from postmood.sources import training_csv as tc
+
+    rng = random.Random(5)
+    lines = [(i,) + _random_line(rng) for i in range(1500)]
+    df = spark.createDataFrame([(i, line) for i, line, _ in lines], "line_no long, line string")
+    good = {r["line_no"]: tuple(r)[1:] for r in tc.parse_training_lines(df).collect()}
+    bad = {r["line_no"] for r in tc.reject_training_lines(df).collect()}
+    assert 100 < len(good) < len(lines)
+    for i, line, want in lines:
+        if want is None:
+            assert i not in good and i in bad, repr(line)
+        else:
+            assert good.get(i) == want and i not in bad, repr(line)
