@@ -69,7 +69,7 @@ JSON_POST_SCHEMA = T.StructType([
 _JSON_TYPE = {"bigint": "BIGINT", "string": "STRING"}
 
 
-def _json_post_checks(doc: Column, payload: Column) -> list[Column]:
+def _json_post_fields(doc: Column, payload: Column) -> list[Column]:
     """``_keep``, ``id`` and ``_text`` of a payload parsed once into ``doc`` (a variant).
 
     Each field of :data:`JSON_POST_SCHEMA` must be present with exactly its
@@ -108,7 +108,7 @@ def json_post_records(post_json: DataFrame) -> DataFrame:
     strings or fractions and text of another type are dropped.
     """
     parsed = post_json.select("msg_offset", F.try_parse_json("payload").alias("_doc"), "payload")
-    checked = parsed.select("msg_offset", *_json_post_checks(F.col("_doc"), F.col("payload")))
+    checked = parsed.select("msg_offset", *_json_post_fields(F.col("_doc"), F.col("payload")))
     kept = rows_where(checked, "_keep", ["msg_offset", "id", "_text"])
     return kept.select("msg_offset", "id", tx.normalize_text("_text").alias("clean_text"))
 
@@ -116,5 +116,5 @@ def json_post_records(post_json: DataFrame) -> DataFrame:
 def json_post_rejects(post_json: DataFrame) -> DataFrame:
     """The payloads :func:`json_post_records` drops, with their offsets, unchanged."""
     parsed = post_json.select("msg_offset", F.try_parse_json("payload").alias("_doc"), "payload")
-    checked = parsed.select("msg_offset", "payload", *_json_post_checks(F.col("_doc"), F.col("payload")))
+    checked = parsed.select("msg_offset", "payload", *_json_post_fields(F.col("_doc"), F.col("payload")))
     return rows_where(checked.withColumn("_drop", ~F.col("_keep")), "_drop", ["msg_offset", "payload"])
