@@ -151,3 +151,16 @@ def test_named_model_and_table_folders(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
         scoring.score_posts_to_training_table(spark, sf0001, output=table)
     assert scoring.score_posts_to_training_table(spark, sf0001, output=table, overwrite=True).count() == first
+
+
+def test_feature_index_breaks_ties_by_text_form(spark):
+    # Training rows made up for the test: equal counts whose text forms sort differently from their values.
+    rows = [(i, "t", r, 0.0, w, 20, "positive") for i, (r, w) in enumerate(
+        [(0.5, 9), (0.5, 10), (5.0e-4, 9), (5.0e-4, 10), (0.25, 9), (0.25, 10)]
+    )]
+    df = spark.createDataFrame(rows, TRAINING_SCHEMA)
+    got = {(r["feature"], r["value"]): (r["value_index"], r["n"]) for r in training.ft.feature_index(df).collect()}
+    assert got[("no_words", 10.0)] == (0.0, 3) and got[("no_words", 9.0)] == (1.0, 3)
+    # '0.25' < '0.5' < '5.0E-4' as text, all with two rows.
+    assert [got[("ratio_pos_words", v)][0] for v in (0.25, 0.5, 5.0e-4)] == [0.0, 1.0, 2.0]
+    assert got[("ratio_neg_words", 0.0)] == (0.0, 6) and got[("no_chars", 20.0)] == (0.0, 6)
