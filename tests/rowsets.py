@@ -13,10 +13,12 @@ TABLES = ("posts", "messages", "post_json", "training_lines", "lexicon_lines", "
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection with each landed table registered as a view under its name."""
+    """A connection with each landed table (one file or a folder of parts) registered as a view under its name."""
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
