@@ -22,18 +22,24 @@ from postmood.operators.sentiment import score, score_stop_free, stop_free_text
 CHUNK_ROWS = 1 << 16
 
 
-def replicate(df: DataFrame, count_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def replicate(df: DataFrame, count_col: str, chunk_rows: int = CHUNK_ROWS, partitions: int | None = None) -> DataFrame:
     """Emit every row ``count_col`` times (count_col is dropped).
 
     Copies are produced in chunks of at most ``chunk_rows``; the chunks are
     hash-partitioned before expansion so one large count spreads over tasks.
+    The chunk table is tiny next to its expansion, so the repartition names
+    its partition count (default: the session's shuffle partitions):
+    adaptive execution would otherwise coalesce the small shuffle into one
+    partition and expand every copy in a single task.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("bigint")
     last_chunk = F.floor((n - 1) / chunk_rows).cast("bigint")
     chunks = df.filter(n > 0).select(*cols, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
     sized = chunks.select(*cols, F.least(F.lit(chunk_rows).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk_rows).alias("_rows"), "_chunk")
-    spread = sized.repartition(F.xxhash64(*cols, "_chunk"))
+    spread = sized.repartition(partitions, F.xxhash64(*cols, "_chunk"))
     return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_rows"))).alias("_copy")).select(*cols)
 
 

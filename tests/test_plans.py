@@ -36,6 +36,10 @@ def test_score_join_expands_hot_keys_exactly(spark):
     )
     assert got.count() == 40 * 40 + 9 + 1 + 1
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))
+    # The hot key's copies are expanded in many tasks, even with adaptive coalescing on.
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    per_task = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 40 * 40
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
