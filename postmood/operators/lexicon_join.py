@@ -22,6 +22,8 @@ from postmood.functions import text as tx
 
 # Word-table rows below which the table is broadcast to every task.
 BROADCAST_WORDS = 1_000_000
+# Texts with the most rows whose counts are broadcast instead of shuffled.
+HOT_KEYS = 10_000
 
 
 def polar_words(words: DataFrame) -> DataFrame:
@@ -40,6 +42,7 @@ def hit_counts_by_join(
     text_col: str = "text",
     broadcast_words: int = BROADCAST_WORDS,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
     """``df`` with ``pos_hits`` and ``neg_hits`` for the text in ``text_col``.
 
@@ -56,17 +59,33 @@ def hit_counts_by_join(
     # Each text is keyed by its SHA-256 digest, so exploded tokens carry 32
     # bytes instead of a copy of the whole text (quadratic in post length).
     keyed = df.withColumn("_key", F.unhex(F.sha2(F.col(text_col), 256)))
-    texts = keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.first(text_col).alias("_text"))
+    per_key = (
+        keyed.filter(F.col("_key").isNotNull())
+        .groupBy("_key")
+        .agg(F.first(text_col).alias("_text"), F.count(F.lit(1)).alias("_rows"))
+    )
+    texts = per_key.select("_key", "_text")
     if prepare is not None:
         texts = prepare(texts)
     tokens = texts.select("_key", F.explode(tx.split_tokens(F.col("_text"))).alias("word"))
     side = F.broadcast(lexicon) if size <= broadcast_words else lexicon
     matched = tokens.join(side, "word")
-    counts = matched.groupBy("_key").agg(
+    hits = matched.groupBy("_key").agg(
         F.count(F.when(F.col("list_name") == "positive", 1)).cast("int").alias("_pos"),
         F.count(F.when(F.col("list_name") == "negative", 1)).cast("int").alias("_neg"),
     )
-    joined = keyed.join(counts, "_key", "left")
+    counts = per_key.select("_key", "_rows").join(hits, "_key", "left")
+    # The texts with the most rows (a bot's templates) get their counts by a
+    # broadcast join of at most ``hot_keys`` rows, so no task receives a hot
+    # text's rows; any other text holds at most 1/hot_keys of all rows and
+    # goes through the shuffle join.
+    # Ordered by the unique key after the count, so every evaluation picks the same texts.
+    hot = counts.orderBy(F.col("_rows").desc(), F.col("_key")).limit(hot_keys).select("_key", "_pos", "_neg")
+    hot_rows = keyed.join(F.broadcast(hot), "_key")
+    cold_rows = keyed.join(F.broadcast(hot), "_key", "left_anti").join(
+        counts.select("_key", "_pos", "_neg"), "_key", "left"
+    )
+    joined = hot_rows.unionByName(cold_rows)
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.coalesce(F.col("_pos"), F.lit(0)).alias("pos_hits"),

@@ -90,3 +90,16 @@ def test_expensive_row_work_appears_once_in_plans(spark):
     payloads = spark.createDataFrame([(1, '{"id":1,"text":"a","lang":"en"}')], "msg_offset long, payload string")
     parsed = rc.json_post_records(payloads)._jdf.queryExecution().optimizedPlan().toString()
     assert parsed.count(".parseJson(") == 1
+
+
+@pytest.mark.parametrize("hot_keys", [0, 1, 2, 100])
+def test_join_hits_with_hot_texts(spark, hot_keys):
+    from postmood.operators.lexicon_join import hit_counts_by_join
+
+    # Rows made up for the test: one text repeated far more than the others.
+    rows = [(i, "good good bad") for i in range(50)] + [(100 + i, f"bad x{i}") for i in range(20)] + [(200, "")]
+    df = spark.createDataFrame(rows, "post_id long, text string")
+    words = spark.createDataFrame([("positive", "good"), ("negative", "bad")], "list_name string, word string")
+    got = sorted(map(tuple, hit_counts_by_join(df, words, hot_keys=hot_keys).select("post_id", "pos_hits", "neg_hits").collect()))
+    want = sorted([(i, 2, 1) for i in range(50)] + [(100 + i, 0, 1) for i in range(20)] + [(200, 0, 0)])
+    assert got == want
