@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
+from postmood.sources.workspace import checkpoint_root
 
 # Word-table rows below which the table is broadcast to every task.
 BROADCAST_WORDS = 1_000_000
@@ -74,12 +75,15 @@ def hit_counts_by_join(
         F.count(F.when(F.col("list_name") == "positive", 1)).cast("int").alias("_pos"),
         F.count(F.when(F.col("list_name") == "negative", 1)).cast("int").alias("_neg"),
     )
-    counts = per_key.select("_key", "_rows").join(hits, "_key", "left")
+    # One small row per distinct text, written once: the top list and the
+    # shuffle join below both read it, so texts are cleaned and tokenised once.
+    checkpoint_root(df.sparkSession)
+    counts = per_key.select("_key", "_rows").join(hits, "_key", "left").checkpoint(eager=True)
     # The texts with the most rows (a bot's templates) get their counts by a
     # broadcast join of at most ``hot_keys`` rows, so no task receives a hot
     # text's rows; any other text holds at most 1/hot_keys of all rows and
-    # goes through the shuffle join.
-    # Ordered by the unique key after the count, so every evaluation picks the same texts.
+    # goes through the shuffle join. Ties are ordered by the unique key, so
+    # every evaluation picks the same texts.
     hot = counts.orderBy(F.col("_rows").desc(), F.col("_key")).limit(hot_keys).select("_key", "_pos", "_neg")
     hot_rows = keyed.join(F.broadcast(hot), "_key")
     cold_rows = keyed.join(F.broadcast(hot), "_key", "left_anti").join(
