@@ -81,20 +81,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism if the scan has fewer partitions.
+    """Rebalance ``df`` over the session's cores if the scan has fewer partitions than that.
 
     Parquet splits files only at row-group boundaries, so a small table
     written as one row group is read by one task, and every per-row
-    expression downstream runs on one core. Large inputs read as many
+    expression downstream runs on one core. Such a scan gets Spark's
+    rebalance hint: a round-robin shuffle whose partitions adaptive
+    execution sizes from the data, so a tiny table is not cut into
+    thousands of empty tasks on a large cluster. Large inputs read as many
     partitions and are returned unchanged, with no shuffle. Filters and
-    column pruning still reach the scan below the repartition, and Spark
-    sorts rows before a round-robin split so a retried task sends the same
-    rows to the same partitions.
+    column pruning still reach the scan below the shuffle, and Spark sorts
+    rows before a round-robin split so a retried task sends the same rows to
+    the same partitions.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(target)
+    return df.hint("rebalance")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,8 @@ def test_readers_use_declared_schemas(spark, sf0001):
 def test_spread_only_when_under_partitioned(spark):
     target = spark.sparkContext.defaultParallelism
     one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == target
-    assert sorted(r[0] for r in spread(one).collect()) == list(range(100))
+    spread_one = spread(one)
+    assert "REBALANCE_PARTITIONS" in spread_one._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r[0] for r in spread_one.collect()) == list(range(100))
     many = spark.range(0, 100, 1, target + 3)
     assert spread(many) is many
