@@ -27,3 +27,18 @@ def test_fanout_records_equal_tag_occurrences(spark, sf001):
     tracked = ingest.keyword_track(spark, sf001)
     occurrences = tracked.select(F.size(F.regexp_extract_all("text", F.lit(r"(?<![^ \t\n\x0B\f\r])#([\p{L}_][\p{L}\p{N}_]*)"), 1)).alias("n"))
     assert records.count() == occurrences.agg(F.sum("n")).first()[0]
+
+
+def test_hashtag_counts_with_a_hot_tag(spark):
+    from postmood.operators.lexicon import Lexicon
+    from postmood.operators.sentiment import hashtag_sentiment, score
+    from postmood.functions import text as tx
+
+    # Posts made up for the test: one tag on a third of them, in both cases and repeated.
+    texts = [f"good day #Hot #hot {i}" for i in range(300)] + [f"bad day #t{i}" for i in range(600)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    lex = Lexicon.of(positive=["good"], negative=["bad"], stop=[])
+    scored = score(df.select("text", tx.hashtags("text").alias("hashtags")), lex, keep=["hashtags"])
+    got = {r["hashtag"]: (r["n_rows"], r["n_positive"], r["n_negative"]) for r in hashtag_sentiment(scored).collect()}
+    assert got["hot"] == (600, 600, 0)
+    assert len(got) == 601 and all(got[f"t{i}"] == (1, 0, 1) for i in range(600))
