@@ -26,16 +26,23 @@ TELLING = 24.0
 #: Words that a model uses, at most.
 MODEL_WORDS = 400
 
+#: Bytes of the word beginnings that count as features.
+BEGINNINGS = (4, 5)
 #: ASCII punctuation.
 _MARKS = byte_class((0x00, 0x20), (0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x7F, 0xFF))
 
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the distinct slots of its words (A-Z lower-cased) and of its runs of punctuation."""
+    """For each text, the distinct slots of its words (A-Z lower-cased), their beginnings and its runs of punctuation.
+
+    Beginnings stand for words with many endings.
+    """
     for words, marks in zip(words_of(texts, ALNUM), words_of(texts, _MARKS)):
+        slots = np.column_stack([words.hashes, *(words.beginnings(n) + np.uint64(n) for n in BEGINNINGS)]) & np.uint64(SLOTS - 1)
+        signs = marks.hashes & np.uint64(SLOTS - 1)
         for i in range(len(words.bounds) - 1):
-            own = words.hashes[words.bounds[i]:words.bounds[i + 1]], marks.hashes[marks.bounds[i]:marks.bounds[i + 1]]
-            yield np.unique((np.concatenate(own) & np.uint64(SLOTS - 1)).astype(np.int32))
+            own = slots[words.bounds[i]:words.bounds[i + 1]].ravel(), signs[marks.bounds[i]:marks.bounds[i + 1]]
+            yield np.unique(np.concatenate(own).astype(np.int32))
 
 
 @dataclass

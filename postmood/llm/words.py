@@ -52,6 +52,10 @@ class Words:
     bounds: np.ndarray  # words of text i are bounds[i]:bounds[i + 1]
     hashes: np.ndarray
 
+    def beginnings(self, n_bytes: int) -> np.ndarray:
+        """Hashes of the words cut to their first bytes."""
+        return _hash_words(self.data, self.start, np.minimum(self.end, self.start + n_bytes))
+
     def text(self, i: int, n: int = 1) -> bytes:
         """Words i to i + n - 1, separated by single spaces."""
         return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.start[i:i + n], self.end[i:i + n]))
