@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postmood.llm.words import ALNUM, byte_class, words_of
 
 #: Labelled texts to train on, at most (up to chance).
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 SLOTS, FOLDS = 1 << 20, 3
 #: Chi-square above which a word tells something about a category: by chance, about one word in a million gets there.
 TELLING = 24.0
@@ -71,7 +71,7 @@ def fit_linear(slots: np.ndarray, texts: np.ndarray, before: np.ndarray, labels:
     n, positive = len(labels), labels.sum()
     if positive in (0, n):
         return LinearModel(np.zeros(0, np.int32), np.zeros(before.shape[1]), -30.0 if positive == 0 else 30.0)
-    seen, with_label = np.bincount(slots, minlength=SLOTS), np.bincount(slots, weights=labels[texts], minlength=SLOTS)
+    seen, with_label = np.bincount(slots, minlength=SLOTS), np.bincount(slots[labels[texts] == 1], minlength=SLOTS)
     expected = seen * positive / n
     spread = expected * (1 - positive / n) * (1 - seen / n)
     telling = np.where((spread > 0) & (seen > 2), (with_label - expected) ** 2 / np.maximum(spread, 1e-9), 0)
@@ -109,25 +109,26 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
     sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(
         F.pmod(F.xxhash64(text, F.lit("fold")), F.lit(FOLDS)).alias("_fold"), F.xxhash64(text).alias("_order"),
         *[F.col(c).cast("double").alias(c) for c in categories], slots_of(text).alias("_slots")).toArrow()
-    sample = sample.take(np.argsort(sample["_order"].to_numpy(), kind="stable")).combine_chunks()
-    n, folds = len(sample), sample["_fold"].to_numpy()
-    lengths = np.array([0, *sample["_slots"].combine_chunks().value_lengths().to_pylist()], dtype=np.int64) if n else np.zeros(1, np.int64)
-    slots = sample["_slots"].combine_chunks().flatten().to_numpy() if n else np.zeros(0, np.int32)
-    texts = np.repeat(np.arange(n), lengths[1:])
+    order = np.argsort(sample["_order"].to_numpy(), kind="stable")  # the same order in every run
+    n, folds = len(sample), sample["_fold"].to_numpy()[order]
+    labels_of = {c: sample[c].to_numpy().astype(float)[order] for c in categories}
+    lists = sample["_slots"].combine_chunks().take(pa.array(order)) if n else pa.array([], pa.list_(pa.int32()))
+    del sample
+    slots, texts = lists.flatten().to_numpy(), np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
     before, models = np.zeros((n, 0)), {}
 
     def fit(rows: np.ndarray) -> LinearModel:
-        own, place = rows[texts], np.cumsum(rows) - 1
+        own, place = rows[texts], np.cumsum(rows, dtype=np.int32) - 1
         return fit_linear(slots[own], place[texts[own]], before[rows], labels[rows])
 
     for category in categories:
-        labels = sample[category].to_numpy().astype(float)
+        labels = labels_of[category]
         known = ~np.isnan(labels)
         models[category] = fit(known)
         unseen = np.zeros(n)
         for fold in range(FOLDS) if category != categories[-1] else ():
             rows = folds == fold
-            own, place = rows[texts], np.cumsum(rows) - 1
+            own, place = rows[texts], np.cumsum(rows, dtype=np.int32) - 1
             unseen[rows] = fit(known & ~rows).probability(slots[own], place[texts[own]], rows.sum(), before[rows])
         before = np.column_stack([before, unseen])
     return models
