@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.components import components
@@ -33,6 +33,8 @@ from postmood.llm.words import NOT_SPACE, mix, window_hashes, words_of
 
 #: Texts sharing a shingle up to which their pairs are compared directly.
 DIRECT = 24
+#: The first prefixes are longer by one part in this many, and ask for as many more shared shingles.
+LONGER = 4
 
 
 def similar_groups(
@@ -56,19 +58,21 @@ def similar_groups(
     twins = known.select("id", "digest").join(
         classes.select("digest", F.col("id").alias("first_id")), "digest").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
 
-    posted = classes.select("id", F.explode("codes").alias("code"))
+    # Only texts that share enough of their first codes with others can have a partner: as many as the smallest partner asks for.
+    posted = classes.select("id", "n", F.explode("codes").alias("code"))
     shared = posted.groupBy("code").count().where("count > 1").select("code")
-    active = posted.join(shared, "code", "left_semi").select("id").distinct()
+    active = posted.join(shared, "code", "left_semi").groupBy("id", "n").count().where(
+        F.col("count") > F.floor(_misses(percent, F.ceil(F.col("n") * percent / 100)) / LONGER)).select("id")
     sets = staged(_shingle_sets(texts.join(active, "id", "left_semi"), width), "shingle_sets").select("id", "n", "codes")
 
     links = twins
     records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes",
-                          (F.col("n") - F.ceil(F.col("n") * percent / 100)).cast("int").alias("miss"))
+                          _misses(percent).alias("miss"))
     direct = DIRECT
     while True:
         posts = staged(_posts(records, direct), "shingle_posts")
         pairs, hubs = _candidates(posts, direct)
-        links = links.unionByName(_verified(pairs, sets, percent).where("linked").select("a", "b"))
+        links = links.unionByName(staged(_verified(pairs, sets, percent).where("linked").select("a", "b"), "similar_pairs"))
         hubs = staged(_verified(hubs, sets, percent, differences=True), "pivot_pairs")
         if hubs.isEmpty():
             break
@@ -84,10 +88,16 @@ def similar_groups(
         F.coalesce("component", "id").alias("component_id"))
 
 
+def _misses(percent: int, n: Column | None = None) -> Column:
+    """Of n codes, how many a similar text may lack."""
+    return F.floor((F.col("n") if n is None else n) * (100 - percent) / 100).cast("int")
+
+
 def _shingle_sets(texts: DataFrame, width: int, percent: int | None = None) -> DataFrame:
     """Per text, its number of distinct shingles, a digest of the set and the sorted shingle codes.
 
-    With ``percent``, only as many of the first codes as two similar texts need to share one.
+    With ``percent``, only the first codes: if similar texts may lack m codes, the first m + m / LONGER + 1
+    of both have more than m / LONGER in common.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +115,8 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int | None = None) -> D
                         own = np.zeros(0, dtype=np.int64)
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                    codes.append(own if percent is None else own[:len(own) - -(-len(own) * percent // 100) + 1])
+                    misses = len(own) * (100 - (percent or 0)) // 100
+                    codes.append(own[:misses + misses // LONGER + 1])
                 offsets = np.cumsum([0, *map(len, codes)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()),
