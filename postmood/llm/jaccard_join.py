@@ -32,7 +32,9 @@ from postmood.llm.staging import staged
 from postmood.llm.words import NOT_SPACE, mix, window_hashes, words_of
 
 #: Texts sharing a shingle up to which their pairs are compared directly.
-DIRECT = 24
+DIRECT = 12
+#: Codes of long lists up to which they are sent to every task (16 bytes each).
+SENT_CODES = 500_000
 #: The first prefixes are longer by one part in this many, and ask for as many more shared shingles.
 LONGER = 4
 
@@ -50,20 +52,20 @@ def similar_groups(
     component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    heads = staged(_shingle_sets(texts, width, percent), "shingle_heads")
-    known = heads.where("id IS NOT NULL AND n > 0")
+    heads = staged(_shingle_sets(texts, width).select("id", "n", "digest"), "shingle_heads")
     # Equal sets are one class; only its smallest id goes on.
-    classes = staged(known.groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("codes").alias("codes")), "shingle_classes")
-    twins = known.select("id", "digest").join(
-        classes.select("digest", F.col("id").alias("first_id")), "digest").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
+    known = heads.where("id IS NOT NULL AND n > 0")
+    first = known.groupBy("digest").agg(F.min("id").alias("b"))
+    twins = staged(known.select(F.col("id").alias("a"), "digest").join(first, "digest").where("a != b").select("a", "b").distinct(), "equal_texts")
 
     # Only texts that share enough of their first codes with others can have a partner: as many as the smallest partner asks for.
-    posted = classes.select("id", "n", F.explode("codes").alias("code"))
+    posted = _shingle_sets(texts, width, percent).where("id IS NOT NULL").select("id", F.explode("codes").alias("code"))
     shared = posted.groupBy("code").count().where("count > 1").select("code")
-    active = posted.join(shared, "code", "left_semi").groupBy("id", "n").count().where(
-        F.col("count") > F.floor(_misses(percent, F.ceil(F.col("n") * percent / 100)) / LONGER)).select("id")
-    sets = staged(_shingle_sets(texts.join(active, "id", "left_semi"), width), "shingle_sets").select("id", "n", "codes")
+    needed = F.floor(_misses(percent, F.ceil(F.col("n") * percent / 100)) / LONGER)
+    active = posted.join(shared, "code", "left_semi").groupBy("id").count().join(known.select("id", "n").distinct(), "id").where(
+        F.col("count") > needed).join(twins, F.col("id") == F.col("a"), "left_anti").select("id")
+    sets = staged(_shingle_sets(texts.join(active, "id", "left_semi").dropDuplicates(["id"]), width), "shingle_sets").select("id", "n", "codes")
+    records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes", _misses(percent).alias("miss"))
 
     links = twins
     records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes",
@@ -131,18 +133,30 @@ def _posts(records: DataFrame, direct: int) -> DataFrame:
 
     ``need`` is the number of shared codes that a partner must have; ``share``
     tells how central the record is: the part of its codes that are common.
+    Lengthened prefixes reach codes that only then turn out to be common, so
+    the common codes are determined twice.
     """
     key = ["world", "id"]
-    prefix = records.select("world", F.explode(F.slice("codes", 1, F.col("miss") + 1)).alias("code"))
-    lists = prefix.groupBy("world", "code").count().where("count > 1")
-    costs = records.select(*key, F.explode("codes").alias("code")).join(lists, ["world", "code"]).groupBy(*key).agg(
-        F.sum("count").alias("cost"), F.collect_list(F.when(F.col("count") > direct, F.col("code"))).alias("common"))
-    rated = records.join(costs, key, "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
-    rare = rated.withColumn("rare", F.array_except("codes", "common")).withColumn(
-        # A text with many candidates per posted code asks for two or three shared codes.
-        "more", F.when(F.col("cost") > 8 * (F.col("miss") + 1), 2).when(F.col("cost") > 2 * (F.col("miss") + 1), 1).otherwise(0))
-    spare = F.size("rare") - F.col("miss") - 1
-    chosen = rare.withColumn("spare", spare).withColumn("need", F.when(F.col("spare") < 0, 1).otherwise(
+    prefix = records.select(*key, F.explode(F.slice("codes", 1, F.col("miss") + 1)).alias("code"))
+    lists = staged(prefix.groupBy("world", "code").count().where("count > 1"), "shared_codes")
+    cost = prefix.join(lists, ["world", "code"]).groupBy(*key).agg(F.sum("count").alias("cost"))
+    rated = records.join(cost, key, "left")
+    common = lists.where(F.col("count") > direct).select("world", "code")
+    reached = _chosen(rated, common).groupBy("world", "code").count().where(F.col("count") > direct).select("world", "code")
+    return _chosen(rated, staged(common.unionByName(reached).distinct(), "common_codes"))
+
+
+def _chosen(rated: DataFrame, common: DataFrame) -> DataFrame:
+    """The posts of each record if ``common`` codes are skipped where enough others are left."""
+    key = ["world", "id"]
+    if common.count() <= SENT_CODES:
+        common = F.broadcast(common)
+    own = rated.select(*key, F.explode("codes").alias("code")).join(common, ["world", "code"]).groupBy(*key).agg(F.collect_list("code").alias("common"))
+    rare = rated.join(own, key, "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>"))).withColumns({
+        "rare": F.array_except("codes", "common"),
+        # A text with many candidates asks for half as many shared codes again as it may lack.
+        "more": F.when(F.col("cost") > F.col("miss") + 1, F.floor(F.col("miss") / 2)).otherwise(0).cast("int")})
+    chosen = rare.withColumn("spare", F.size("rare") - F.col("miss") - 1).withColumn("need", F.when(F.col("spare") < 0, 1).otherwise(
         1 + F.least("more", "spare"))).withColumn(
         "posted", F.when(F.col("spare") < 0, F.concat("rare", F.array_intersect(F.slice("codes", 1, F.col("miss") + 1), "common")))
         .otherwise(F.slice("rare", 1, F.col("miss") + F.col("need"))))
