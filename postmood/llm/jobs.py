@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postmood.llm import decontaminate, html_text, language_id, line_dedup, pseudonyms, token_counts, toxicity
 from postmood.llm.jaccard_join import similar_groups
 from postmood.llm.mixing import mix_sources
+from postmood.llm.staging import staged
 
 #: Share of toxic probability from which a document is rejected.
 TOXIC = 0.5
@@ -88,7 +89,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the lines that many documents share."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    flagged = line_dedup.flag_repeated_lines(docs, line_dedup.line_counts(docs), "flags", min_docs=REPEATED_IN)
+    counts = staged(line_dedup.line_counts(docs), "line_counts")
+    flagged = line_dedup.flag_repeated_lines(docs, counts, "flags", min_docs=REPEATED_IN)
     kept = line_dedup.without_flagged(F.coalesce("text", F.lit("")), F.col("flags"))
     return flagged.select("doc_id", F.size("flags").cast("long").alias("n_lines"),
                           F.size(F.filter("flags", lambda x: x)).cast("long").alias("n_dropped"), F.sha2(kept, 256).alias("kept_sha256"))
