@@ -21,7 +21,8 @@ def long_features(rows: DataFrame) -> DataFrame:
     a string indexer orders ties by (``10`` before ``9``, ``5.0E-4``).
     """
     pairs = F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"), F.col(f).cast("string").alias("value_text"))
+        # Adding zero turns -0.0 into 0.0, so both are one value.
+        F.struct(F.lit(f).alias("feature"), (F.col(f) + F.lit(0)).cast("double").alias("value"), (F.col(f) + F.lit(0)).cast("string").alias("value_text"))
         for f in FEATURES
     ])
     return rows.select(F.explode(pairs).alias("p")).select("p.feature", "p.value", "p.value_text")
@@ -46,9 +47,11 @@ def feature_index(train: DataFrame) -> DataFrame:
 
 
 def distinct_counts(train: DataFrame) -> DataFrame:
-    """``feature``, ``n_distinct``: distinct training values per feature."""
+    """``feature``, ``n_distinct``: distinct training values per feature, 0 without training rows."""
     values = long_features(train).select("feature", "value").distinct()
-    return values.groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counts = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
+    features = train.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    return features.join(counts, "feature", "left").select("feature", F.coalesce("n_distinct", F.lit(0).cast("bigint")).alias("n_distinct"))
 
 
 def category_detection(train: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:

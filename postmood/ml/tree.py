@@ -63,7 +63,10 @@ def _feature_stages(mode: str, train: DataFrame, max_categories: int) -> tuple[l
         ], 32
     if mode == "indexed":
         counts = {r["feature"]: r["n_distinct"] for r in distinct_counts(train).collect()}
+        n_rows = train.count()
         for f in FEATURES:
+            if counts.get(f, 0) >= n_rows:
+                raise ValueError(f"feature {f} has a different value in each of the {n_rows} training rows, so its categories tell nothing")
             if counts.get(f, 0) > max_categories:
                 raise ValueError(
                     f"feature {f} has {counts[f]} distinct training values, more than the "
@@ -92,10 +95,10 @@ def fit_tree(
     ``indexed`` turns every feature value into a category by frequency and
     refuses a feature with more than ``max_categories`` values.
     """
-    rows = train.select(*[F.col(f).cast("double").alias(f) for f in FEATURES], "label")
+    rows = train.select(*[(F.col(f).cast("double") + F.lit(0.0)).alias(f) for f in FEATURES], "label")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        label_model = StringIndexer(inputCol="label", outputCol="indexed_label", handleInvalid="keep").fit(rows)
+        label_model = StringIndexer(inputCol="label", outputCol="indexed_label", handleInvalid="error").fit(rows)
         labels = list(label_model.labels)
         features, max_bins = _feature_stages(mode, rows, max_categories)
         tree = DecisionTreeClassifier(
@@ -114,7 +117,7 @@ def fit_tree(
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``predicted_label`` for each row (rows need the four features and ``label``)."""
     extra = [] if "label" in keep else ["label"]
-    features = [F.col(f).cast("double").alias(f) for f in FEATURES if f not in keep]
+    features = [(F.col(f).cast("double") + F.lit(0.0)).alias(f) for f in FEATURES if f not in keep]
     scored = model.transform(rows.select(*keep, *features, *extra))
     return scored.select(*keep, "predicted_label")
 

@@ -131,4 +131,4 @@ def key_messages(fanout: DataFrame) -> DataFrame:
 
 def track_and_fan_out(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
     """Tracked posts as keyed records, one per hashtag occurrence (all languages)."""
-    return key_messages(hashtag_fanout(keyword_track(posts, phrases)))
+    return key_messages(hashtag_fanout(keyword_track(posts.select("post_id", "text"), phrases)))

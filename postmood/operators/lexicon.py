@@ -69,8 +69,8 @@ class Lexicon:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, max_words: int = MAX_PLAN_WORDS) -> "Lexicon":
-        """Load raw list lines in one narrow pass; repeats are removed on the driver."""
-        return cls.from_words(lexicon_entries(lines), max_words)
+        """Load raw list lines; repeats don't count towards ``max_words``."""
+        return cls.from_words(scan_lexicon(lines), max_words)
 
 
 def unmatchable_entries(words: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def unmatchable_entries(words: DataFrame) -> DataFrame:
     stop = words.filter(F.col("list_name") == "stop").select("word").distinct().withColumn("_stop", F.lit(True))
     joined = polar.join(stop, "word", "left")
     reason = (
-        F.when(~F.col("word").rlike("^[a-z]+$"), F.lit("not_lowercase_letters"))
+        F.when(~F.col("word").rlike(r"^[a-z]+\z"), F.lit("not_lowercase_letters"))
         .when(F.col("_stop"), F.lit("stop_word"))
     )
     return (

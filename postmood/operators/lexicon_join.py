@@ -29,7 +29,7 @@ HOT_KEYS = 10_000
 
 def polar_words(words: DataFrame) -> DataFrame:
     """Distinct (list_name, word) rows of the positive and negative lists that can equal a token."""
-    token_chars = "^[a-z" + "".join(f"\\x{ord(c):02x}" for c in tx.WHITESPACE) + "]+$"
+    token_chars = "^[a-z" + "".join(f"\\x{ord(c):02x}" for c in tx.WHITESPACE) + "]+\\z"
     return (
         words.filter(F.col("list_name").isin("positive", "negative") & F.col("word").rlike(token_chars))
         .select("list_name", "word")

@@ -24,7 +24,7 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 def key_post_id(key: Column) -> Column:
     """The post id before the key's first ':' (or the whole key), null when unreadable."""
     head = F.substring_index(key, ":", 1)
-    return F.when(head.rlike(r"^-?[0-9]+$"), head.try_cast("bigint"))
+    return F.when(head.rlike(r"^-?[0-9]+\z"), head.try_cast("bigint"))
 
 
 def raw_message_records(messages: DataFrame) -> DataFrame:

@@ -35,8 +35,19 @@ def run_message_scoring(spark: SparkSession, tables_dir: str, preview_rows: int
     return out
 
 
+_LABELLED_SCHEMA = "id bigint, text string, ratio_pos_words double, ratio_neg_words double, label string, batch_ms bigint"
+
+
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has written any batch; one that kept no record hasn't."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_ms=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
+
+
 def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).withColumn("batch_ms", F.col("batch_ms").cast("bigint"))
+    if not _has_batches(spark, path):
+        return spark.createDataFrame([], _LABELLED_SCHEMA)
+    return spark.read.schema(_LABELLED_SCHEMA).parquet(path)
 
 
 def score_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +67,8 @@ def stream_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = _folders(spark, "result_lines")
     stream = read_table_stream(spark, tables_dir, "messages")
     sj.drain(sj.start_result_lines(stream, load_lexicon(spark, tables_dir), out, chk))
+    if not _has_batches(spark, out):
+        return spark.createDataFrame([], "batch_ms bigint, line string")
     lines = spark.read.text(out)
     return lines.select(F.col("batch_ms").cast("bigint"), F.col("value").alias("line"))
 

@@ -38,11 +38,11 @@ LABELS = ("positive", "negative")
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r'[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_BARE})"
-_SEVEN_FIELDS = "^" + ",".join([_FIELD] * 7) + "$"
-_EACH_FIELD = f"(?<=^|,){_FIELD}(?=,|$)"
+_SEVEN_FIELDS = "^" + ",".join([_FIELD] * 7) + r"\z"
+_EACH_FIELD = f"(?<=^|,){_FIELD}(?=,|\\z)"
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^(?:-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^(?:-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)\z"
 
 
 def _unquote(field: Column) -> Column:

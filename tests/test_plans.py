@@ -17,8 +17,7 @@ def _plan(df):
 
 
 def test_scoring_plan_is_narrow_and_pruned(spark, sf001):
-    posts = spark.read.schema(read_table(spark, sf001, "posts").schema).parquet(f"{sf001}/posts.parquet")
-    plan = _plan(training_table(posts, LEX))
+    plan = _plan(training_table(read_table(spark, sf001, "posts"), LEX))
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en), IsNotNull(text)]" in plan

@@ -1,18 +1,8 @@
-"""Landed-table readers: declared schemas and spreading of under-partitioned scans."""
+"""Landed-table readers: declared schemas."""
 
-from postmood.sources.tables import SCHEMAS, read_table, spread
+from postmood.sources.tables import SCHEMAS, read_table
 
 
 def test_readers_use_declared_schemas(spark, sf0001):
     for name, schema in SCHEMAS.items():
         assert read_table(spark, sf0001, name).schema == schema
-
-
-def test_spread_only_when_under_partitioned(spark):
-    target = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    spread_one = spread(one)
-    assert "REBALANCE_PARTITIONS" in spread_one._jdf.queryExecution().executedPlan().toString()
-    assert sorted(r[0] for r in spread_one.collect()) == list(range(100))
-    many = spark.range(0, 100, 1, target + 3)
-    assert spread(many) is many
