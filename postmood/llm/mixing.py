@@ -35,7 +35,7 @@ def apportion(parties: DataFrame, group: list[str], keys: list[str], votes: str,
     ``seats`` is the same for all parties of a group. Ties go by the order of ``keys``.
     """
     all_of = Window.partitionBy(*group)
-    share, half = F.col(votes) / F.sum(votes).over(all_of), F.count("*").over(all_of) / 2
+    share, half = F.try_divide(F.col(votes).cast("double"), F.sum(votes).over(all_of)), F.count("*").over(all_of) / 2
     rounded = lambda of: F.coalesce(F.greatest(F.lit(0), F.floor(share * of + 0.5)), F.lit(0))
     bounded = parties.withColumns({"least": rounded(F.col(seats) - half), "most": rounded(F.col(seats) + half)}).withColumn(
         "open", F.col(seats) - F.sum("least").over(all_of))
@@ -86,10 +86,10 @@ def mix_sources(
     quotas = apportion(sources.withColumn("blocks", blocks), [], ["source_no"], "target", "blocks").withColumnRenamed("won", "blocks")
     sources = sources.join(quotas, "source_no")
 
-    shards = F.ceil(F.col("source_size") / SHARD_WORDS)
+    shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS))
     draw = F.xxhash64(F.lit(seed), "id", "size")
     placed = sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).withColumns(
-        {"draw": draw, "shard": F.coalesce(F.pmod(F.xxhash64("draw"), shards), F.lit(0))})
+        {"draw": draw, "shard": F.pmod(F.xxhash64(draw), shards)})
     totals = placed.groupBy("source_no", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
     shard_quotas = apportion(totals, ["source_no"], ["shard"], "words", "blocks").join(
         totals.select("source_no", "shard", "words"), ["source_no", "shard"]).select("source_no", "shard", "words", (F.col("won") * BLOCK_WORDS).alias("quota"))
