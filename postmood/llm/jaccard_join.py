@@ -140,19 +140,19 @@ def _posts(records: DataFrame, direct: int) -> DataFrame:
     prefix = records.select(*key, F.explode(F.slice("codes", 1, F.col("miss") + 1)).alias("code"))
     lists = staged(prefix.groupBy("world", "code").count().where("count > 1"), "shared_codes")
     cost = prefix.join(lists, ["world", "code"]).groupBy(*key).agg(F.sum("count").alias("cost"))
-    rated = records.join(cost, key, "left")
     common = lists.where(F.col("count") > direct).select("world", "code")
-    reached = _chosen(rated, common).groupBy("world", "code").count().where(F.col("count") > direct).select("world", "code")
-    return _chosen(rated, staged(common.unionByName(reached).distinct(), "common_codes"))
+    reached = _chosen(records, cost, common).groupBy("world", "code").count().where(F.col("count") > direct).select("world", "code")
+    return _chosen(records, cost, staged(common.unionByName(reached).distinct(), "common_codes"))
 
 
-def _chosen(rated: DataFrame, common: DataFrame) -> DataFrame:
+def _chosen(records: DataFrame, cost: DataFrame, common: DataFrame) -> DataFrame:
     """The posts of each record if ``common`` codes are skipped where enough others are left."""
     key = ["world", "id"]
     if common.count() <= SENT_CODES:
         common = F.broadcast(common)
-    own = rated.select(*key, F.explode("codes").alias("code")).join(common, ["world", "code"]).groupBy(*key).agg(F.collect_list("code").alias("common"))
-    rare = rated.join(own, key, "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>"))).withColumns({
+    own = records.select(*key, F.explode("codes").alias("code")).join(common, ["world", "code"]).groupBy(*key).agg(F.collect_list("code").alias("common"))
+    # Both are joined at once, so that the records, with all of their codes, are shuffled once.
+    rare = records.join(cost.join(own, key, "full"), key, "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>"))).withColumns({
         "rare": F.array_except("codes", "common"),
         # A text with many candidates asks for half as many shared codes again as it may lack.
         "more": F.when(F.col("cost") > F.col("miss") + 1, F.floor(F.col("miss") / 2)).otherwise(0).cast("int")})
