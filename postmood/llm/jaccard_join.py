@@ -33,8 +33,8 @@ from postmood.llm.words import NOT_SPACE, mix, window_hashes, words_of
 
 #: Texts sharing a shingle up to which their pairs are compared directly.
 DIRECT = 12
-#: Codes of long lists up to which they are sent to every task (16 bytes each).
-SENT_CODES = 500_000
+#: Rows of ids or codes up to which they are sent to every task (16 bytes each).
+SENT_ROWS = 500_000
 #: The first prefixes are longer by one part in this many, and ask for as many more shared shingles.
 LONGER = 4
 
@@ -52,20 +52,20 @@ def similar_groups(
     component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    heads = staged(_shingle_sets(texts, width).select("id", "n", "digest"), "shingle_heads")
+    heads = staged(_shingle_sets(texts, width, percent), "shingle_heads")
     # Equal sets are one class; only its smallest id goes on.
     known = heads.where("id IS NOT NULL AND n > 0")
     first = known.groupBy("digest").agg(F.min("id").alias("b"))
     twins = staged(known.select(F.col("id").alias("a"), "digest").join(first, "digest").where("a != b").select("a", "b").distinct(), "equal_texts")
 
     # Only texts that share enough of their first codes with others can have a partner: as many as the smallest partner asks for.
-    posted = _shingle_sets(texts, width, percent).where("id IS NOT NULL").select("id", F.explode("codes").alias("code"))
+    posted = known.select("id", F.explode("codes").alias("code"))
     shared = posted.groupBy("code").count().where("count > 1").select("code")
     needed = F.floor(_misses(percent, F.ceil(F.col("n") * percent / 100)) / LONGER)
-    active = posted.join(shared, "code", "left_semi").groupBy("id").count().join(known.select("id", "n").distinct(), "id").where(
-        F.col("count") > needed).join(twins, F.col("id") == F.col("a"), "left_anti").select("id")
+    active = staged(posted.join(shared, "code", "left_semi").groupBy("id").count().join(known.select("id", "n").distinct(), "id").where(
+        F.col("count") > needed).join(twins, F.col("id") == F.col("a"), "left_anti").select("id"), "active_texts")
+    active = _sent(active)
     sets = staged(_shingle_sets(texts.join(active, "id", "left_semi").dropDuplicates(["id"]), width), "shingle_sets").select("id", "n", "codes")
-    records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes", _misses(percent).alias("miss"))
 
     links = twins
     records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes",
@@ -90,6 +90,11 @@ def similar_groups(
         F.coalesce("component", "id").alias("component_id"))
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    """A written table of ids or codes, marked for broadcast if it is short."""
+    return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
+
+
 def _misses(percent: int, n: Column | None = None) -> Column:
     """Of n codes, how many a similar text may lack."""
     return F.floor((F.col("n") if n is None else n) * (100 - percent) / 100).cast("int")
@@ -148,9 +153,7 @@ def _posts(records: DataFrame, direct: int) -> DataFrame:
 def _chosen(records: DataFrame, cost: DataFrame, common: DataFrame) -> DataFrame:
     """The posts of each record if ``common`` codes are skipped where enough others are left."""
     key = ["world", "id"]
-    if common.count() <= SENT_CODES:
-        common = F.broadcast(common)
-    own = records.select(*key, F.explode("codes").alias("code")).join(common, ["world", "code"]).groupBy(*key).agg(F.collect_list("code").alias("common"))
+    own = records.select(*key, F.explode("codes").alias("code")).join(_sent(common), ["world", "code"]).groupBy(*key).agg(F.collect_list("code").alias("common"))
     # Both are joined at once, so that the records, with all of their codes, are shuffled once.
     rare = records.join(cost.join(own, key, "full"), key, "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>"))).withColumns({
         "rare": F.array_except("codes", "common"),
@@ -160,7 +163,10 @@ def _chosen(records: DataFrame, cost: DataFrame, common: DataFrame) -> DataFrame
         1 + F.least("more", "spare"))).withColumn(
         "posted", F.when(F.col("spare") < 0, F.concat("rare", F.array_intersect(F.slice("codes", 1, F.col("miss") + 1), "common")))
         .otherwise(F.slice("rare", 1, F.col("miss") + F.col("need"))))
-    return chosen.select(*key, "near", "need", (F.size("common") / F.size("codes")).alias("share"), F.explode("posted").alias("code"))
+    # The share is computed first, so that the rows made from a record don't each carry all of its codes.
+    chosen = chosen.select(*key, "near", "need", (F.size("common") / F.size("codes")).alias("share"), "posted")
+    # No list is empty. A plain explode would check that first, by working out the nested expressions above many times over.
+    return chosen.select(*key, "near", "need", "share", F.explode_outer("posted").alias("code"))
 
 
 def _candidates(posts: DataFrame, direct: int) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 
 from postmood.sources.workspace import fresh_folder
 
+#: Lets Spark delete a job's shuffle files when the job ends, not when the driver next collects its garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back."""
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back; its shuffle files are given up."""
+    spark = df.sparkSession
+    folder, before = fresh_folder(spark, name), spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_UP)
+        else:
+            spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)
