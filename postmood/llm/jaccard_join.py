@@ -138,16 +138,12 @@ def _posts(records: DataFrame, direct: int) -> DataFrame:
 
     ``need`` is the number of shared codes that a partner must have; ``share``
     tells how central the record is: the part of its codes that are common.
-    Lengthened prefixes reach codes that only then turn out to be common, so
-    the common codes are determined twice.
     """
     key = ["world", "id"]
+    lists = staged(records.select("world", F.explode("codes").alias("code")).groupBy("world", "code").count().where("count > 1"), "shared_codes")
     prefix = records.select(*key, F.explode(F.slice("codes", 1, F.col("miss") + 1)).alias("code"))
-    lists = staged(prefix.groupBy("world", "code").count().where("count > 1"), "shared_codes")
     cost = prefix.join(lists, ["world", "code"]).groupBy(*key).agg(F.sum("count").alias("cost"))
-    common = lists.where(F.col("count") > direct).select("world", "code")
-    reached = _chosen(records, cost, common).groupBy("world", "code").count().where(F.col("count") > direct).select("world", "code")
-    return _chosen(records, cost, staged(common.unionByName(reached).distinct(), "common_codes"))
+    return _chosen(records, cost, lists.where(F.col("count") > direct).select("world", "code"))
 
 
 def _chosen(records: DataFrame, cost: DataFrame, common: DataFrame) -> DataFrame:
@@ -188,9 +184,13 @@ def _candidates(posts: DataFrame, direct: int) -> tuple[DataFrame, DataFrame]:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool = False) -> DataFrame:
     """Pairs with ``linked``, from their full sets; with ``differences``, also how a's set differs from b's."""
+    pairs = staged(pairs, "candidate_pairs")
+    send = F.broadcast if pairs.count() <= SENT_ROWS else lambda keys: keys
     a, b = sets.select(F.col("id").alias("a"), "n", F.col("codes").alias("a_codes")), sets.select(
         F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("codes").alias("b_codes"))
-    both = pairs.join(a, "a").join(b, "b").withColumn("same", F.size(F.array_intersect("a_codes", "b_codes")))
+    # If few pairs are left, only the sets that they name are shuffled.
+    both = send(pairs).join(a, "a").join(b.join(send(pairs.select("b").distinct()), "b", "left_semi"), "b").withColumn(
+        "same", F.size(F.array_intersect("a_codes", "b_codes")))
     linked = (F.col("same") * 100 >= percent * (F.col("n") + F.col("b_n") - F.col("same"))).alias("linked")
     if not differences:
         return both.select("a", "b", linked)
