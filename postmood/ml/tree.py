@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.ml.features import FEATURES, MAX_CATEGORIES, distinct_counts
@@ -196,3 +196,30 @@ def tree_nodes(spark: SparkSession, model_path: str, model: PipelineModel) -> Da
     schema = ("node_id int, parent_id int, is_left boolean, depth int, feature string, "
               "threshold double, predicted_label string")
     return spark.createDataFrame(out, schema)
+
+
+def tree_rule_lines(spark: SparkSession, model_path: str, model: PipelineModel) -> DataFrame:
+    """The saved tree's rules as printed text, one row per line, each with the node that it belongs to.
+
+    Features are numbered in the order of the feature vector and classes by
+    the label index. A leaf has one line, any other node an If and an Else.
+    """
+    labels = list(next(s for s in model.stages if isinstance(s, IndexToString)).getLabels())
+    children = {(n["parent_id"], n["is_left"]): n for n in tree_nodes(spark, model_path, model).collect()}
+    lines: list[tuple[int, int, str]] = []
+
+    def add(node: Row, rule: str) -> None:
+        lines.append((len(lines) + 1, node["node_id"], " " * (node["depth"] + 2) + rule))
+
+    def print_node(node: Row) -> None:
+        if node["feature"] is None:
+            add(node, f"Predict: {float(labels.index(node['predicted_label']))}")
+            return
+        feature = FEATURES.index(node["feature"])
+        add(node, f"If (feature {feature} <= {node['threshold']})")
+        print_node(children[node["node_id"], True])
+        add(node, f"Else (feature {feature} > {node['threshold']})")
+        print_node(children[node["node_id"], False])
+
+    print_node(children[None, None])
+    return spark.createDataFrame(lines, "line_no int, node_id int, line string")

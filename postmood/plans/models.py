@@ -95,6 +95,12 @@ def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.tree_nodes(spark, trained.model_path, trained.fit.model)
 
 
+def tree_rules_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted tree's rules as printed text, line by line, each with its node in the node table."""
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
+    return tr.tree_rule_lines(spark, trained.model_path, trained.fit.model)
+
+
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows scored by the fitted model and by its saved-and-reloaded copy."""
     trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)

@@ -57,6 +57,15 @@ def test_tree_rules_reproduce_predictions(spark, sf0001):
         assert _follow(nodes, test_rows[p["id"]]) == p["predicted_label"]
 
 
+def test_rule_lines_are_those_the_trainer_prints(spark, sf0001):
+    trained = models.train_and_evaluate(training.model_rows(spark, sf0001), spark)
+    lines = tr.tree_rule_lines(spark, trained.model_path, trained.fit.model).orderBy("line_no").collect()
+    printed = trained.fit.tree.toDebugString.rstrip("\n").split("\n")[1:]
+    assert [r["line"] for r in lines] == printed
+    leaves = {n["node_id"]: n["feature"] is None for n in tr.tree_nodes(spark, trained.model_path, trained.fit.model).collect()}
+    assert sorted(r["node_id"] for r in lines) == sorted(i for i, leaf in leaves.items() for _ in range(1 if leaf else 2))
+
+
 def test_accuracy_floor_and_report(spark, sf001):
     predictions = models.train_evaluate_tree(spark, sf001)
     rows = predictions.collect()
