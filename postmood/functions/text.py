@@ -2,9 +2,11 @@
 
 Every function returns a ``Column`` built from Spark's built-in functions, so
 it runs inside the JVM and works unchanged on batch and streaming frames.
-Functions that embed a word list (stop-word removal, hit counts) take the
-name of their input column and build one SQL expression, so a list of
-thousands of words costs one call to create and becomes a hash-set lookup.
+Functions that test words against a list (stop-word removal, hit counts)
+take the name of their input column and build one SQL expression, so a list
+of thousands of words costs one call to create and becomes a hash-set lookup.
+Instead of words they also take the name of an array column that holds each
+row's own list.
 """
 
 from __future__ import annotations
@@ -59,6 +61,11 @@ def wildcard_prefixes(stop_words: Iterable[str]) -> list[str]:
     return sorted(out)
 
 
+def wildcard_entry(word: Column) -> Column:
+    """The stop entry that would delete ``word`` as 'prefix plus one letter'."""
+    return F.concat(F.substring(word, F.lit(1), F.length(word) - 1), F.lit("."))
+
+
 def sql_string(value: str) -> str:
     """``value`` as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -77,13 +84,20 @@ def sql_in(expr: str, words: Iterable[str]) -> str:
     return f"{expr} IN ({', '.join(sql_string(w) for w in ws)})"
 
 
+def sql_listed(token: str, words: Iterable[str] | str) -> str:
+    """SQL text: whether ``token`` is one of ``words`` (strings, or the name of an array column)."""
+    if isinstance(words, str):
+        return f"array_contains({quoted(words)}, {token})"
+    return sql_in(token, filter(token_word, words))
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def remove_stop_words(
     clean_text: str,
-    stop_words: Iterable[str],
+    stop_words: Iterable[str] | str,
     wildcard: bool = False,
 ) -> Column:
     """Delete whole letter runs equal to a stop entry and keep all white space.
@@ -95,6 +109,11 @@ def remove_stop_words(
     runs between them; removing a run and joining the rest back keeps the
     surrounding white space in place.
     """
+    if isinstance(stop_words, str):
+        hit = f"array_contains({quoted(stop_words)}, r)"
+        if wildcard:
+            hit = f"({hit} OR (length(r) > 1 AND array_contains({quoted(stop_words)}, concat(substring(r, 1, length(r) - 1), '.'))))"
+        return _without_runs(clean_text, hit)
     stop = list(stop_words)
     literal = [w for w in stop if letter_word(w)]
     prefixes = wildcard_prefixes(stop) if wildcard else []
@@ -103,6 +122,10 @@ def remove_stop_words(
     hit = sql_in("r", literal)
     if prefixes:
         hit = f"({hit} OR (length(r) > 1 AND {sql_in('substring(r, 1, length(r) - 1)', prefixes)}))"
+    return _without_runs(clean_text, hit)
+
+
+def _without_runs(clean_text: str, hit: str) -> Column:
     runs = f"regexp_extract_all({quoted(clean_text)}, '{_RUNS_PATTERN}', 0)"
     return F.expr(f"array_join(filter({runs}, r -> NOT {hit}), '')")
 
@@ -127,12 +150,9 @@ def letter_run_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit("[a-z]+"), 0)
 
 
-def count_in(tokens: str, words: Iterable[str]) -> Column:
+def count_in(tokens: str, words: Iterable[str] | str) -> Column:
     """Number of elements of array column ``tokens`` equal to one of ``words``; each occurrence counts."""
-    ws = [w for w in words if token_word(w)]
-    if not ws:
-        return F.lit(0)
-    return F.expr(f"size(filter({quoted(tokens)}, t -> {sql_in('t', ws)}))")
+    return F.expr(f"size(filter({quoted(tokens)}, t -> {sql_listed('t', words)}))")
 
 
 def ratio(hits: Column, no_words: Column) -> Column:

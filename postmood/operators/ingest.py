@@ -1,25 +1,27 @@
 """Selecting posts by tracked phrases and fanning them out per hashtag.
 
-Tracked phrases are a short, bounded list (a feed tracks at most a few
-hundred keywords). They are checked for size, then embedded in the plan as
-literal expressions, so matching is a per-row expression with no join or
-shuffle: each post's words are reduced to the phrase vocabulary by a hash-set
-lookup, then every phrase is tested against that small set.
+Tracked phrases are mostly a short list (a feed tracks at most a few hundred
+keywords). They are embedded in the plan as literal expressions, so matching
+is a per-row expression with no join or shuffle: each post's words are reduced
+to the phrase vocabulary by a hash-set lookup, then every phrase is tested
+against that small set. A longer list stays a table, joined with the words of
+each distinct text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
 from postmood.functions.rows import rows_where
+from postmood.operators.per_text import with_text_results
 
-# A feed tracks at most a few hundred phrases; each becomes one expression in the plan.
+# Phrases up to which each becomes one expression in the plan; more are joined as a table.
 MAX_PHRASES = 400
 
 
@@ -29,27 +31,6 @@ class TrackedPhrases:
 
     phrases: tuple[tuple[int, tuple[str, ...]], ...]
 
-    @classmethod
-    def from_table(cls, phrases: DataFrame, max_phrases: int = MAX_PHRASES) -> "TrackedPhrases":
-        """Read ``phrase_id``, ``phrase`` rows; words are runs of letters, digits and '_'.
-
-        Phrases without a word are ignored. Raises ``ValueError`` when no
-        phrase has a word, or when the list is too long to embed in a plan.
-        """
-        rows = (
-            phrases.select("phrase_id", F.array_distinct(tx.words_lower("phrase")).alias("words"))
-            .limit(max_phrases + 1)
-            .collect()
-        )
-        if len(rows) > max_phrases:
-            raise ValueError(f"more than {max_phrases} tracked phrases; too many to embed in the plan")
-        kept = tuple(
-            sorted((int(r["phrase_id"]), tuple(sorted(r["words"]))) for r in rows if r["words"])
-        )
-        if not kept:
-            raise ValueError("no tracked phrase has a word: nothing to track")
-        return cls(kept)
-
     @property
     def vocabulary(self) -> list[str]:
         """Every word of every phrase, once."""
@@ -76,37 +57,78 @@ class TrackedPhrases:
 
     def matches(self, words: Column) -> Column:
         """True when every word of at least one phrase is in ``words`` (see :meth:`tracked_words`)."""
-        return reduce(or_, [test for _, test in self._phrase_tests(words)])
+        # A flat list of tests: thousands of nested ORs would overflow the planner's stack.
+        return F.coalesce(*[F.when(test, F.lit(True)) for _, test in self._phrase_tests(words)], F.lit(False))
+
+
+@dataclass(frozen=True)
+class PhraseTable:
+    """Tracked phrases kept as a table (``phrase_id``, ``words``), for lists too long to embed in a plan."""
+
+    phrases: DataFrame
+
+    def with_matches(self, posts: DataFrame) -> DataFrame:
+        """``posts`` with ``_phrases``, the ids of the phrases all of whose words are in the text; null for none."""
+        wanted = self.phrases.groupBy("phrase_id", "words").agg(F.count(F.lit(1)).alias("rows")).select(
+            "phrase_id", "words", "rows", F.explode("words").alias("word"))
+
+        def derive(texts: DataFrame) -> DataFrame:
+            held = texts.select("_key", F.explode(F.array_distinct(tx.words_lower("_text"))).alias("word"))
+            matched = held.join(wanted, "word").groupBy("_key", "phrase_id", "words", "rows").count().where("count = size(words)")
+            return matched.groupBy("_key").agg(F.flatten(F.collect_list(F.expr("array_repeat(phrase_id, int(rows))"))).alias("_phrases"))
+
+        return with_text_results(posts, "text", derive)
+
+
+def tracked_phrases(phrases: DataFrame, max_phrases: int | None = MAX_PHRASES) -> TrackedPhrases | PhraseTable:
+    """Read ``phrase_id``, ``phrase`` rows; words are runs of letters, digits and '_'.
+
+    Up to ``max_phrases`` phrases are embedded in the plan; a longer list stays
+    a table and is joined. Both match alike. Streams can't join per text, so
+    they pass None, which embeds any number. Phrases without a word are
+    ignored; ``ValueError`` if no phrase has one.
+    """
+    split = phrases.select("phrase_id", F.array_sort(F.array_distinct(tx.words_lower("phrase"))).alias("words")).where("size(words) > 0")
+    rows = (split if max_phrases is None else split.limit(max_phrases + 1)).collect()
+    if not rows:
+        raise ValueError("no tracked phrase has a word: nothing to track")
+    if max_phrases is not None and len(rows) > max_phrases:
+        return PhraseTable(split)
+    return TrackedPhrases(tuple(sorted((int(r["phrase_id"]), tuple(r["words"])) for r in rows)))
 
 
 def _with_words(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
     return posts.filter(F.col("text").isNotNull()).withColumn("_words", phrases.tracked_words("text"))
 
 
-def keyword_track(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
+def keyword_track(posts: DataFrame, phrases: TrackedPhrases | PhraseTable) -> DataFrame:
     """The posts rows, unchanged, that contain every word of some tracked phrase.
 
     Words compare after lower-casing; null text never matches. Each post's
     words are extracted once (see :func:`~postmood.functions.rows.rows_where`).
     """
     cols = posts.columns
+    if isinstance(phrases, PhraseTable):
+        return phrases.with_matches(posts.filter("text IS NOT NULL")).where("size(_phrases) > 0").select(*cols)
     flagged = _with_words(posts, phrases).withColumn("_tracked", phrases.matches(F.col("_words")))
     return rows_where(flagged, "_tracked", cols)
 
 
-def phrase_match_counts(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
+def phrase_match_counts(posts: DataFrame, phrases: TrackedPhrases | PhraseTable) -> DataFrame:
     """Posts rows matched per phrase, 0 for phrases that match nothing.
 
     Matched phrase ids are exploded and counted with map-side combining, so
-    the shuffle carries at most one row per phrase per task. The phrase list
-    is bounded, so its counts are broadcast to the phrase table.
+    the shuffle carries at most one row per phrase per task.
     """
-    spark = posts.sparkSession
-    matched = _with_words(posts, phrases).select(F.explode(phrases.matched_ids(F.col("_words"))).alias("phrase_id"))
+    if isinstance(phrases, PhraseTable):
+        all_ids = phrases.phrases.select(F.col("phrase_id").cast("int"))
+        matched = phrases.with_matches(posts.filter("text IS NOT NULL")).select(F.explode("_phrases").alias("phrase_id"))
+    else:
+        all_ids = posts.sparkSession.createDataFrame([(pid,) for pid, _ in phrases.phrases], "phrase_id int")
+        matched = _with_words(posts, phrases).select(F.explode(phrases.matched_ids(F.col("_words"))).alias("phrase_id"))
     counts = matched.groupBy("phrase_id").agg(F.count(F.lit(1)).alias("n_posts"))
-    all_ids = spark.createDataFrame([(pid,) for pid, _ in phrases.phrases], "phrase_id int")
     return (
-        all_ids.join(F.broadcast(counts), "phrase_id", "left")
+        all_ids.join(counts, "phrase_id", "left")
         .select("phrase_id", F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"))
     )
 
@@ -129,6 +151,6 @@ def key_messages(fanout: DataFrame) -> DataFrame:
     return fanout.select(key.alias("msg_key"), F.col("text").alias("msg_value"))
 
 
-def track_and_fan_out(posts: DataFrame, phrases: TrackedPhrases) -> DataFrame:
+def track_and_fan_out(posts: DataFrame, phrases: TrackedPhrases | PhraseTable) -> DataFrame:
     """Tracked posts as keyed records, one per hashtag occurrence (all languages)."""
     return key_messages(hashtag_fanout(keyword_track(posts.select("post_id", "text"), phrases)))

@@ -3,20 +3,23 @@
 The positive, negative and stop lists are small, fixed-size inputs. They are
 read once on the driver (after a size check) and embedded in the query plan as
 literal sets, which Spark evaluates as hash-set lookups (``InSet``) on every
-executor. No executor ever depends on driver-side state.
+executor. No executor ever depends on driver-side state. Longer lists stay a
+table (:mod:`postmood.operators.lexicon_join`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import WHITESPACE, letter_word
+from postmood.functions.text import WHITESPACE
+from postmood.operators.lexicon_join import LexiconTable
 
 LIST_NAMES = ("positive", "negative", "stop")
-# Upper bound on words shipped inside a plan; larger lists use table joins.
+# Words up to which the lists are shipped inside the plan; longer lists are joined as a table.
 MAX_PLAN_WORDS = 200_000
 
 
@@ -48,29 +51,29 @@ class Lexicon:
     def of(cls, positive, negative, stop) -> "Lexicon":
         return cls(tuple(sorted(set(positive))), tuple(sorted(set(negative))), tuple(sorted(set(stop))))
 
-    @classmethod
-    def from_words(cls, words: DataFrame, max_words: int = MAX_PLAN_WORDS) -> "Lexicon":
-        """Load scanned lists (``list_name``, ``word``) after checking their size.
-
-        Raises ``ValueError`` when the lists hold more than ``max_words`` words;
-        positive and negative lists that large are counted with
-        :func:`postmood.operators.lexicon_join.hit_counts_by_join` instead.
-        """
-        rows = words.select("list_name", "word").limit(max_words + 1).collect()
-        if len(rows) > max_words:
-            raise ValueError(
-                f"word lists hold more than {max_words} words; too large to embed in the plan"
-            )
-        by_list: dict[str, list[str]] = {name: [] for name in LIST_NAMES}
-        for r in rows:
-            if r["list_name"] in by_list:
-                by_list[r["list_name"]].append(r["word"])
-        return cls.of(by_list["positive"], by_list["negative"], by_list["stop"])
+    def with_stop_words(self, df: DataFrame, text_col: str, wildcard: bool = False) -> tuple[DataFrame, tuple[str, ...]]:
+        """``df`` as it is, and the stop words to test its texts against."""
+        return df, self.stop
 
-    @classmethod
-    def from_lines(cls, lines: DataFrame, max_words: int = MAX_PLAN_WORDS) -> "Lexicon":
-        """Load raw list lines; repeats don't count towards ``max_words``."""
-        return cls.from_words(scan_lexicon(lines), max_words)
+    def with_polar_words(
+        self, df: DataFrame, text_col: str, tokens: Callable[[Column], Column]
+    ) -> tuple[DataFrame, tuple[str, ...], tuple[str, ...]]:
+        """``df`` as it is, and the positive and negative words to test its tokens against."""
+        return df, self.positive, self.negative
+
+
+def word_lists(words: DataFrame, max_words: int | None = MAX_PLAN_WORDS) -> Lexicon | LexiconTable:
+    """Scanned lists (``list_name``, ``word``) ready for scoring.
+
+    Up to ``max_words`` words are embedded in the plan; longer lists stay a
+    table and are joined. Both score alike. Streams can't join per text, so
+    they pass None, which embeds lists of any length.
+    """
+    found = words.select("list_name", "word")
+    rows = (found if max_words is None else found.limit(max_words + 1)).collect()
+    if max_words is not None and len(rows) > max_words:
+        return LexiconTable(words)
+    return Lexicon.of(*[[r["word"] for r in rows if r["list_name"] == name] for name in LIST_NAMES])
 
 
 def unmatchable_entries(words: DataFrame) -> DataFrame:
@@ -91,7 +94,3 @@ def unmatchable_entries(words: DataFrame) -> DataFrame:
         joined.select("list_name", "word", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
-
-
-def matchable_stop_words(stop: tuple[str, ...]) -> list[str]:
-    return [w for w in stop if letter_word(w)]

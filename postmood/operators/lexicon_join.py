@@ -1,97 +1,53 @@
-"""Lexicon hits with the positive and negative lists kept as a table.
+"""Word lists kept as a table, for lists too long to embed in a plan.
 
-For word lists too large to embed in the plan, hits are counted by joins.
-A post's hits depend only on its text, so the work runs over distinct texts:
-repeated texts (a bot posting one template, hashtag copies, redelivered
-records) are cleaned and scored once, with map-side combining collapsing a
-hot text before the shuffle. Texts are keyed by their SHA-256 digest. Each
-distinct text's tokens are exploded with that key and joined with the word
-table on the word. The table is broadcast only below a checked size; above
-it, the join shuffles on the word and adaptive execution splits skewed
-words. The counts are joined back to every row by the digest.
+The lists are joined with the words of each distinct text. What comes back to
+a row is its own short list: the listed words that its text holds. Scoring
+then tests words against that list with the same expressions as for embedded
+lists. No list is ever collected or broadcast by force.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
-from postmood.sources.workspace import checkpoint_root
+from postmood.operators.per_text import HOT_TEXTS, with_text_results
 
-# Word-table rows below which the table is broadcast to every task.
-BROADCAST_WORDS = 1_000_000
-# Texts with the most rows whose counts are broadcast instead of shuffled.
-HOT_KEYS = 10_000
 
+@dataclass(frozen=True)
+class LexiconTable:
+    """The three word lists as a table of (``list_name``, ``word``); a drop-in for an embedded lexicon."""
 
-def polar_words(words: DataFrame) -> DataFrame:
-    """Distinct (list_name, word) rows of the positive and negative lists that can equal a token."""
-    token_chars = "^[a-z" + "".join(f"\\x{ord(c):02x}" for c in tx.WHITESPACE) + "]+\\z"
-    return (
-        words.filter(F.col("list_name").isin("positive", "negative") & F.col("word").rlike(token_chars))
-        .select("list_name", "word")
-        .distinct()
-    )
+    words: DataFrame
+    hot_texts: int = HOT_TEXTS
 
+    def with_stop_words(self, df: DataFrame, text_col: str, wildcard: bool = False) -> tuple[DataFrame, str]:
+        """``df`` with each text's own stop words, and the name of their column."""
 
-def hit_counts_by_join(
-    df: DataFrame,
-    words: DataFrame,
-    text_col: str = "text",
-    broadcast_words: int = BROADCAST_WORDS,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-    hot_keys: int = HOT_KEYS,
-) -> DataFrame:
-    """``df`` with ``pos_hits`` and ``neg_hits`` for the text in ``text_col``.
+        def entries(text: Column) -> Column:
+            runs = tx.letter_run_tokens(text)
+            return F.concat(runs, F.transform(runs, tx.wildcard_entry)) if wildcard else runs
 
-    Tokens are :func:`~postmood.functions.text.split_tokens` of the text, or
-    of what ``prepare`` makes of it: a function from a frame with column
-    ``_text`` to the same frame with ``_text`` replaced (for example by the
-    cleaned, stop-word-free text). It runs once per distinct text, not once
-    per row. Each occurrence counts, a word in both lists counts on both
-    sides, and rows without hits get 0. ``words`` has ``list_name`` and
-    ``word`` (as from the lexicon scan).
-    """
-    lexicon = polar_words(words)
-    size = lexicon.limit(broadcast_words + 1).count()
-    # Each text is keyed by its SHA-256 digest, so exploded tokens carry 32
-    # bytes instead of a copy of the whole text (quadratic in post length).
-    keyed = df.withColumn("_key", F.unhex(F.sha2(F.col(text_col), 256)))
-    per_key = (
-        keyed.filter(F.col("_key").isNotNull())
-        .groupBy("_key")
-        .agg(F.first(text_col).alias("_text"), F.count(F.lit(1)).alias("_rows"))
-    )
-    texts = per_key.select("_key", "_text")
-    if prepare is not None:
-        texts = prepare(texts)
-    tokens = texts.select("_key", F.explode(tx.split_tokens(F.col("_text"))).alias("word"))
-    side = F.broadcast(lexicon) if size <= broadcast_words else lexicon
-    matched = tokens.join(side, "word")
-    hits = matched.groupBy("_key").agg(
-        F.count(F.when(F.col("list_name") == "positive", 1)).cast("int").alias("_pos"),
-        F.count(F.when(F.col("list_name") == "negative", 1)).cast("int").alias("_neg"),
-    )
-    # One small row per distinct text, written once: the top list and the
-    # shuffle join below both read it, so texts are cleaned and tokenised once.
-    checkpoint_root(df.sparkSession)
-    counts = per_key.select("_key", "_rows").join(hits, "_key", "left").checkpoint(eager=True)
-    # The texts with the most rows (a bot's templates) get their counts by a
-    # broadcast join of at most ``hot_keys`` rows, so no task receives a hot
-    # text's rows; any other text holds at most 1/hot_keys of all rows and
-    # goes through the shuffle join. Ties are ordered by the unique key, so
-    # every evaluation picks the same texts.
-    hot = counts.orderBy(F.col("_rows").desc(), F.col("_key")).limit(hot_keys).select("_key", "_pos", "_neg")
-    hot_rows = keyed.join(F.broadcast(hot), "_key")
-    cold_rows = keyed.join(F.broadcast(hot), "_key", "left_anti").join(
-        counts.select("_key", "_pos", "_neg"), "_key", "left"
-    )
-    joined = hot_rows.unionByName(cold_rows)
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        F.coalesce(F.col("_pos"), F.lit(0)).alias("pos_hits"),
-        F.coalesce(F.col("_neg"), F.lit(0)).alias("neg_hits"),
-    )
+        return self._with_own_words(df, text_col, entries, {"stop": "_stop_words"}), "_stop_words"
+
+    def with_polar_words(self, df: DataFrame, text_col: str, tokens: Callable[[Column], Column]) -> tuple[DataFrame, str, str]:
+        """``df`` with the positive and negative words among each text's ``tokens``, and the names of their columns."""
+        names = {"positive": "_positive_words", "negative": "_negative_words"}
+        return self._with_own_words(df, text_col, tokens, names), *names.values()
+
+    def _with_own_words(self, df: DataFrame, text_col: str, entries: Callable[[Column], Column], names: dict[str, str]) -> DataFrame:
+        lists = self.words.where(F.col("list_name").isin(*names)).select("list_name", "word").distinct()
+
+        def derive(texts: DataFrame) -> DataFrame:
+            # Empty tokens can't be listed, and there are more of them than of any word.
+            held = texts.select("_key", F.explode(F.array_distinct(entries(F.col("_text")))).alias("word")).where("word != ''")
+            own = [F.collect_list(F.when(F.col("list_name") == name, F.col("word"))).alias(column) for name, column in names.items()]
+            return held.join(lists, "word").groupBy("_key").agg(*own)
+
+        found = with_text_results(df, text_col, derive, self.hot_texts)
+        none = F.array().cast("array<string>")
+        return found.withColumns({column: F.coalesce(column, none) for column in names.values()})

@@ -63,21 +63,47 @@ JSON_POST_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("lang", T.StringType()),
 ])
+_FIELD_NAMES = [f.name for f in JSON_POST_SCHEMA.fields]
 # The JSON value type each declared type must have: an integer literal that
 # fits 64 bits, or a string. Anything else (a quoted id, a fraction, a number
 # beyond 64 bits, text as a number, object or array) fails the check.
 _JSON_TYPE = {"bigint": "BIGINT", "string": "STRING"}
 
 
-def _json_post_fields(doc: Column, payload: Column) -> list[Column]:
-    """``_keep``, ``id`` and ``_text`` of a payload parsed once into ``doc`` (a variant).
+def _one_object(payload: Column) -> Column:
+    """Whether brackets close before the end of ``payload`` only at its last one: nothing follows the first object."""
+    brackets = F.array_remove(F.regexp_extract_all(payload, F.lit(_JSON_STRING + r"|([\[\]{}])"), 1), "")
+    state = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"))
+
+    def step(at: Column, bracket: Column) -> Column:
+        depth = at.depth + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), (at.closed + (depth == 0).cast("int")).alias("closed"))
+
+    return F.aggregate(brackets, state, step, lambda at: (at.depth == 0) & (at.closed == 1))
+
+
+def _parsed(post_json: DataFrame) -> DataFrame:
+    """``msg_offset``, ``payload``, the payload as a variant ``_doc``, and ``_own``.
+
+    The variant parser refuses an object in which any key repeats. Where only
+    ignored fields do, ``_own`` holds the fields that are read, as variants.
+    """
+    whole = post_json.select("msg_offset", "payload", F.try_parse_json("payload").alias("_doc"))
+    own = F.from_json("payload", ", ".join(f"{name} variant" for name in _FIELD_NAMES))
+    names = F.filter(F.json_object_keys("payload"), lambda name: name.isin(_FIELD_NAMES))
+    readable = F.col("_doc").isNull() & (F.size(names) == len(_FIELD_NAMES)) & (F.size(F.array_distinct(names)) == len(_FIELD_NAMES))
+    return whole.select("msg_offset", "payload", "_doc", F.when(readable & _one_object(F.col("payload")), own).alias("_own"))
+
+
+def _json_post_fields(doc: Column, own: Column, payload: Column) -> list[Column]:
+    """``_keep``, ``id`` and ``_text`` of a payload parsed once (see :func:`_parsed`).
 
     Each field of :data:`JSON_POST_SCHEMA` must be present with exactly its
     declared JSON type; its value is then read with that type.
     """
 
     def field(name: str, type_name: str = "variant") -> Column:
-        return F.try_variant_get(doc, f"$.{name}", type_name)
+        return F.coalesce(F.try_variant_get(doc, f"$.{name}", type_name), F.try_variant_get(own[name], "$", type_name))
 
     trimmed = F.btrim(payload, F.lit(_JSON_WS))
     # The parser stops after the first JSON value; a payload is one object only
@@ -85,14 +111,14 @@ def _json_post_fields(doc: Column, payload: Column) -> list[Column]:
     single_object = (
         trimmed.startswith("{")
         & trimmed.endswith("}")
-        & (_bracket_count(payload) == _bracket_count(F.to_json(doc)))
+        & (own.isNotNull() | (_bracket_count(payload) == _bracket_count(F.to_json(doc))))
     )
     typed = reduce(
         and_,
         [F.schema_of_variant(field(f.name)) == _JSON_TYPE[f.dataType.simpleString()] for f in JSON_POST_SCHEMA.fields],
     )
     values = {f.name: field(f.name, f.dataType.simpleString()) for f in JSON_POST_SCHEMA.fields}
-    keep = doc.isNotNull() & single_object & typed & (values["lang"] == "en")
+    keep = single_object & typed & (values["lang"] == "en")
     return [
         F.coalesce(keep, F.lit(False)).alias("_keep"),
         values["id"].alias("id"),
@@ -107,14 +133,12 @@ def json_post_records(post_json: DataFrame) -> DataFrame:
     Malformed payloads, non-objects, missing or null fields, ids written as
     strings or fractions and text of another type are dropped.
     """
-    parsed = post_json.select("msg_offset", F.try_parse_json("payload").alias("_doc"), "payload")
-    checked = parsed.select("msg_offset", *_json_post_fields(F.col("_doc"), F.col("payload")))
+    checked = _parsed(post_json).select("msg_offset", *_json_post_fields(F.col("_doc"), F.col("_own"), F.col("payload")))
     kept = rows_where(checked, "_keep", ["msg_offset", "id", "_text"])
     return kept.select("msg_offset", "id", tx.normalize_text("_text").alias("clean_text"))
 
 
 def json_post_rejects(post_json: DataFrame) -> DataFrame:
     """The payloads :func:`json_post_records` drops, with their offsets, unchanged."""
-    parsed = post_json.select("msg_offset", F.try_parse_json("payload").alias("_doc"), "payload")
-    checked = parsed.select("msg_offset", "payload", *_json_post_fields(F.col("_doc"), F.col("payload")))
+    checked = _parsed(post_json).select("msg_offset", "payload", *_json_post_fields(F.col("_doc"), F.col("_own"), F.col("payload")))
     return rows_where(checked.withColumn("_drop", ~F.col("_keep")), "_drop", ["msg_offset", "payload"])

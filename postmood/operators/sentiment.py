@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions import text as tx
 from postmood.operators.lexicon import Lexicon
+from postmood.operators.lexicon_join import LexiconTable
 
 SCORE_COLUMNS = ["text", "ratio_pos_words", "ratio_neg_words", "no_words", "no_chars", "label"]
 
@@ -29,7 +30,7 @@ def _tokens(text: Column, tokenizer: str) -> Column:
 
 def score(
     df: DataFrame,
-    lexicon: Lexicon,
+    lexicon: Lexicon | LexiconTable,
     text_col: str = "text",
     tokenizer: str = "split",
     wildcard_stops: bool = False,
@@ -52,7 +53,7 @@ def score(
 
 def stop_free_text(
     df: DataFrame,
-    lexicon: Lexicon,
+    lexicon: Lexicon | LexiconTable,
     text_col: str = "text",
     wildcard_stops: bool = False,
     cleaned: bool = False,
@@ -63,21 +64,23 @@ def stop_free_text(
     raw = F.col(text_col)
     clean = raw if cleaned else tx.normalize_text(raw)
     stage0 = df.select(*keep, clean.alias("_clean"))
-    return stage0.select(*keep, tx.remove_stop_words("_clean", lexicon.stop, wildcard=wildcard_stops).alias("text"))
+    stage0, stop = lexicon.with_stop_words(stage0, "_clean", wildcard_stops)
+    return stage0.select(*keep, tx.remove_stop_words("_clean", stop, wildcard=wildcard_stops).alias("text"))
 
 
-def score_stop_free(df: DataFrame, lexicon: Lexicon, tokenizer: str = "split", keep: list[str] | None = None) -> DataFrame:
+def score_stop_free(df: DataFrame, lexicon: Lexicon | LexiconTable, tokenizer: str = "split", keep: list[str] | None = None) -> DataFrame:
     """Tokens, hits, ratios, lengths and label of stop-word-free ``text`` (see :func:`score`)."""
     keep = list(keep or [])
     tokens = _tokens(F.col("text"), tokenizer)
     stage2 = df.select(*keep, "text", tokens.alias("_tokens"))
+    stage2, positive, negative = lexicon.with_polar_words(stage2, "text", lambda text: _tokens(text, tokenizer))
     n = F.size("_tokens")
     stage3 = stage2.select(
         *keep,
         "text",
         n.alias("no_words"),
-        tx.count_in("_tokens", lexicon.positive).alias("_pos"),
-        tx.count_in("_tokens", lexicon.negative).alias("_neg"),
+        tx.count_in("_tokens", positive).alias("_pos"),
+        tx.count_in("_tokens", negative).alias("_neg"),
     )
     pos = tx.ratio(F.col("_pos"), F.col("no_words"))
     neg = tx.ratio(F.col("_neg"), F.col("no_words"))
@@ -97,7 +100,7 @@ def english_posts(posts: DataFrame) -> DataFrame:
     return posts.filter((F.col("lang") == "en") & F.col("text").isNotNull())
 
 
-def training_table(posts: DataFrame, lexicon: Lexicon, tokenizer: str = "split", wildcard_stops: bool = False) -> DataFrame:
+def training_table(posts: DataFrame, lexicon: Lexicon | LexiconTable, tokenizer: str = "split", wildcard_stops: bool = False) -> DataFrame:
     """English posts scored into the seven-column training layout."""
     scored = score(
         english_posts(posts).select("post_id", "text"),
@@ -109,26 +112,32 @@ def training_table(posts: DataFrame, lexicon: Lexicon, tokenizer: str = "split",
     return scored.select(F.col("post_id").alias("id"), *SCORE_COLUMNS)
 
 
-def hit_counts(tokens: str, lexicon: Lexicon) -> tuple[Column, Column]:
-    """Positive and negative hits of the array column named ``tokens``."""
-    return tx.count_in(tokens, lexicon.positive), tx.count_in(tokens, lexicon.negative)
+def hit_counts(stop_free: DataFrame, lexicon: Lexicon | LexiconTable, id_col: str) -> DataFrame:
+    """``id_col``, ``pos_hits`` and ``neg_hits``: tokens of stop-word-free ``text`` in the two lists."""
+    listed, positive, negative = lexicon.with_polar_words(stop_free.select(id_col, "text"), "text", tx.split_tokens)
+    tokens = listed.withColumn("_tokens", tx.split_tokens("text"))
+    return tokens.select(
+        id_col,
+        tx.count_in("_tokens", positive).cast("int").alias("pos_hits"),
+        tx.count_in("_tokens", negative).cast("int").alias("neg_hits"),
+    )
 
 
-def token_matches(scored: DataFrame, lexicon: Lexicon, id_col: str = "id") -> DataFrame:
+def token_matches(scored: DataFrame, lexicon: Lexicon | LexiconTable, id_col: str = "id") -> DataFrame:
     """One row per token occurrence found in the positive or negative list.
 
     ``scored`` has ``id_col`` and stop-word-free ``text``. Only matching tokens
     are exploded, and a word in both lists gives one row per list.
     """
-    tokens = scored.select(F.col(id_col).alias("id"), tx.split_tokens(F.col("text")).alias("_tokens"))
+    listed, positive, negative = lexicon.with_polar_words(scored.select(F.col(id_col).alias("id"), "text"), "text", tx.split_tokens)
+    tokens = listed.withColumn("_tokens", tx.split_tokens("text"))
     indexed = "transform(_tokens, (t, i) -> named_struct('token_pos', i, 'token', t))"
 
     def matches(name: str, words) -> str:
-        ws = [w for w in words if tx.token_word(w)]
         tagged = f"s -> named_struct('token_pos', s.token_pos, 'token', s.token, 'list_name', {tx.sql_string(name)})"
-        return f"transform(filter({indexed}, s -> {tx.sql_in('s.token', ws)}), {tagged})"
+        return f"transform(filter({indexed}, s -> {tx.sql_listed('s.token', words)}), {tagged})"
 
-    both = F.expr(f"concat({matches('positive', lexicon.positive)}, {matches('negative', lexicon.negative)})")
+    both = F.expr(f"concat({matches('positive', positive)}, {matches('negative', negative)})")
     return (
         tokens.select("id", F.explode(both).alias("m"))
         .select("id", F.col("m.token_pos").cast("int").alias("token_pos"), "m.token", "m.list_name")

@@ -15,7 +15,7 @@ from postmood.functions.rows import rows_where
 from postmood.operators import sentiment as sn
 from postmood.operators.ingest import extract_hashtags
 from postmood.operators.lexicon import Lexicon, unmatchable_entries
-from postmood.operators.lexicon_join import hit_counts_by_join
+from postmood.operators.lexicon_join import LexiconTable
 from postmood.plans.common import lexicon_words, load_lexicon, posts, posts_with_text
 from postmood.sources.training_csv import read_training_csv, write_training_csv
 from postmood.sources.workspace import fresh_folder
@@ -38,10 +38,9 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts_with_text(spark, tables_dir).select("post_id", tx.normalize_text("text").alias("clean_text"))
 
 
-def _stop_free(spark: SparkSession, tables_dir: str, wildcard: bool = False, lexicon: Lexicon | None = None) -> DataFrame:
+def _stop_free(spark: SparkSession, tables_dir: str, wildcard: bool = False, lexicon: Lexicon | LexiconTable | None = None) -> DataFrame:
     lex = lexicon or load_lexicon(spark, tables_dir)
-    cleaned = posts_with_text(spark, tables_dir).select("post_id", tx.normalize_text("text").alias("_clean"))
-    return cleaned.select("post_id", tx.remove_stop_words("_clean", lex.stop, wildcard=wildcard).alias("text"))
+    return sn.stop_free_text(posts_with_text(spark, tables_dir), lex, wildcard_stops=wildcard, keep=["post_id"])
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,22 +73,13 @@ def _all_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens found in the positive and in the negative list, per post."""
     lex = load_lexicon(spark, tables_dir)
-    tokens = _stop_free(spark, tables_dir, lexicon=lex).select("post_id", tx.split_tokens("text").alias("tokens"))
-    pos, neg = sn.hit_counts("tokens", lex)
-    return tokens.select("post_id", pos.cast("int").alias("pos_hits"), neg.cast("int").alias("neg_hits"))
+    return sn.hit_counts(_stop_free(spark, tables_dir, lexicon=lex), lex, "post_id")
 
 
 def lexicon_join_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As lexicon_hit_counts, with the positive and negative lists joined as a table instead of embedded."""
-    words = lexicon_words(spark, tables_dir)
-    stop = Lexicon.from_words(words.filter(F.col("list_name") == "stop")).stop
-
-    def stop_free(texts: DataFrame) -> DataFrame:
-        cleaned = texts.select("_key", tx.normalize_text("_text").alias("_clean"))
-        return cleaned.select("_key", tx.remove_stop_words("_clean", stop).alias("_text"))
-
-    rows = posts_with_text(spark, tables_dir).select("post_id", "text")
-    return hit_counts_by_join(rows, words, prepare=stop_free).select("post_id", "pos_hits", "neg_hits")
+    """As lexicon_hit_counts, with all three lists joined as a table instead of embedded."""
+    lex = LexiconTable(lexicon_words(spark, tables_dir))
+    return sn.hit_counts(_stop_free(spark, tables_dir, lexicon=lex), lex, "post_id")
 
 
 def sentiment_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +99,7 @@ def length_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_table(
     spark: SparkSession, tables_dir: str, tokenizer: str = "split", wildcard_stops: bool = False,
-    lexicon: Lexicon | None = None,
+    lexicon: Lexicon | LexiconTable | None = None,
 ) -> DataFrame:
     """English posts scored into the seven-column training layout (not written)."""
     lex = lexicon or load_lexicon(spark, tables_dir)

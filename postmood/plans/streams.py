@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmood.operators.lexicon import Lexicon
 from postmood.plans.common import load_lexicon, load_phrases
-from postmood.sources.tables import read_table_stream
+from postmood.sources.tables import read_folder_stream, read_table_stream
 from postmood.sources.topic import read_published
 from postmood.sources.workspace import fresh_folder
 from postmood.streaming import jobs as sj
@@ -29,7 +30,7 @@ PREVIEW_ROWS = 10
 def run_message_scoring(spark: SparkSession, tables_dir: str, preview_rows: int = PREVIEW_ROWS) -> str:
     """Drain the message scoring stream, showing ``preview_rows`` rows of each batch; returns its output folder."""
     out, chk = _folders(spark, "message_stream")
-    lexicon = load_lexicon(spark, tables_dir)
+    lexicon = load_lexicon(spark, tables_dir, max_words=None)
     stream = read_table_stream(spark, tables_dir, "messages")
     sj.drain(sj.start_message_scoring(stream, lexicon, out, chk, preview_rows=preview_rows))
     return out
@@ -56,6 +57,17 @@ def score_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, out).select(*sj.LABELLED_COLUMNS, "batch_ms")
 
 
+def resume_message_scoring(spark: SparkSession, landing: str, lexicon: Lexicon, job: str) -> DataFrame:
+    """Score the topic records that landed in folders below ``landing`` since the last run, and return all that is written.
+
+    ``job`` is the folder of the job's output and checkpoint. The checkpoint
+    says where the last run stopped, so nothing is repeated or lost.
+    """
+    stream = read_folder_stream(spark, f"{landing}/*", "messages")
+    sj.drain(sj.start_message_scoring(stream, lexicon, f"{job}/output", f"{job}/checkpoint"))
+    return _read_batches(spark, f"{job}/output").select(*sj.LABELLED_COLUMNS, "batch_ms")
+
+
 def nonempty_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows written by each non-empty micro-batch of the message scoring stream."""
     out = run_message_scoring(spark, tables_dir)
@@ -66,7 +78,7 @@ def stream_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled topic records streamed as text lines, one folder per non-empty batch."""
     out, chk = _folders(spark, "result_lines")
     stream = read_table_stream(spark, tables_dir, "messages")
-    sj.drain(sj.start_result_lines(stream, load_lexicon(spark, tables_dir), out, chk))
+    sj.drain(sj.start_result_lines(stream, load_lexicon(spark, tables_dir, max_words=None), out, chk))
     if not _has_batches(spark, out):
         return spark.createDataFrame([], "batch_ms bigint, line string")
     lines = spark.read.text(out)
@@ -77,7 +89,7 @@ def score_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON posts read as a stream, valid English ones labelled per micro-batch."""
     out, chk = _folders(spark, "json_stream")
     stream = read_table_stream(spark, tables_dir, "post_json")
-    sj.drain(sj.start_json_scoring(stream, load_lexicon(spark, tables_dir), out, chk))
+    sj.drain(sj.start_json_scoring(stream, load_lexicon(spark, tables_dir, max_words=None), out, chk))
     return _read_batches(spark, out).select(*sj.LABELLED_COLUMNS, "batch_ms")
 
 
@@ -85,7 +97,7 @@ def stream_training_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing English posts scored and appended to a Parquet training table."""
     out, chk = _folders(spark, "training_stream")
     stream = read_table_stream(spark, tables_dir, "posts")
-    sj.drain(sj.start_training_sink(stream, load_lexicon(spark, tables_dir), out, chk))
+    sj.drain(sj.start_training_sink(stream, load_lexicon(spark, tables_dir, max_words=None), out, chk))
     return spark.read.parquet(out)
 
 
@@ -93,5 +105,5 @@ def ingest_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked hashtag fan-out over posts landing as a stream, published to a folder."""
     out, chk = _folders(spark, "fanout_stream")
     stream = read_table_stream(spark, tables_dir, "posts")
-    sj.drain(sj.start_ingest_fanout(stream, load_phrases(spark, tables_dir), out, chk))
+    sj.drain(sj.start_ingest_fanout(stream, load_phrases(spark, tables_dir, max_phrases=None), out, chk))
     return read_published(spark, out)

@@ -15,7 +15,7 @@ def _posts(spark, texts):
 
 
 def _phrases(spark, phrases):
-    return ig.TrackedPhrases.from_table(spark.createDataFrame(list(enumerate(phrases)), "phrase_id int, phrase string"))
+    return ig.tracked_phrases(spark.createDataFrame(list(enumerate(phrases)), "phrase_id int, phrase string"))
 
 
 def test_hashtag_rules(spark):
@@ -57,3 +57,18 @@ def test_fanout_rows_equal_tag_occurrences(spark):
     assert all(r["text"] == texts[r["post_id"]] for r in fan)
     keys = sorted(r["msg_key"] for r in ig.key_messages(ig.hashtag_fanout(posts)).collect())
     assert keys == ["0:0", "0:1", "0:2", "2:0"]
+
+
+def test_more_phrases_than_a_plan_holds(spark):
+    # Posts and phrases made up for the test: one matching text repeats, one phrase repeats, one has no word.
+    texts = ["Love my zorbit"] * 10 + ["word7 and word8", "word400", "love", "", None]
+    posts = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    listed = ["zorbit love", "zorbit LOVE", "word8 word7 word7", "?"] + [f"word{i} tail" for i in range(400)] + ["word400"]
+    phrases = spark.createDataFrame(list(enumerate(listed)), "phrase_id int, phrase string")
+    joined, embedded = ig.tracked_phrases(phrases), ig.tracked_phrases(phrases, max_phrases=None)
+    assert isinstance(joined, ig.PhraseTable) and isinstance(embedded, ig.TrackedPhrases)
+    tracked = sorted(map(tuple, ig.keyword_track(posts, joined).collect()))
+    assert tracked == sorted(map(tuple, ig.keyword_track(posts, embedded).collect())) and len(tracked) == 12
+    counts = sorted(map(tuple, ig.phrase_match_counts(posts, joined).collect()))
+    assert counts == sorted(map(tuple, ig.phrase_match_counts(posts, embedded).collect()))
+    assert counts[:3] == [(0, 10), (1, 10), (2, 1)] and len(counts) == 404

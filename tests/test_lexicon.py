@@ -2,7 +2,9 @@
 
 import pytest
 
-from postmood.operators.lexicon import Lexicon, scan_lexicon, unmatchable_entries
+from postmood.operators.lexicon import scan_lexicon, unmatchable_entries, word_lists
+from postmood.operators.lexicon_join import LexiconTable
+from postmood.operators.sentiment import score, token_matches
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +37,23 @@ def test_unmatchable_reasons(lines):
     ])
 
 
-def test_loaded_lists_and_size_check(lines):
-    lex = Lexicon.from_lines(lines)
+def test_loaded_lists_and_long_lists(lines):
+    lex = word_lists(scan_lexicon(lines))
     assert "good" in lex.positive and "good" in lex.negative and "bad" in lex.negative
     assert lex.stop == ("best", "co.", "no-one", "the")
-    with pytest.raises(ValueError):
-        Lexicon.from_lines(lines, max_words=5)
+    assert isinstance(word_lists(scan_lexicon(lines), max_words=5), LexiconTable)
+
+
+@pytest.mark.parametrize("hot_texts,tokenizer,wildcard_stops", [(0, "split", False), (1, "split", True), (100, "letter_runs", True)])
+def test_joined_lists_score_as_embedded_ones(spark, lines, hot_texts, tokenizer, wildcard_stops):
+    # Texts made up for the test: repeated, empty and null ones, gaps, tabs, wildcard stops, words in two lists.
+    texts = ["The good, the bad"] * 20 + ["", None, "  ", "cop co coat best  good", "good\tbad awful", "c o the", "a"]
+    posts = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    words = scan_lexicon(lines)
+
+    def rows(lexicon):
+        scored = score(posts, lexicon, tokenizer=tokenizer, wildcard_stops=wildcard_stops, keep=["post_id"])
+        matches = token_matches(scored.where("text IS NOT NULL"), lexicon, id_col="post_id")
+        return sorted(map(repr, scored.collect())), sorted(map(repr, matches.collect()))
+
+    assert rows(LexiconTable(words, hot_texts)) == rows(word_lists(words))

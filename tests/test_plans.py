@@ -51,10 +51,9 @@ def test_frequency_index_matches_row_number(spark, partitions):
     ]
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 1_000_000])
-def test_join_hits_equal_embedded_hits(spark, broadcast_words):
-    from postmood.functions import text as tx
-    from postmood.operators.lexicon_join import hit_counts_by_join
+def test_join_hits_equal_embedded_hits(spark):
+    from postmood.operators.lexicon_join import LexiconTable
+    from postmood.operators.sentiment import hit_counts
 
     # Texts and lists made up for the test: repeated texts, a word in both lists, an empty text.
     rows = [(1, "good bad good"), (2, "good bad good"), (3, ""), (4, "  x  both"), (5, "good\tbad")]
@@ -64,12 +63,9 @@ def test_join_hits_equal_embedded_hits(spark, broadcast_words):
          ("positive", "Good"), ("negative", "good\tbad"), ("stop", "x")],
         "list_name string, word string",
     )
-    got = hit_counts_by_join(df, words, broadcast_words=broadcast_words)
+    got = hit_counts(df, LexiconTable(words), "post_id")
     lex = Lexicon.of(positive=["good", "both", "Good"], negative=["bad", "both", "good\tbad"], stop=["x"])
-    want = df.select("post_id", "text", tx.split_tokens(F.col("text")).alias("_t")).select(
-        "post_id", "text", tx.count_in("_t", lex.positive).alias("pos_hits"), tx.count_in("_t", lex.negative).alias("neg_hits")
-    )
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, hit_counts(df, lex, "post_id").collect()))
     assert sorted(map(tuple, got.select("post_id", "pos_hits", "neg_hits").collect())) == [
         (1, 2, 1), (2, 2, 1), (3, 0, 0), (4, 1, 1), (5, 0, 1)
     ]
@@ -93,12 +89,13 @@ def test_expensive_row_work_appears_once_in_plans(spark):
 
 @pytest.mark.parametrize("hot_keys", [0, 1, 2, 100])
 def test_join_hits_with_hot_texts(spark, hot_keys):
-    from postmood.operators.lexicon_join import hit_counts_by_join
+    from postmood.operators.lexicon_join import LexiconTable
+    from postmood.operators.sentiment import hit_counts
 
     # Rows made up for the test: one text repeated far more than the others.
     rows = [(i, "good good bad") for i in range(50)] + [(100 + i, f"bad x{i}") for i in range(20)] + [(200, "")]
     df = spark.createDataFrame(rows, "post_id long, text string")
     words = spark.createDataFrame([("positive", "good"), ("negative", "bad")], "list_name string, word string")
-    got = sorted(map(tuple, hit_counts_by_join(df, words, hot_keys=hot_keys).select("post_id", "pos_hits", "neg_hits").collect()))
+    got = sorted(map(tuple, hit_counts(df, LexiconTable(words, hot_keys), "post_id").collect()))
     want = sorted([(i, 2, 1) for i in range(50)] + [(100 + i, 0, 1) for i in range(20)] + [(200, 0, 0)])
     assert got == want

@@ -85,7 +85,7 @@ def test_hashtags_and_phrases_match_model(spark):
         assert got[i] == tag.findall(s), repr(s)
 
     phrases = [(1, "aZ"), (2, "é 9"), (3, "日 ß_9"), (4, "Z")]
-    tracked = ig.TrackedPhrases.from_table(spark.createDataFrame(phrases, "phrase_id int, phrase string"))
+    tracked = ig.tracked_phrases(spark.createDataFrame(phrases, "phrase_id int, phrase string"))
     posts = df.selectExpr("post_id", "1L AS user_id", "'en' AS lang", "text", "NULL AS created_at", "NULL AS ingested_at")
     kept = {r["post_id"] for r in ig.keyword_track(posts, tracked).collect()}
     word = regex.compile(r"[\p{L}\p{N}_]+")

@@ -31,6 +31,13 @@ def test_json_post_rules(spark):
         (20, '{"id":7,"text":"x","lang":"EN"}', None),
         (21, '{"id":7,"id":8,"text":"x","lang":"en"}', None),
         (22, '{"id":7,"text":"x","lang":"en"} {"id":8}', None),
+        (24, '{"id":7,"text":"x","lang":"en","user":{"a":1,"a":2}}', (7, "x")),
+        (25, '{"id":7.0,"text":"x","lang":"en","user":{"a":1,"a":2}}', None),
+        (26, '{"id":"7","text":"x","lang":"en","u":1,"u":2}', None),
+        (27, '{"id":7,"text":"x","text":"y","lang":"en","u":1,"u":2}', None),
+        (28, '{"id":7,"text":"x","lang":"en","u":1,"u":2} {"id":8}', None),
+        (29, '{"id":7,"text":"x","lang":"en","u":1,"u":2} x}', None),
+        (30, '{"id":7,"text":"x","lang":"en","u":{"a":1,"a":}}', None),
         (23, '\t{"id":-0,"text":"Ok","lang":"en","n":[1,{"a":"}"}]}\n', (0, "ok")),
     ]
     df = spark.createDataFrame([(o, p) for o, p, _ in payloads], "msg_offset long, payload string")
