@@ -27,11 +27,12 @@ def with_text_results(
     ``derive`` takes distinct texts (``_key``, ``_text``) and returns at most
     one row per ``_key`` with the new columns.
     """
-    keyed = df.withColumn("_key", F.unhex(F.sha2(F.col(text_col), 256)))
+    checkpoint_root(df.sparkSession)
+    # Written once: texts are mostly derived by regular expressions, and the steps below read the rows several times.
+    keyed = df.withColumn("_key", F.unhex(F.sha2(F.col(text_col), 256))).checkpoint(eager=True)
     # Grouping by the text beside its digest lets Spark hash; first(text) would sort all texts.
     texts = keyed.filter(F.col("_key").isNotNull()).groupBy("_key", F.col(text_col).alias("_text")).agg(F.count(F.lit(1)).alias("_rows"))
     # One small row per distinct text, written once: both joins below read it.
-    checkpoint_root(df.sparkSession)
     found = texts.select("_key", "_rows").join(derive(texts.select("_key", "_text")), "_key", "left").checkpoint(eager=True)
     # The texts with the most rows are joined by a broadcast of at most ``hot_texts`` rows, so no task
     # receives a hot text's rows; any other text holds at most 1/hot_texts of all rows. Ties are ordered
