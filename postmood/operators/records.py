@@ -17,6 +17,8 @@ from postmood.functions import text as tx
 from postmood.functions.rows import rows_where
 
 _JSON_WS = " \t\n\r"
+# What the plain JSON reader takes by default and JSON doesn't allow.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A JSON string literal (escapes included), skipped when counting brackets.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -89,7 +91,7 @@ def _parsed(post_json: DataFrame) -> DataFrame:
     ignored fields do, ``_own`` holds the fields that are read, as variants.
     """
     whole = post_json.select("msg_offset", "payload", F.try_parse_json("payload").alias("_doc"))
-    own = F.from_json("payload", ", ".join(f"{name} variant" for name in _FIELD_NAMES))
+    own = F.from_json("payload", ", ".join(f"{name} variant" for name in _FIELD_NAMES), _STRICT_JSON)
     names = F.filter(F.json_object_keys("payload"), lambda name: name.isin(_FIELD_NAMES))
     readable = F.col("_doc").isNull() & (F.size(names) == len(_FIELD_NAMES)) & (F.size(F.array_distinct(names)) == len(_FIELD_NAMES))
     return whole.select("msg_offset", "payload", "_doc", F.when(readable & _one_object(F.col("payload")), own).alias("_own"))

@@ -125,14 +125,15 @@ def reject_training_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_training_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Validate ``lines`` once, write every line with its checks to ``path`` and read both sides back.
+    """Validate ``lines`` once, write each line's fields or the rejected line to ``path`` and read both sides back.
 
     Returns (valid rows with ``line_no``, rejected lines). Jobs that use the
     parsed rows several times (fit, evaluate, reload check) read this written
     table instead of parsing the file again, and its lineage ends at the
     write, so a lost executor recomputes nothing upstream.
     """
-    _with_validation(lines).write.parquet(path)
+    # The raw line is kept for rejected lines only; beside its parsed fields it would store the text twice.
+    _with_validation(lines).withColumn("line", F.when(~F.col("_valid"), F.col("line"))).write.parquet(path)
     staged = lines.sparkSession.read.parquet(path)
     rows = staged.filter(F.col("_valid")).select("line_no", *TRAINING_COLUMNS)
     rejects = staged.filter(~F.col("_valid")).select("line_no", "line")
@@ -144,11 +145,6 @@ def with_ratios(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("ratio_pos_words").isNotNull() & F.col("ratio_neg_words").isNotNull())
 
 
-def split_training_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides at once: (valid typed rows, rejected lines)."""
-    return parse_training_lines(lines), reject_training_lines(lines)
-
-
 def training_rows(lines: DataFrame) -> DataFrame:
     """Valid rows whose ratios are not null: the rows a model learns from."""
     checked = _with_validation(lines).withColumn(

@@ -37,6 +37,8 @@ def test_json_post_rules(spark):
         (27, '{"id":7,"text":"x","text":"y","lang":"en","u":1,"u":2}', None),
         (28, '{"id":7,"text":"x","lang":"en","u":1,"u":2} {"id":8}', None),
         (29, '{"id":7,"text":"x","lang":"en","u":1,"u":2} x}', None),
+        (31, "{'id':7,'text':'x','lang':'en','u':1,'u':2}", None),
+        (32, "{'id':7,'text':'x','lang':'en'}", None),
         (30, '{"id":7,"text":"x","lang":"en","u":{"a":1,"a":}}', None),
         (23, '\t{"id":-0,"text":"Ok","lang":"en","n":[1,{"a":"}"}]}\n', (0, "ok")),
     ]
