@@ -3,13 +3,13 @@
 Each distinct word of a batch is put in a trie once. The best segmentation of
 every prefix is computed from those of its own prefixes, level by level and
 for all words at the same time, so words with a common beginning share the
-work. A word's token count is then read off its end.
+work. A word's token count is then read off its end. Very long words, which
+hardly share anything, are followed one by one, as single paths.
 """
 
 from __future__ import annotations
 
 import base64
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose counts a task remembers.
 REMEMBERED = 200_000
-#: Bytes of a word that are segmented at once; longer words, such as rules of dashes, go in pieces.
+#: Bytes up to which a word goes into the trie; longer ones, such as rules of dashes, are followed one by one.
 LONGEST_WORD = 256
+#: Bytes of such a path for which tokens are looked up at once.
+STRETCH = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,7 +52,7 @@ class Unigrams:
     """
 
     def __init__(self, tokens: list[bytes]):
-        self.longest = min(max(map(len, tokens)), 32)
+        self.longest = max(map(len, tokens))
         self.powers = np.multiply.accumulate(np.full(LONGEST_WORD + 2, _BASE, dtype=np.uint64))
         scores = -np.log(np.arange(1, len(tokens) + 1) * np.sum(1 / np.arange(1, len(tokens) + 1)))
         self.by_length = {}
@@ -61,6 +63,13 @@ class Unigrams:
                 order = np.argsort(keys)
                 self.by_length[n] = keys[order], scores[own][order]
 
+    def _scores(self, n: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes of ``n`` bytes are tokens, as positions, and the scores of those."""
+        known, values = self.by_length[n]
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = np.flatnonzero(known[at] == keys)
+        return hit, values[at[hit]]
+
     def counts(self, words: list[bytes]) -> np.ndarray:
         """Tokens in the most probable segmentation of each distinct word; ties go to the longer last token."""
         order = sorted(range(len(words)), key=words.__getitem__)
@@ -78,12 +87,10 @@ class Unigrams:
             score, count = np.full(len(words), -np.inf), np.zeros(len(words), dtype=np.int32)
             for n in range(min(depth, self.longest), 0, -1):
                 if n in self.by_length:
-                    keys, values = self.by_length[n]
-                    piece = hashes[own, depth] - hashes[own, depth - n] * self.powers[n - 1]
-                    at = np.minimum(np.searchsorted(keys, piece), len(keys) - 1)
-                    found = own[hit := keys[at] == piece]
+                    hit, values = self._scores(n, hashes[own, depth] - hashes[own, depth - n] * self.powers[n - 1])
+                    found = own[hit]
                     before = node[found, depth - n]
-                    total = best[depth - n][before] + values[at[hit]]
+                    total = best[depth - n][before] + values
                     better = total > score[found]
                     score[found[better]] = total[better]
                     count[found[better]] = tokens[depth - n][before[better]] + 1
@@ -94,13 +101,36 @@ class Unigrams:
         out[order] = at_end
         return out
 
+    def count_long(self, word: bytes) -> int:
+        """The same count for one word of any length; between stretches, the scores of as many bytes as the longest token are carried on."""
+        best, tokens = [0.0] + [-np.inf] * self.longest, [0] * (self.longest + 1)
+        for start in range(0, len(word), STRETCH):
+            size = min(STRETCH, len(word) - start)
+            data = np.frombuffer(word[start:start + size + self.longest - 1], dtype=np.uint8)
+            best += [-np.inf] * size
+            tokens += [0] * size
+            hashes, found = np.zeros(size, dtype=np.uint64), []
+            for n in range(1, min(self.longest, len(data)) + 1):
+                hashes = hashes[:len(data) - n + 1]
+                hashes = hashes * _BASE + data[n - 1:n - 1 + len(hashes)] + np.uint64(1)
+                if n in self.by_length:
+                    hit, values = self._scores(n, hashes)
+                    found.append((hit, np.full(len(hit), n), values))
+            begins, lengths, values = map(np.concatenate, zip(*found))
+            order = np.argsort(begins, kind="stable")
+            for at, n, value in zip(begins[order].tolist(), lengths[order].tolist(), values[order].tolist()):
+                if (total := best[at] + value) > best[at + n]:
+                    best[at + n], tokens[at + n] = total, tokens[at] + 1
+            best, tokens = best[size:], tokens[size:]
+        return tokens[0]
+
 
 def token_counts(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     """(n_words, n_tokens) of each whole text; 0 for null and empty texts.
 
     ``ranks_path`` names a byte-level rank file on the driver; the vocabulary is
     sent to every task. It must hold every single byte, so that any text can be
-    segmented. Words of more than 256 bytes are segmented in pieces of that size.
+    segmented.
     """
     sent = spark.sparkContext.broadcast(Unigrams(read_ranks(ranks_path)))
     pattern = WORDS
@@ -116,12 +146,10 @@ def token_counts(spark: SparkSession, text: Column, ranks_path: str) -> Column:
                 known.clear()
             new = list({w for own in words for w in own if w not in known})
             if new:
-                pieces = [[b[i:i + LONGEST_WORD] for i in range(0, len(b), LONGEST_WORD)] for b in map(str.encode, new)]
-                distinct = list({p for own in pieces for p in own})
-                by_length = Counter()
-                for lot in _lots(distinct):
-                    by_length.update(dict(zip(lot, sent.value.counts(lot).tolist())))
-                known.update((w, sum(by_length[p] for p in own)) for w, own in zip(new, pieces))
+                encoded = {w.encode(): w for w in new}
+                for lot in _lots([b for b in encoded if len(b) <= LONGEST_WORD]):
+                    known.update(zip(map(encoded.get, lot), sent.value.counts(lot).tolist()))
+                known.update((w, sent.value.count_long(b)) for b, w in encoded.items() if len(b) > LONGEST_WORD)
             out += [(len(own), sum(map(known.__getitem__, own))) for own in words]
         return pa.StructArray.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], ["n_words", "n_tokens"])
 

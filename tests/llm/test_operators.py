@@ -194,6 +194,23 @@ def test_token_counts_equal_word_by_word(tmp_path, spark):
     assert [tuple(r) for r in counts] == [(2, best(b"there") + best(b" the")), (0, 0), (0, 0)]
 
 
+def test_long_tokens_and_words_are_segmented_whole(tmp_path, spark, monkeypatch):
+    import base64
+
+    rule = b"-" * 64
+    tokens = [rule, "語".encode(), "本語".encode(), *[bytes([i]) for i in range(256)]]
+    path = tmp_path / "ranks"
+    path.write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
+    texts = {rule.decode(): 1, "-" * 640: 10, "語" * 300: 300, "x" + "本語" * 200: 201, "-" * 650: 20}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counted = docs.select("text", token_counts.token_counts(spark, F.col("text"), str(path)).alias("n")).collect()
+    assert {r["text"]: r["n"]["n_tokens"] for r in counted} == texts
+    model = token_counts.Unigrams(tokens)
+    words = [t.encode() for t in texts]
+    monkeypatch.setattr(token_counts, "STRETCH", 50)
+    assert [model.count_long(w) for w in words] == model.counts(words[:1]).tolist() + list(texts.values())[1:]
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Insults are made-up words; "grumb" comes with many endings.
     rows = [(i, f"{prose(80)} {'zork' if i % 6 == 0 else f'grumb{i}' if i % 6 == 1 else ''} {prose(20)}", int(i % 6 < 2), int(i % 6 == 0)) for i in range(1200)]
