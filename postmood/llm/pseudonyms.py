@@ -16,15 +16,36 @@ ROUNDS = 10
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
-DATE = r"(?<![\w.-])(?:(?:19|20)\d\d([-/.])[01]\d\1[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\w-]|\.\d)"
+DATE = r"(?<![\w.-])(?:(?:19|20)\d\d(?<mark>[-/.])[01]\d\k<mark>[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\w-]|\.\d)"
+#: Card numbers as they are printed: unbroken, 4-4-4-4, or 4-6-5 and 4-6-4.
+PRINTED_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w|\.\d)"
+#: Any other grouping of as many digits.
+GROUPED_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)"
 PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w|[.-]\d)"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)"
-ANY = "|".join([EMAIL, IP_ADDRESS, DATE.replace(r"\1", r"[-/.]"), PHONE, CARD])
 
 #: Dates from 1900 to 2099 as two digits of a mixed-radix number: 319 x 229 days.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (319, 229)
 
 
+def _valid_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[ -]", "")
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+
+
+def personal_values(text: Column) -> Column:
+    """The pattern of the personal values in ``text``, which names its valid card numbers.
+
+    Only the check digit tells where a card number begins and ends among other
+    numbers, so every place where one could begin is tried. Digits in an unusual
+    grouping count as a card number only if there is no printed one among them.
+    """
+    printed = F.filter(F.regexp_extract_all(text, F.lit(rf"(?<![\w.])(?=({PRINTED_CARD}))\d"), F.lit(1)), _valid_card)
+    grouped = F.filter(F.regexp_extract_all(text, F.lit(GROUPED_CARD), F.lit(0)), _valid_card)
+    other = F.filter(grouped, lambda value: ~F.exists(printed, lambda card: F.contains(value, card)))
+    one_of = lambda cards: F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<![\w.])(?:"), F.array_join(F.array_distinct(cards), "|"), F.lit(r")(?!\w|\.\d)")))
+    return F.concat_ws("|", F.lit(EMAIL), one_of(printed), F.lit("|".join([IP_ADDRESS, DATE, PHONE])), one_of(other))
+
+
 def _shift(half: Column, other: Column, key: str, step: Column) -> Column:
     """Each value of ``half`` (v below its radix r) moved by an amount that key, step, place and the other half decide."""
     seed = F.concat_ws(",", F.lit(key), step.cast("string"), F.array_join(F.transform(other, lambda x: x["v"].cast("string")), ","))
@@ -77,7 +98,7 @@ def _refilled(template: Column, characters: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value matched by ANY; values that fail their check stay.
+    """The pseudonym of one value found by :func:`personal_values`; values that fail their check stay.
 
     E-mail addresses keep their domain, phone numbers their country code, and
     card numbers their first digit; a card number's check digit stays valid.
@@ -87,7 +108,7 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.coalesce(*[F.try_to_timestamp(F.regexp_replace(value, "[/.]", "-"), F.lit(f)).cast("date") for f in ("yyyy-MM-dd", "dd-MM-yyyy")])
     is_date = whole(DATE) & day.isNotNull()
     digits = F.regexp_replace(value, "[^0-9]", "")
-    is_card = ~is_email & F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+    is_card = ~is_email & _valid_card(value)
 
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 1)
@@ -118,9 +139,12 @@ def pseudonymised(text: Column, key: str) -> Column:
 
     ``key`` is secret: who has it can undo the pseudonyms. Null stays null.
     """
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    new = F.transform(found, lambda value: pseudonym(value, key))
-    joined = F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x))
+    def replaced(pattern: Column) -> Column:
+        found = F.regexp_extract_all(text, pattern, F.lit(0))
+        new = F.transform(found, lambda value: pseudonym(value, key))
+        joined = F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+        changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x))
+        return F.struct(joined.alias("text"), F.size(found).alias("found"), changed.alias("changed"))
+
     unchanged = F.struct(text.alias("text"), F.lit(0).alias("found"), F.lit(0).alias("changed"))
-    return F.when(text.rlike("[0-9@]"), F.struct(joined.alias("text"), F.size(found).alias("found"), changed.alias("changed"))).otherwise(unchanged)
+    return F.when(text.rlike("[0-9@]"), F.get(F.transform(F.array(personal_values(text)), replaced), 0)).otherwise(unchanged)

@@ -158,6 +158,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (null["text"], blank["text"], plain["text"]) == (None, "", "no value")
 
 
+def test_cards_beside_other_numbers(spark):
+    # Card numbers made up for the test.
+    docs = spark.createDataFrame([("4111111111111111",), ("12 4111111111111111.",), ("2023 4111 1111 1111 1111 77",)], "text string")
+    found = [r["new"]["text"] for r in docs.select(pseudonyms.pseudonymised(F.col("text"), "made-up key").alias("new")).collect()]
+    assert found[0] != "4111111111111111" and found[1] == f"12 {found[0]}."
+    assert found[2].replace(" ", "") == f"2023{found[0]}77"
+
+
 def test_permutation_is_one_to_one(spark):
     digits = F.array(*[F.struct((F.floor(F.col("id") / 10**i) % 10).alias("v"), F.lit(10).cast("long").alias("r")) for i in range(3)])
     assert spark.range(1000).select(pseudonyms.permuted(digits, "made-up key").alias("p")).distinct().count() == 1000
