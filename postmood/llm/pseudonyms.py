@@ -16,12 +16,18 @@ ROUNDS = 10
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
-DATE = r"(?<![\w.-])(?:(?:19|20)\d\d(?<mark>[-/.])[01]\d\k<mark>[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\w-]|\.\d)"
+DATE = (r"(?<![\w.-])(?:(?:19|20)\d\d(?<first>[-/.])[01]\d\k<first>[0-3]\d|[0-3]?\d(?<last>[-/.])[0-3]?\d\k<last>(?:19|20)\d\d)"
+        r"(?!(?!T\d)\w|-|\.\d)")
 #: Card numbers as they are printed: unbroken, 4-4-4-4, or 4-6-5 and 4-6-4.
 PRINTED_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w|\.\d)"
 #: Any other grouping of as many digits.
 GROUPED_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)"
-PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w|[.-]\d)"
+#: No country code is the beginning of another, so a number has the same one however it is punctuated.
+COUNTRY = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
+#: Three, three and four digits, or any grouping after a country code; a card number that follows is not part of it,
+#: but other digits after a single space or mark are, as the grouping doesn't tell where the number ends.
+PHONE = (r"(?<![\w.-])(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         rf"|{COUNTRY}(?:\(\d{{1,5}}\)[ .-]?)?\d(?:(?![ .-]{PRINTED_CARD})[ ./-]?\d){{5,12}})(?!\w|[.-]\d)")
 
 #: Dates from 1900 to 2099 as two digits of a mixed-radix number: 319 x 229 days.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (319, 229)
@@ -102,36 +108,49 @@ def pseudonym(value: Column, key: str) -> Column:
 
     E-mail addresses keep their domain, phone numbers their country code, and
     card numbers their first digit; a card number's check digit stays valid.
+    Dates are read day first unless only month first makes one.
     """
     whole = lambda pattern: value.rlike(f"^(?:{pattern})\\z")
     is_email, is_ip, is_phone = F.contains(value, F.lit("@")), whole(IP_ADDRESS), whole(PHONE)
-    day = F.coalesce(*[F.try_to_timestamp(F.regexp_replace(value, "[/.]", "-"), F.lit(f)).cast("date") for f in ("yyyy-MM-dd", "dd-MM-yyyy")])
+    read = lambda order: F.try_to_timestamp(F.regexp_replace(value, "[/.]", "-"), F.lit(order)).cast("date")
+    month_first = read("y-M-d").isNull() & read("d-M-y").isNull()
+    day = F.coalesce(*map(read, ("y-M-d", "d-M-y", "M-d-y")))
     is_date = whole(DATE) & day.isNotNull()
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_card = ~is_email & _valid_card(value)
 
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 1)
+    country = F.regexp_extract(value, f"^({COUNTRY})?", 1)
     number = F.substring(value, F.length(country) + 1, F.length(value))
     days = F.date_diff(day, F.lit(FIRST_DAY).cast("date"))
     units = F.when(is_email, _symbols(local)).when(is_ip, F.transform(F.split(value, "\\."), lambda n: _digit(n, 256))).when(
         is_date, F.array(_digit(F.floor(days / DAY_RADICES[1]), DAY_RADICES[0]), _digit(days % DAY_RADICES[1], DAY_RADICES[1]))).when(
         is_phone, _symbols(number)).when(is_card, _symbols(F.substring(digits, F.lit(2), F.length(digits) - 2)))
 
+    def date_of(new: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(new, 0)["v"] * DAY_RADICES[1] + F.get(new, 1)["v"]).cast("int"))
+
+    # A date that only month first makes gets another of that kind, which no date written day first can get.
+    again = lambda new, _: F.when(F.dayofmonth(date_of(new)) > 12, new).otherwise(permuted(new, key))
+    moved = F.when(is_date & month_first, F.aggregate(F.sequence(F.lit(1), F.lit(60)), permuted(units, key), again)).otherwise(permuted(units, key))
+
     def written(new: Column) -> Column:
         text = _characters(new)
-        date = F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(new, 0)["v"] * DAY_RADICES[1] + F.get(new, 1)["v"]).cast("int"))
+        short = value.rlike(r"(?<!\d)\d(?!\d)")
+        form = lambda order: F.date_format(date_of(new), order)
+        date = F.when(value.rlike(r"^\d{4}"), form("yyyy-MM-dd")).when(month_first & short, form("M-d-yyyy")).when(
+            month_first, form("MM-dd-yyyy")).when(short, form("d-M-yyyy")).otherwise(form("dd-MM-yyyy"))
         mark = F.regexp_extract(value, "([-/.])", 1)
         body = F.concat(F.substring(digits, 1, 1), F.array_join(text, ""))
         checked = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(body, d)))
         return F.when(is_email, F.concat(_refilled(local, text), F.lit("@"), domain)).when(
             is_ip, F.array_join(F.transform(new, lambda x: x["v"].cast("string")), ".")).when(
-            is_date, F.when(value.rlike(r"^\d{4}"), F.regexp_replace(F.date_format(date, "yyyy-MM-dd"), F.lit("-"), mark)).otherwise(F.date_format(date, "dd.MM.yyyy"))).when(
+            is_date, F.regexp_replace(date, F.lit("-"), mark)).when(
             is_phone, F.concat(country, _refilled(number, text))).otherwise(
             _refilled(value, F.split(F.concat(body, F.get(checked, 0)), "")))
 
     # A one-element transform binds the permuted values to a name, so they are computed once.
-    return F.when(units.isNull(), value).otherwise(F.get(F.transform(F.array(permuted(units, key)), written), 0))
+    return F.when(units.isNull(), value).otherwise(F.get(F.transform(F.array(moved), written), 0))
 
 
 def pseudonymised(text: Column, key: str) -> Column:

@@ -166,6 +166,23 @@ def test_cards_beside_other_numbers(spark):
     assert found[2].replace(" ", "") == f"2023{found[0]}77"
 
 
+def test_cards_phones_and_dates_in_every_form(spark):
+    # Personal values made up for the test.
+    card = "4111111111111111"
+    values = [card, "4111 1111 1111 1111", "3782 822463 10005", "+1 555 123 4567", "555 123 4567", "+49 30 1234567", "+33 6 12 34 56 78",
+              "31/01/2024", "01/31/2024", "5/7/2024", "2024-01-31"]
+    texts = [f"{before}{v}{after}" for v in values for before, after in (("", ""), ("12 ", "."), ("see 2023 ", " 77 of"))] + ["at 2024-01-31T10:00"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r["id"]: r["new"] for r in docs.select("id", pseudonyms.pseudonymised(F.col("text"), "made-up key").alias("new")).collect()}
+    assert [t for i, t in enumerate(texts) if found[i]["changed"] != 1] == []
+    new = [found[i]["text"] for i in range(len(texts))]
+    # Where a number with free grouping ends, only the text after it could tell.
+    for i in range(0, 21, 3):
+        assert new[i + 1] == f"12 {new[i]}." and (i in (15, 18) or new[i + 2] == f"see 2023 {new[i]} 77 of")
+    assert new[3].replace(" ", "") == new[0] and new[-1] == f"at {new[30]}T10:00"
+    assert int(new[24][3:5]) > 12 and new[9].startswith("+1 ") and new[15].startswith("+49 ")
+
+
 def test_permutation_is_one_to_one(spark):
     digits = F.array(*[F.struct((F.floor(F.col("id") / 10**i) % 10).alias("v"), F.lit(10).cast("long").alias("r")) for i in range(3)])
     assert spark.range(1000).select(pseudonyms.permuted(digits, "made-up key").alias("p")).distinct().count() == 1000
