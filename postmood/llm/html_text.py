@@ -42,6 +42,8 @@ BLOCK = set("address article aside blockquote body caption center dd details dia
             "header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HIDDEN = set("button canvas datalist head iframe math noscript object script select style svg template textarea title".split())
 VOID = {"hr"}
+#: Hidden elements whose content is never markup, those that can't hold another of their kind, and those that may close themselves.
+RAW, FLAT, FOREIGN = {"iframe", "script", "style", "textarea", "title"}, {"button", "datalist", "head", "noscript", "select"}, {"math", "svg"}
 #: Elements and words in class and id names that stand for something beside the main text, and for the main text.
 BESIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "fieldset"}
 BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
@@ -52,6 +54,30 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:"[^
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+_HIDDEN_TAGS = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\b|\Z)|<(/?)({'|'.join(sorted(HIDDEN - RAW))})(?![^\s/>])(?:(?:"[^"]*"|'[^']*'|[^>"'])*(?=>)|[^>]*)(?:>|\Z)""", re.I | re.S)
+
+
+def hidden_ends(page: str) -> dict[int, int]:
+    """Where each hidden element ends, by where its start tag begins; those without an end tag are left out."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {}
+    for tag in _HIDDEN_TAGS.finditer(page):
+        if not tag.group(3):
+            continue
+        name = tag.group(3).lower()
+        waiting = begun.setdefault(name, [])
+        if tag.group(2):
+            if waiting:
+                ends[waiting.pop()] = tag.end()
+        elif name in FOREIGN and tag.group().endswith("/>"):
+            ends[tag.start()] = tag.end()
+        else:
+            if name in FLAT:
+                waiting.clear()
+            waiting.append(tag.start())
+    return ends
+
+
 @dataclass
 class Block:
     text: str
@@ -68,6 +94,7 @@ def blocks_of(page: str) -> list[Block]:
     parts: list[str] = []
     links: list[str] = []
     in_link = False
+    ends = hidden_ends(page)
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -90,10 +117,15 @@ def blocks_of(page: str) -> list[Block]:
         at = mark.end()
         closing, name, attributes = mark.group(1), (mark.group(2) or "").lower(), mark.group(3) or ""
         if name in HIDDEN and not closing:
-            end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-            # A head without an end tag ends where the body begins.
-            end = end or (re.compile(r"(?=<body\b)", re.I).search(page, at) if name == "head" else None)
-            at = end.end() if end else len(page)
+            if name in RAW:
+                end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            elif mark.start() in ends:
+                at = ends[mark.start()]
+            elif name == "head":
+                # A head without an end tag ends where the body begins.
+                body = re.compile(r"<body\b", re.I).search(page, at)
+                at = body.start() if body else at
         elif name == "a":
             in_link = not closing
         elif name == "br":

@@ -257,3 +257,13 @@ def test_main_text():
     bare = f"<div><a href=1>A</a> <a href=2>B</a></div><p>{long}</p><p>{long}</p><div><a href=3>C</a></div>"
     assert html_text.main_text(bare, tree) == f"{long}\n\n{long}"
     assert html_text.main_text(None, tree) == html_text.main_text("", tree) == ""
+
+
+@pytest.mark.parametrize("element", [
+    '<svg class="i"/>', '<math display="block" />', "<button>", "<object data='a'>", "<select>", "<button></button><button>", "<svg><svg/><text>Hidden</text></svg>"])
+def test_main_text_after_hidden_elements(element):
+    tree = html_text.fit_tree(html_text.LABELLED_BLOCKS)
+    long = "Many words make up a paragraph of the article that this page is about, and they go on for some time."
+    for rest in ("", "<button>Send</button><svg><path/></svg>"):
+        page = f"<body><article><p>{long}</p>{element}<p>{long}</p></article>{rest}</body>"
+        assert html_text.main_text(page, tree) == f"{long}\n\n{long}"
