@@ -46,8 +46,14 @@ VOID = {"hr"}
 RAW, FLAT, FOREIGN = {"iframe", "script", "style", "textarea", "title"}, {"button", "datalist", "head", "noscript", "select"}, {"math", "svg"}
 #: Elements and words in class and id names that stand for something beside the main text, and for the main text.
 BESIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "fieldset"}
-BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
-                    r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_BESIDE_WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
+                 r"popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+BESIDE = re.compile(rf"(?:^|[\s_-]){_BESIDE_WORDS}(?:$|[\s_-])", re.I)
+BESIDE_ALONE = re.compile(rf"(?:^|\s){_BESIDE_WORDS}(?:$|\s)", re.I)
+#: Names that tell what an element has in it, and names that tell what is open, in it or elsewhere on the page.
+HAS, OPEN = re.compile(r"(?<!\S)(?:with|has)[_-]\S*", re.I), re.compile(r"(?<!\S)\S*[_-]open(?!\S)", re.I)
+#: How surely an element is beside the main text: by the name of something open, by part of a name, or by its kind or whole name.
+MAYBE, LIKELY, SURE = 1, 2, 3
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|entry|story)(?:$|[\s_-])", re.I)
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*(?=>)|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
@@ -78,6 +84,19 @@ def hidden_ends(page: str) -> dict[int, int]:
     return ends
 
 
+def beside_mark(name: str, names: str, in_article: bool) -> int:
+    """How surely an element with these class and id names is beside the main text; 0 if nothing says so."""
+    if name in ("html", "body"):
+        return 0
+    names = HAS.sub("", names)
+    lasting = OPEN.sub("", names)
+    if name in BESIDE_TAGS - {"form"} or BESIDE_ALONE.search(lasting):
+        return SURE
+    if name == "form" or (name == "header" and not in_article) or BESIDE.search(lasting):
+        return LIKELY
+    return MAYBE if name not in ("article", "main") and BESIDE.search(names) else 0
+
+
 @dataclass
 class Block:
     text: str
@@ -90,7 +109,8 @@ class Block:
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order: character references decoded, white space turned into single spaces."""
     found: list[Block] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, in an article, beside it
+    open_elements: list[tuple[str, bool, int]] = []  # name, in an article, how surely beside it
+    article_seen = False
     parts: list[str] = []
     links: list[str] = []
     in_link = False
@@ -99,9 +119,9 @@ def blocks_of(page: str) -> list[Block]:
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, article, beside = open_elements[-1] if open_elements else ("", False, False)
+            _, article, beside = open_elements[-1] if open_elements else ("", False, 0)
             words = text.count(" ") + 1
-            found.append(Block(text, words, min(1.0, len(html.unescape(" ".join(links)).split()) / words), article, beside))
+            found.append(Block(text, words, min(1.0, len(html.unescape(" ".join(links)).split()) / words), article, beside > 0))
         parts.clear()
         links.clear()
 
@@ -139,11 +159,14 @@ def blocks_of(page: str) -> list[Block]:
             elif name not in VOID:
                 if open_elements and open_elements[-1][0] == "p":
                     open_elements.pop()
-                _, article, beside = open_elements[-1] if open_elements else ("", False, False)
+                _, article, beside = open_elements[-1] if open_elements else ("", False, 0)
                 names = " ".join(filter(None, (x for found_names in _NAMES.findall(attributes) for x in found_names)))
                 own = name in ("article", "main") or bool(ARTICLE.search(names))
-                aside = name in BESIDE_TAGS or (name == "header" and not article) or (name != "body" and bool(BESIDE.search(names)))
-                open_elements.append((name, article or own, beside or aside))
+                # An article inside a marked element is the page's own if none came before; later ones may be comments or teasers.
+                if name == "main" or (own and beside == MAYBE) or (name == "article" and beside == LIKELY and not article_seen):
+                    beside = 0
+                article_seen |= own and beside == 0
+                open_elements.append((name, article or own, max(beside, beside_mark(name, names, article))))
     end_block()
     return found
 

@@ -267,3 +267,14 @@ def test_main_text_after_hidden_elements(element):
     for rest in ("", "<button>Send</button><svg><path/></svg>"):
         page = f"<body><article><p>{long}</p>{element}<p>{long}</p></article>{rest}</body>"
         assert html_text.main_text(page, tree) == f"{long}\n\n{long}"
+
+
+def test_main_text_inside_layout_names():
+    tree = html_text.fit_tree(html_text.LABELLED_BLOCKS)
+    long = "Many words make up a paragraph of the article that this page is about, and they go on for some time."
+    for name in ("with-sidebar", "has-banner", "nav-open", "layout sidebar-right"):
+        inner = f'<article class="post comments-open"><p>{long}</p></article><aside><article><p>{long}</p></article></aside>'
+        comments = f'<section id="comments"><article><p>{long}</p></article></section>'
+        for page in (f'<html class="{name}"><body>{inner}{comments}', f'<div class="{name}">{inner}{comments}</div>', f'<div id="{name}"><main><p>{long}</p></main></div>'):
+            assert html_text.main_text(page, tree) == long
+    assert html_text.main_text(f'<form><article><p>{long}</p></article></form><div class="menu-open"><p>{long}</p></div>', tree) == long
