@@ -7,6 +7,7 @@ n-grams are out of place there; one that is missing counts as far as possible.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 #: N-grams in a profile, and the longest n-gram.
 PROFILE, LONGEST = 300, 3
 
-_LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_LETTERS = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of 1 to 3 letters of a text and their counts. Other characters separate words, whose edges count as a character."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-    points = np.where((points >= 1 << 16) | _LETTERS[np.minimum(points, (1 << 16) - 1)], points, 0)
+    points = np.where(_LETTERS[points], points, 0)
     points = np.concatenate([[0], points, [0]])
     points = points[np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0)])]
     grams, codes = [points[points != 0]], points

@@ -191,9 +191,10 @@ def test_permutation_is_one_to_one(spark):
 def test_languages(spark):
     rows = [("aa", "the cat and the dog"), ("bb", "der hund und die katze"), (None, "x"), ("aa", None)]
     profiles = language_id.language_profiles(spark.createDataFrame(rows, "lang string, text string"))
-    asked = spark.createDataFrame([(1, "The dog, the cat"), (2, "Die Katze"), (3, None), (4, "12 !"), (5, "")], "id int, text string")
+    asked = spark.createDataFrame([(1, "The dog, the cat"), (2, "Die Katze"), (3, None), (4, "12 !"), (5, ""), (6, "😀 🎉🎉")], "id int, text string")
     found = {r["id"]: r["p"] for r in asked.select("id", language_id.language_of(F.col("text"), profiles).alias("p")).collect()}
-    assert [found[i]["lang"] for i in range(1, 6)] == ["aa", "bb", "und", "und", "und"] and all(0 <= p["score"] <= 1 for p in found.values())
+    assert set(language_id.ngrams("𐐨😀")[0]) == set(language_id.ngrams("𐐨")[0])
+    assert [found[i]["lang"] for i in range(1, 7)] == ["aa", "bb", "und", "und", "und", "und"] and all(0 <= p["score"] <= 1 for p in found.values())
 
 
 def test_token_counts_equal_word_by_word(tmp_path, spark):
