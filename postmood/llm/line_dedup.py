@@ -29,6 +29,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARD_KEYS = 1 << 16
 #: Repeated lines up to which their filters (about 6 bytes a key) are sent to every task.
 FILTER_KEYS = 4_000_000
+#: Parts in which the lines of a shard are tested if they are sent to its filter, so that a very common line isn't left to one task.
+SHARD_PARTS = 32
 
 
 class CuckooFilter:
@@ -163,14 +165,13 @@ def flag_repeated_lines(
 
     ``counts`` must cover the lines of ``docs`` (see :func:`line_counts`). An existing
     column of that name is replaced. With more than ``filter_keys`` repeated lines the
-    filters would be too large to send to every task; lines are then joined with the counts.
+    filters would be too large to send to every task; lines are then sent to the filter of their shard.
     """
-    repeated = counts.where(F.col("n_docs") >= min_docs)
-    n = repeated.count()
+    n = counts.where(F.col("n_docs") >= min_docs).count()
     keys = line_keys(F.col(text_col), max(1, min_chars))
-    if n > filter_keys:
-        return _flag_by_join(docs, repeated, keys, flags_col, text_col)
     n_shards = n // SHARD_KEYS + 1
+    if n > filter_keys:
+        return _flag_in_shards(docs, counts, keys, flags_col, text_col, min_docs, n_shards)
     tables = {r["shard"]: r["table"] for r in build_filters(counts, min_docs, n_shards).toLocalIterator()}
     sent = docs.sparkSession.sparkContext.broadcast(tables)
 
@@ -206,12 +207,49 @@ def flag_repeated_lines(
     return docs.withColumn(flags_col, flags(keys, shards))
 
 
-def _flag_by_join(docs: DataFrame, repeated: DataFrame, keys: Column, flags_col: str, text_col: str) -> DataFrame:
-    """The same flags from a join of each distinct text's lines with the repeated keys."""
+def _in_filters(rows: DataFrame, filters: DataFrame, n_shards: int) -> DataFrame:
+    """(digest, at, key, hit): whether the filter of its shard holds the key of each row; '' is in none.
+
+    A shard's filter is put before its rows, so a task holds one filter at a time.
+    """
+    part = F.pmod(F.xxhash64("digest", "at"), F.lit(SHARD_PARTS)).cast("int")
+    # Lines without a key can go anywhere.
+    shard = F.when(F.col("key") == "", F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int")).otherwise(_shard(n_shards))
+    asked = rows.select(shard.alias("shard"), part.alias("part"), "digest", "at", "key", F.lit(None).cast("binary").alias("table"))
+    held = filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(SHARD_PARTS - 1))).alias("part"), F.lit(None).cast("string").alias("digest"),
+                          F.lit(None).cast("int").alias("at"), F.lit(None).cast("string").alias("key"), "table")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_shard, made = -1, None
+        for batch in batches:
+            shards, keys = batch.column("shard").to_numpy(), np.array(batch.column("key").to_pylist(), dtype=object)
+            found = np.zeros(len(keys), dtype=bool)
+            for shard in np.unique(shards):
+                own = np.flatnonzero(shards == shard)
+                tables = [i for i in own if keys[i] is None]
+                if tables and shard != held_shard:
+                    held_shard, made = shard, CuckooFilter(np.frombuffer(batch.column("table")[int(tables[0])].as_py(), dtype=np.uint32).reshape(-1, 4))
+                real = [i for i in own if keys[i]]
+                if shard == held_shard and real:
+                    found[real] = made.contains(_digests("".join(keys[real]).encode()))
+            answer = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("digest", "at", "key")), pa.array(found)], ["digest", "at", "key", "hit"])
+            yield answer.filter(pa.array([k is not None for k in keys], pa.bool_()))
+
+    # Filters come first in their shard: nulls sort before keys.
+    return asked.unionByName(held).repartition("shard", "part").sortWithinPartitions("shard", F.col("key").isNotNull()).mapInArrow(
+        test, "digest string, at int, key string, hit boolean")
+
+
+def _flag_in_shards(docs: DataFrame, counts: DataFrame, keys: Column, flags_col: str, text_col: str, min_docs: int, n_shards: int) -> DataFrame:
+    """The same flags with each distinct text's lines sent to the filters, and the answers brought back to the text."""
+    filters = staged(build_filters(counts, min_docs, n_shards), "line_filters")
+    rare = counts.where(F.col("n_docs") < min_docs).select(F.col("key").alias("digest"), F.lit(0).alias("at"), "key")
+    spared = _in_filters(rare, filters, n_shards).where("hit").select("key", F.lit(True).alias("spared"))
     digest = F.md5(F.coalesce(F.col(text_col), F.lit("")))
     each = docs.select(digest.alias("digest"), keys.alias("keys")).dropDuplicates(["digest"]).select("digest", F.posexplode("keys").alias("at", "key"))
-    marked = each.join(repeated.select("key", F.lit(True).alias("hit")), "key", "left").groupBy("digest").agg(
-        F.array_sort(F.collect_list(F.struct("at", F.coalesce("hit", F.lit(False)).alias("hit")))).alias("marks"))
+    hit = F.col("hit") & F.col("spared").isNull()
+    marked = _in_filters(each, filters, n_shards).join(F.broadcast(spared), "key", "left").groupBy("digest").agg(
+        F.array_sort(F.collect_list(F.struct("at", hit.alias("hit")))).alias("marks"))
     plain = docs.drop(flags_col)
     return plain.join(marked, digest == marked["digest"]).select(*[plain[c] for c in plain.columns], F.col("marks.hit").alias(flags_col))
 

@@ -103,6 +103,16 @@ def test_repeated_lines_and_reversal(spark, filter_keys):
     assert not any(any(r["table"]) for r in after)
 
 
+def test_many_repeated_lines_are_tested_in_their_shards(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 8)
+    built, build = [], line_dedup.build_filters
+    monkeypatch.setattr(line_dedup, "build_filters", lambda *given: built.append(given) or build(*given))
+    docs = spark.createDataFrame([(i, f"all\n\nten {i % 50}\nown {i}") for i in range(500)], "id int, text string")
+    flagged = line_dedup.flag_repeated_lines(docs, line_dedup.line_counts(docs), "marks", filter_keys=0).collect()
+    assert len(built) == 1 and len(flagged) == 500
+    assert all(r["marks"] == [True, False, True, False] for r in flagged)
+
+
 def test_cuckoo_filter_insertion_and_deletion():
     digests = RANDOM.integers(0, 2**63, (3000, 2), dtype=np.uint64)
     made = line_dedup.CuckooFilter.of_size(3000)
