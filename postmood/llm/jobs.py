@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import decontaminate, html_text, language_id, line_dedup, pseudonyms, token_counts, toxicity
+from postmood.llm import byte_bpe, decontaminate, filter_audit, html_text, language_id, line_dedup, periodic_runs, pseudonyms, token_counts, toxicity
 from postmood.llm.jaccard_join import similar_groups
 from postmood.llm.mixing import mix_sources
 from postmood.llm.staging import staged
@@ -20,6 +20,10 @@ REPEATED_IN = 10
 SOURCE_WEIGHTS, MIX_SHARE = [5, 2, 1], 1.5
 
 
+#: ASCII white space, and the pattern that separates words.
+WHITE_SPACE, BETWEEN_WORDS = " \t\n\x0b\x0c\r", "[\\x20\\x09-\\x0D]+"
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -56,9 +60,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"pass the path of a rank file such as {name}, or name its folder in TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Words and tokens of each document under a public vocabulary (by default the one in TOKENIZER_DIR)."""
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")
     docs = table(spark, tables_dir, "documents")
     return docs.select("doc_id", token_counts.token_counts(spark, F.col("text"), path).alias("n")).select("doc_id", "n.*")
 
@@ -94,3 +105,46 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     kept = line_dedup.without_flagged(F.coalesce("text", F.lit("")), F.col("flags"))
     return flagged.select("doc_id", F.size("flags").cast("long").alias("n_lines"),
                           F.size(F.filter("flags", lambda x: x)).cast("long").alias("n_dropped"), F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order of applying them.
+
+    A: fewer than 200 words. B: under half of the words are distinct. C: over
+    2 % capital letters. D: a character of source code or markup. E: the same
+    text as a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"))
+    split = docs.withColumn("words", F.split(F.btrim("text", F.lit(WHITE_SPACE)), BETWEEN_WORDS))
+    # An empty text counts as one word here, which fails the same filters as none.
+    mask = filter_audit.failed([
+        F.size("words") < 200, F.size(F.array_distinct("words")) * 100 < F.size("words") * 50,
+        F.regexp_count("text", F.lit("[A-Z]")) * 100 > F.length("text") * 2, F.col("text").rlike("[#$%&*|]")])
+    checked = split.select("doc_id", "part", mask.alias("mask"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    no = F.lit(False)
+    counts = checked.join(labels, "doc_id", "left").groupBy(
+        "digest", "part", "mask", F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic")).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+    return filter_audit.audit(staged(filter_audit.with_copies_marked(counts, 4), "filter_masks"), "ABCDE")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of each document's token ids under a public vocabulary, and of the bytes that they decode to."""
+    tokens = byte_bpe.vocabulary(ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ids = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), tokens).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(byte_bpe.decoded(F.col("ids"), tokens), 256).alias("decoded_sha256"))
+
+
+def run_summary(texts: DataFrame) -> DataFrame:
+    """Per document of (doc_id, text, runs): the run with the most repetitions, and digests of all runs and of the text without repetitions."""
+    line = F.concat(F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n"), F.lit("\n"))
+    # Runs are in order of start and period, so the first of the best ones stays.
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(b.length * a.period > a.length * b.period, b).otherwise(a))
+    return texts.select("doc_id", "runs", best.alias("best"), periodic_runs.collapsed(F.col("text"), F.col("runs")).alias("collapsed")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, line).otherwise(""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

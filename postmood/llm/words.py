@@ -23,7 +23,8 @@ _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
-LOWER = np.arange(256, dtype=np.uint8)
+AS_IS = np.arange(256, dtype=np.uint8)
+LOWER = AS_IS.copy()
 LOWER[65:91] += 32
 
 
@@ -54,7 +55,7 @@ class Words:
 
     def beginnings(self, n_bytes: int) -> np.ndarray:
         """Hashes of the words cut to their first bytes."""
-        return _hash_words(self.data, self.start, np.minimum(self.end, self.start + n_bytes))
+        return hash_spans(self.data, self.start, np.minimum(self.end, self.start + n_bytes))
 
     def text(self, i: int, n: int = 1) -> bytes:
         """Words i to i + n - 1, separated by single spaces."""
@@ -78,28 +79,37 @@ _FORWARD = _powers(_BASE, SLICE_BYTES + 1)
 _BACK = _powers(np.uint64(pow(int(_BASE), -1, 2**64)), SLICE_BYTES + 1)
 
 
-def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each word, from running sums over stretches of at most SLICE_BYTES."""
+class SpanHashes:
+    """64-bit polynomial hashes of any stretches of ``data``, from its running sums."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data)
+        forward, self.back = (_FORWARD, _BACK) if n <= SLICE_BYTES else (
+            _powers(_BASE, n + 1), _powers(np.uint64(pow(int(_BASE), -1, 2**64)), n + 1))
+        self.sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[data] * forward[:n], out=self.sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.back[start])
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each stretch ``start`` to ``end`` of ``data``, in ascending order, summing over at most SLICE_BYTES at a time."""
     out = np.empty(len(start), dtype=np.uint64)
     i = 0
     while i < len(start):
         first = start[i]
         j = max(i + 1, int(np.searchsorted(end, first + SLICE_BYTES, side="right")))
-        n = int(end[j - 1] - first)
-        forward, back = (_FORWARD, _BACK) if n <= SLICE_BYTES else (
-            _powers(_BASE, n + 1), _powers(np.uint64(pow(int(_BASE), -1, 2**64)), n + 1))
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[data[first:first + n]] * forward[:n], out=sums[1:])
-        a, b = start[i:j] - first, end[i:j] - first
-        out[i:j] = (sums[b] - sums[a]) * back[a]
+        out[i:j] = SpanHashes(data[first:end[j - 1]]).of(start[i:j] - first, end[i:j] - first)
         i = j
-    return mix(out)
+    return out
 
 
-def words_of(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
-    """The lower-cased (A-Z only) words of every text, in slices of whole texts; null texts have none.
+def words_of(column: pa.Array, word_bytes: np.ndarray, case: np.ndarray = LOWER) -> Iterator[Words]:
+    """The words of every text, in slices of whole texts; null texts have none.
 
-    A slice holds about SLICE_BYTES of text, or one longer text.
+    A slice holds about SLICE_BYTES of text, or one longer text. A-Z are
+    lower-cased unless ``case`` is AS_IS.
     """
     column = pc.fill_null(column, "").cast(pa.large_string())
     if len(column) == 0:
@@ -111,7 +121,7 @@ def words_of(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
         at = offsets[row:last + 1] - offsets[row]
-        part = LOWER[data[offsets[row]:offsets[last]]]
+        part = case[data[offsets[row]:offsets[last]]]
         inside = np.zeros(len(part) + 2, dtype=bool)
         inside[1:-1] = word_bytes[part]
         begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
@@ -119,7 +129,7 @@ def words_of(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
         begins[at[:-1][full]] = inside[1:-1][at[:-1][full]]
         ends[at[1:][full] - 1] = inside[1:-1][at[1:][full] - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        yield Words(part, start, end, at, np.searchsorted(start, at), _hash_words(part, start, end))
+        yield Words(part, start, end, at, np.searchsorted(start, at), hash_spans(part, start, end))
         row = last
 
 
