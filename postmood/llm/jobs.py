@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import byte_bpe, decontaminate, filter_audit, html_text, language_id, line_dedup, periodic_runs, pseudonyms, token_counts, toxicity
+from postmood.llm import byte_bpe, decontaminate, filter_audit, html_text, language_id, line_dedup, pseudonyms, token_counts, toxicity
 from postmood.llm.jaccard_join import similar_groups
 from postmood.llm.mixing import mix_sources
 from postmood.llm.staging import staged
@@ -140,11 +140,11 @@ def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None
 
 
 def run_summary(texts: DataFrame) -> DataFrame:
-    """Per document of (doc_id, text, runs): the run with the most repetitions, and digests of all runs and of the text without repetitions."""
+    """Per document of (doc_id, text, runs): the run with the most repetitions, and digests of all runs and of the text without them."""
     line = F.concat(F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n"), F.lit("\n"))
     # Runs are in order of start and period, so the first of the best ones stays.
     best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(b.length * a.period > a.length * b.period, b).otherwise(a))
-    return texts.select("doc_id", "runs", best.alias("best"), periodic_runs.collapsed(F.col("text"), F.col("runs")).alias("collapsed")).select(
+    return texts.select("doc_id", "text", "runs", best.alias("best")).select(
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.floor(F.col("best.length") * 1000 / F.col("best.period")).cast("long").alias("exponent_milli"),
-        F.sha2(F.when(F.size("runs") > 0, line).otherwise(""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+        F.sha2(F.when(F.size("runs") > 0, line).otherwise(""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))

@@ -20,7 +20,8 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.llm.staging import staged
@@ -28,11 +29,15 @@ from postmood.llm.words import AS_IS, NOT_SPACE, mix, words_of
 
 #: A run has at least this many words and this many periods.
 LEAST_WORDS, LEAST_PERIODS = 24, 3
+#: Texts handled at once.
+ROWS = 1000
 #: Boundaries that share a tile.
 TILE_BOUNDARIES = 16
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 TILE = "struct<block:int, start:long, boundaries:array<int>, periods:array<int>, words:array<long>>"
+_TILE_TYPE = pa.struct([("block", pa.int32()), ("start", pa.int64()), ("boundaries", pa.list_(pa.int32())),
+                        ("periods", pa.list_(pa.int32())), ("words", pa.list_(pa.int64()))])
 RUNS = "array<struct<start:long, length:long, period:long>>"
 
 
@@ -150,20 +155,47 @@ def _joined(fragments: DataFrame) -> DataFrame:
         "row", "start", "length").agg(F.min("period").alias("period"))
 
 
-def with_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id_col``, ``text_col``, runs): each text with all of its runs, by start, then period.
+def _without_repeats(texts: pa.Array, runs: list[list[dict] | None]) -> pa.Array:
+    """The words of each text, joined by single spaces, with only the first period of every run."""
+    out, row = [], 0
+    for words in words_of(texts, NOT_SPACE, AS_IS):
+        n = len(words.bounds) - 1
+        change = np.zeros(len(words.start) + 1, dtype=np.int64)
+        for first, own in zip(words.bounds.tolist(), runs[row:row + n]):
+            for run in own or ():
+                change[first + run["start"] + run["period"]] += 1
+                change[first + run["start"] + run["length"]] -= 1
+        kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
+        size = words.end[kept] - words.start[kept] + 1  # with a space after each word
+        ends = np.cumsum(size)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.start[kept] - ends + size, size)
+        joined = np.append(words.data, np.uint8(32))[places]
+        joined[ends - 1] = 32
+        edges = np.concatenate([[0], ends])[np.searchsorted(kept, words.bounds)].tolist()
+        joined = joined.tobytes()
+        out += [joined[a:max(a, b - 1)] for a, b in zip(edges[:-1], edges[1:])]
+        row += n
+    return pa.array(out, pa.binary()).cast(pa.string())
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(``id_col``, ``text_col``, runs): each text with only the first period of every run, and its runs by start, then period.
 
     A run is a stretch of at least 24 words and three periods in which every
     word equals the one a period earlier. It can't be extended to either side,
-    and no shorter period fits it. Words are separated by ASCII white space and
-    compared exactly; places are counted in words from 0. Null and empty texts
-    have no runs; ids may repeat or be null.
+    and no shorter period fits it. Words are separated by ASCII white space,
+    compared exactly and counted from 0; single spaces join those that stay.
+    Null and empty texts have no runs and become empty; ids may repeat or be
+    null. Other columns are ignored.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tiles = pa.array(list(_tiles(batch.column(1))), pa.list_(_TILE_TYPE))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tiles], ["id", "text", "tiles"])
+            for row in range(0, batch.num_rows, ROWS):
+                ids, texts = batch.slice(row, ROWS).columns
+                tiles = list(_tiles(texts))
+                texts = pc.if_else(pa.array(list(map(bool, tiles)), pa.bool_()), texts, _without_repeats(texts, [None] * len(texts)))
+                yield pa.RecordBatch.from_arrays([ids, texts, pa.array(tiles, pa.list_(_TILE_TYPE))], ["id", "text", "tiles"])
 
     @F.arrow_udf("array<struct<period:int, start:long, stop:long>>")
     def solve(tiles: pa.Array) -> pa.Array:
@@ -171,7 +203,12 @@ def with_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
             *(tile[name] for name in ("block", "boundaries", "periods", "words")))] for tile in tiles.to_pylist()]
         return pa.array(out, pa.list_(pa.struct([("period", pa.int32()), ("start", pa.int64()), ("stop", pa.int64())])))
 
+    @F.arrow_udf("string")
+    def collapse(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return _without_repeats(texts, runs.to_pylist())
+
     id_type = docs.schema[id_col].dataType.simpleString()
+    # A text without tiles comes back as it will be; one with tiles stays whole until its runs are known.
     searched = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(search, f"id {id_type}, text string, tiles array<{TILE}>")
     # Only texts in which something repeats are written and joined; the others are searched once more instead.
     repeating = staged(searched.where("size(tiles) > 0").withColumn("row", F.monotonically_increasing_id()), "repeating_texts")
@@ -181,39 +218,7 @@ def with_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
         "start", F.col("period").cast("long").alias("period"), F.col("length").cast("long").alias("length")))).alias("runs"))
     ordered = F.transform("runs", lambda r: F.struct(r.start.alias("start"), r.length.alias("length"), r.period.alias("period")))
     none = F.array().cast(RUNS)
-    both = repeating.join(runs, "row", "left").select("id", "text", F.coalesce(ordered, none).alias("runs")).unionByName(
+    joined = repeating.select("row", "id", "text").join(runs, "row", "left").select("id", "text", F.coalesce(ordered, none).alias("runs"))
+    both = joined.select("id", collapse("text", "runs").alias("text"), "runs").unionByName(
         searched.where("size(tiles) = 0").select("id", "text", none.alias("runs")))
     return both.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "runs")
-
-
-_TILE_TYPE = pa.struct([("block", pa.int32()), ("start", pa.int64()), ("boundaries", pa.list_(pa.int32())),
-                        ("periods", pa.list_(pa.int32())), ("words", pa.list_(pa.int64()))])
-
-
-def collapsed(text: Column, runs: Column) -> Column:
-    """The words of each text, joined by single spaces, with only the first period of every run; null texts become empty."""
-
-    @F.arrow_udf("string")
-    def collapse(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out, row, lists = [], 0, runs.to_pylist()
-        for words in words_of(texts, NOT_SPACE, AS_IS):
-            n = len(words.bounds) - 1
-            change = np.zeros(len(words.start) + 1, dtype=np.int64)
-            for first, own in zip(words.bounds.tolist(), lists[row:row + n]):
-                for run in own or ():
-                    change[first + run["start"] + run["period"]] += 1
-                    change[first + run["start"] + run["length"]] -= 1
-            kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-            size = words.end[kept] - words.start[kept] + 1  # with a space after each word
-            data = np.append(words.data, np.uint8(32))
-            ends = np.cumsum(size)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.start[kept] - ends + size, size)
-            joined = data[places]
-            joined[ends - 1] = 32
-            edges = np.concatenate([[0], ends])[np.searchsorted(kept, words.bounds)].tolist()
-            joined = joined.tobytes()
-            out += [joined[a:max(a, b - 1)] for a, b in zip(edges[:-1], edges[1:])]
-            row += n
-        return pa.array(out, pa.binary()).cast(pa.string())
-
-    return collapse(text, runs)

@@ -40,39 +40,37 @@ def texts_with_repeats(n, rng):
 
 def check(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("another column"))
-    found = periodic_runs.with_runs(docs).withColumn("short", periodic_runs.collapsed(F.col("text"), F.col("runs"))).collect()
-    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in found) == sorted((d is None, d or 0, t or "") for d, t in rows)
-    for row in found:
-        words = (row.text or "").split()
-        assert [tuple(r) for r in row.runs] == runs_of(words)
-        assert row.short == collapsed(words, runs_of(words))
-    return found
+    found = periodic_runs.without_repeats(docs).collect()
+    key = lambda row: (row[0] is None, *map(repr, row))
+    want = [(d, collapsed((t or "").split(), runs_of((t or "").split())), runs_of((t or "").split())) for d, t in rows]
+    assert sorted(((r.doc_id, r.text, list(map(tuple, r.runs))) for r in found), key=key) == sorted(want, key=key)
+    return want
 
 
 def test_random_texts(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice([" ", "\n", " \t "]).join(words)) for i, words in enumerate(texts_with_repeats(300, rng))]
-    assert sum(len(r.runs) for r in check(spark, rows)) > 200
+    assert sum(len(runs) for _, _, runs in check(spark, rows)) > 200
 
 
 def test_odd_texts(spark):
     words = " ".join("abcdefgh" * 3)
     rows = [(1, None), (2, ""), (3, " \n "), (4, words), (4, words), (None, words), (5, words[:-2]), (6, "A a " * 12), (7, "é " * 24), (8, "a " * 23)]
-    found = {(r.doc_id, r.text): [tuple(x) for x in r.runs] for r in check(spark, rows)}
-    assert found[4, words] == found[None, words] == [(0, 24, 8)] and found[5, words[:-2]] == [] and found[7, "é " * 24] == [(0, 24, 1)]
+    found = {(doc_id, text): runs for (doc_id, text), (_, _, runs) in zip(rows, check(spark, rows))}
+    assert found[4, words] == [(0, 24, 8)] and found[5, words[:-2]] == [] and found[7, "é " * 24] == [(0, 24, 1)]
 
 
 def test_run_over_many_tiles(spark):
     rng = random.Random(4)
     unit = [str(rng.randrange(10**6)) for _ in range(701)]
     words = [*map(str, range(500)), *(unit * 12)[:8000], *map(str, range(500))]
-    row = periodic_runs.with_runs(spark.createDataFrame([(1, " ".join(words)), (2, "same " * 100_000)], "doc_id long, text string")).orderBy("doc_id").collect()
+    row = periodic_runs.without_repeats(spark.createDataFrame([(1, " ".join(words)), (2, "same " * 100_000)], "doc_id long, text string")).orderBy("doc_id").collect()
     assert [tuple(r) for r in row[0].runs] == [(500, 8000, 701)]
     assert [tuple(r) for r in row[1].runs] == [(0, 100_000, 1)]
 
 
 def test_no_documents(spark):
-    assert periodic_runs.with_runs(spark.createDataFrame([], "doc_id string, text string")).collect() == []
+    assert periodic_runs.without_repeats(spark.createDataFrame([], "doc_id string, text string")).collect() == []
 
 
 def test_z_function():
