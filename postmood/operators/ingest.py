@@ -68,27 +68,43 @@ class PhraseTable:
     phrases: DataFrame
 
     def with_matches(self, posts: DataFrame) -> DataFrame:
-        """``posts`` with ``_phrases``, the ids of the phrases all of whose words are in the text; null for none."""
-        wanted = self.phrases.groupBy("phrase_id", "words").agg(F.count(F.lit(1)).alias("rows")).select(
-            "phrase_id", "words", "rows", F.explode("words").alias("word"))
+        """``posts`` with ``_phrases``, the ids of the phrases all of whose words are in the text; null for none.
+
+        Each phrase is filed under its rarest word, the one that the fewest
+        texts hold. Only texts with that word are tested for the others, so a
+        common word doesn't meet every phrase that has it.
+        """
+        listed = self.phrases.groupBy("phrase_id", "words").agg(F.count(F.lit(1)).alias("rows"))
+        vocabulary = listed.select(F.explode("words").alias("word")).distinct()
 
         def derive(texts: DataFrame) -> DataFrame:
-            held = texts.select("_key", F.explode(F.array_distinct(tx.words_lower("_text"))).alias("word"))
-            matched = held.join(wanted, "word").groupBy("_key", "phrase_id", "words", "rows").count().where("count = size(words)")
+            words = texts.select("_key", F.explode(F.array_distinct(tx.words_lower("_text"))).alias("word"))
+            # The words of each text that any phrase has, found once: both steps below read them.
+            held = words.join(vocabulary, "word").groupBy("_key").agg(F.collect_list("word").alias("held")).checkpoint(eager=True)
+            posted = held.select("_key", "held", F.explode("held").alias("word"))
+            texts_with = posted.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+            filed = listed.select("*", F.explode("words").alias("word")).join(texts_with, "word").groupBy("phrase_id", "words", "rows").agg(
+                F.min(F.struct("texts", "word")).alias("rarest"), F.count(F.lit(1)).alias("known")).where("known = size(words)")
+            matched = posted.join(filed.select("phrase_id", "words", "rows", F.col("rarest.word").alias("word")), "word").where(
+                F.size(F.array_except("words", "held")) == 0)
             return matched.groupBy("_key").agg(F.flatten(F.collect_list(F.expr("array_repeat(phrase_id, int(rows))"))).alias("_phrases"))
 
         return with_text_results(posts, "text", derive)
 
 
+def phrase_words(phrases: DataFrame) -> DataFrame:
+    """(``phrase_id``, ``words``): the distinct lower-cased words of each phrase that has any."""
+    return phrases.select("phrase_id", F.array_sort(F.array_distinct(tx.words_lower("phrase"))).alias("words")).where("size(words) > 0")
+
+
 def tracked_phrases(phrases: DataFrame, max_phrases: int | None = MAX_PHRASES) -> TrackedPhrases | PhraseTable:
     """Read ``phrase_id``, ``phrase`` rows; words are runs of letters, digits and '_'.
 
     Up to ``max_phrases`` phrases are embedded in the plan; a longer list stays
-    a table and is joined. Both match alike. Streams can't join per text, so
-    they pass None, which embeds any number. Phrases without a word are
-    ignored; ``ValueError`` if no phrase has one.
+    a table and is joined. Both match alike. None embeds any number. Phrases
+    without a word are ignored; ``ValueError`` if no phrase has one.
     """
-    split = phrases.select("phrase_id", F.array_sort(F.array_distinct(tx.words_lower("phrase"))).alias("words")).where("size(words) > 0")
+    split = phrase_words(phrases)
     rows = (split if max_phrases is None else split.limit(max_phrases + 1)).collect()
     if not rows:
         raise ValueError("no tracked phrase has a word: nothing to track")
@@ -114,6 +130,15 @@ def keyword_track(posts: DataFrame, phrases: TrackedPhrases | PhraseTable) -> Da
     return rows_where(flagged, "_tracked", cols)
 
 
+def with_phrases(posts: DataFrame, phrases: TrackedPhrases | PhraseTable) -> DataFrame:
+    """The posts rows that match a tracked phrase, with ``phrase_ids``, the ids of all that they match."""
+    if isinstance(phrases, PhraseTable):
+        found = phrases.with_matches(posts.filter("text IS NOT NULL")).withColumnRenamed("_phrases", "phrase_ids")
+    else:
+        found = _with_words(posts, phrases).withColumn("phrase_ids", phrases.matched_ids(F.col("_words"))).drop("_words")
+    return rows_where(found.withColumn("_tracked", F.size("phrase_ids") > 0), "_tracked", [*posts.columns, "phrase_ids"])
+
+
 def phrase_match_counts(posts: DataFrame, phrases: TrackedPhrases | PhraseTable) -> DataFrame:
     """Posts rows matched per phrase, 0 for phrases that match nothing.
 

@@ -66,8 +66,7 @@ def word_lists(words: DataFrame, max_words: int | None = MAX_PLAN_WORDS) -> Lexi
     """Scanned lists (``list_name``, ``word``) ready for scoring.
 
     Up to ``max_words`` words are embedded in the plan; longer lists stay a
-    table and are joined. Both score alike. Streams can't join per text, so
-    they pass None, which embeds lists of any length.
+    table and are joined. Both score alike. None embeds lists of any length.
     """
     found = words.select("list_name", "word")
     rows = (found if max_words is None else found.limit(max_words + 1)).collect()

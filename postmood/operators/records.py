@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from postmood.functions import text as tx
 from postmood.functions.rows import rows_where
 
+# A key as the fan-out writes it: no spaces, signs or zeros that a number doesn't need.
+_RECORD_KEY = r"^(?:0|-?[1-9][0-9]*):(?:0|[1-9][0-9]*)\z"
 _JSON_WS = " \t\n\r"
 # What the plain JSON reader takes by default and JSON doesn't allow.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -53,6 +55,23 @@ def length_id_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def missing_records(messages: DataFrame) -> DataFrame:
+    """The keyed hashtag records that a topic lacks, of posts that it has some of.
+
+    Only records with a key in exactly the form ``<post id>:<tag position>``
+    count. A post is known by its id and text, and should have a record for
+    each of its hashtags; returns ``msg_key`` and ``msg_value`` of the others.
+    """
+    key = F.split("msg_key", ":")
+    placed = messages.where(F.col("msg_value").isNotNull() & F.col("msg_key").rlike(_RECORD_KEY)).select(
+        F.get(key, 0).try_cast("bigint").alias("id"), F.get(key, 1).try_cast("int").alias("tag_pos"), "msg_value")
+    posts = placed.where("id IS NOT NULL AND tag_pos IS NOT NULL").groupBy("id", "msg_value").agg(F.collect_set("tag_pos").alias("found"))
+    tags = F.size(tx.hashtags("msg_value"))
+    wanted = F.when(tags > 0, F.sequence(F.lit(0), tags - 1))
+    return posts.select("id", "msg_value", F.explode(F.array_except(wanted, "found")).alias("tag_pos")).select(
+        F.concat_ws(":", "id", "tag_pos").alias("msg_key"), "msg_value")
+
+
 def _bracket_count(json_text: Column) -> Column:
     """Brackets and braces outside JSON string literals."""
     tokens = F.regexp_extract_all(json_text, F.lit(_JSON_STRING + r"|([\[\]{}])"), 1)

@@ -7,7 +7,7 @@ from postmood.plans.sql_parts import HASHTAG_RE, LEXICON_CTE, WORD_RE, scored_ct
 _POST_COLUMNS = "post_id, user_id, lang, text, created_at, ingested_at"
 
 # Phrases with at least one word, as distinct lower-cased words.
-_PHRASES_CTE = f"""phrases AS (
+PHRASES_CTE = f"""phrases AS (
   SELECT phrase_id, words FROM (
     SELECT phrase_id, list_distinct(list_transform(regexp_extract_all(phrase, '{WORD_RE}'), lambda w: lower(w))) AS words
     FROM track_phrases
@@ -19,11 +19,11 @@ post_words AS (
   FROM posts WHERE text IS NOT NULL
 )"""
 
-KEYWORD_TRACK_SQL = f"""WITH {_PHRASES_CTE}
+KEYWORD_TRACK_SQL = f"""WITH {PHRASES_CTE}
 SELECT {_POST_COLUMNS} FROM post_words w
 WHERE EXISTS (SELECT 1 FROM phrases p WHERE list_has_all(w.words, p.words))"""
 
-PHRASE_MATCH_COUNTS_SQL = f"""WITH {_PHRASES_CTE}
+PHRASE_MATCH_COUNTS_SQL = f"""WITH {PHRASES_CTE}
 SELECT p.phrase_id, count(w.post_id) AS n_posts
 FROM phrases p LEFT JOIN post_words w ON list_has_all(w.words, p.words)
 GROUP BY p.phrase_id"""
@@ -36,7 +36,7 @@ HASHTAG_FANOUT_SQL = _FANOUT_OF.format(re=HASHTAG_RE, src="posts")
 MESSAGE_KEYING_SQL = f"""SELECT CAST(post_id AS VARCHAR) || ':' || CAST(tag_pos AS VARCHAR) AS msg_key, text AS msg_value
 FROM ({HASHTAG_FANOUT_SQL})"""
 
-_TRACKED = f"""WITH {_PHRASES_CTE},
+_TRACKED = f"""WITH {PHRASES_CTE},
 tracked AS (
   SELECT {_POST_COLUMNS} FROM post_words w
   WHERE EXISTS (SELECT 1 FROM phrases p WHERE list_has_all(w.words, p.words))

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from postmood.ml import tree as tr
 from postmood.ml.split import test_side, train_side
+from postmood.plans.records import message_training_rows
 from postmood.plans.scoring import training_table, write_training_table
 from postmood.sources.tables import read_table
-from postmood.sources.training_csv import stage_training_lines, with_ratios
+from postmood.sources.training_csv import read_training_csv, stage_training_lines, with_ratios, write_training_csv
 from postmood.sources.workspace import fresh_folder
 
+#: Rows of a preview of predictions, and those of them whose labels are printed side by side.
+PREVIEW_ROWS, COMPARED_ROWS = 20, 5
+
+
 @dataclass
 class TrainedTree:
     fit: tr.TreeFit
@@ -51,7 +56,7 @@ def train_and_evaluate(
 def staged_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training file parsed once into a staged table: (model rows, rejected lines)."""
     valid, rejects = stage_training_lines(
-        read_table(spark, tables_dir, "training_lines"), fresh_folder(spark, "training_rows")
+        read_table(spark, tables_dir, "training_lines"), fresh_folder(spark, "training_rows"), ["id", *tr.FEATURES, "label"]
     )
     return with_ratios(valid), rejects
 
@@ -146,3 +151,30 @@ def predict_new_posts(spark: SparkSession, tables_dir: str, model_path: str | No
     )
     out = tr.predict(model, scored, ["id", "label"])
     return out.select("id", F.col("label").alias("rule_label"), "predicted_label")
+
+
+def messages_to_model(
+    spark: SparkSession, tables_dir: str, csv_path: str | None = None, model_path: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Score topic records, write them as the training CSV, train and save a tree on what that file holds, and predict the test side.
+
+    ``csv_path`` and ``model_path`` name the folders of both outputs (default:
+    new folders under the session's checkpoint folder); existing folders are an
+    error unless ``overwrite``. The test error is printed.
+    """
+    path = csv_path or fresh_folder(spark, "message_training_csv")
+    write_training_csv(message_training_rows(spark, tables_dir), path, mode="overwrite" if overwrite else "errorifexists")
+    trained = train_and_evaluate(with_ratios(read_training_csv(spark, path)), spark, model_path=model_path, overwrite=overwrite)
+    report = tr.accuracy_table(trained.predictions).first()
+    print(f"Test Error = {report['test_error']} over {report['n_test']} test rows; model in {trained.model_path}")
+    return trained.predictions.select("id", "label", "predicted_label")
+
+
+def prediction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 test rows by id with features, label and prediction; they are printed, as are the first five pairs of labels."""
+    trained = train_and_evaluate(staged_rows(spark, tables_dir), spark)
+    order = ["id", *tr.FEATURES, "label"]
+    first = tr.predict(trained.fit.model, trained.test, order).orderBy(*order).limit(PREVIEW_ROWS)
+    first.show(PREVIEW_ROWS, truncate=False)
+    first.select("predicted_label", "label").show(COMPARED_ROWS)
+    return first

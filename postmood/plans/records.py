@@ -12,8 +12,8 @@ from postmood.operators.joins import score_join_labelled
 from postmood.operators.sentiment import score
 from postmood.plans.common import load_lexicon
 from postmood.sources.tables import read_table
-from postmood.sources.topic import landed_records
-from postmood.sources.training_csv import read_training_csv, write_training_csv
+from postmood.sources.topic import landed_records, publish_to_folder, read_published
+from postmood.sources.training_csv import TRAINING_COLUMNS, read_training_csv, write_training_csv
 from postmood.sources.workspace import fresh_folder
 
 
@@ -72,11 +72,20 @@ def score_messages_by_length_id(spark: SparkSession, tables_dir: str) -> DataFra
     return score_join_labelled(rc.length_id_records(_messages(spark, tables_dir)), lex)
 
 
+def message_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored topic records in the seven-column training layout."""
+    return labelled_messages(spark, tables_dir).select(*TRAINING_COLUMNS)
+
+
 def message_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored topic records written as the headerless training CSV and read back."""
-    rows = labelled_messages(spark, tables_dir).select(
-        "id", "text", "ratio_pos_words", "ratio_neg_words", "no_words", "no_chars", "label"
-    )
     path = fresh_folder(spark, "message_training_csv")
-    write_training_csv(rows, path)
+    write_training_csv(message_training_rows(spark, tables_dir), path)
     return read_training_csv(spark, path)
+
+
+def republish_missing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag records of known posts that never reached the topic, published and read back."""
+    path = fresh_folder(spark, "missing_records")
+    publish_to_folder(rc.missing_records(_messages(spark, tables_dir)), path)
+    return read_published(spark, path)

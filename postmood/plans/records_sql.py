@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from postmood.plans.sql_parts import LEXICON_CTE, TRAINING_COLUMNS_SQL, jvm_number_text, normalized, scored_cte
+from postmood.plans.sql_parts import HASHTAG_RE, LEXICON_CTE, TRAINING_COLUMNS_SQL, jvm_number_text, normalized, scored_cte
 
 TOPIC_READ_SQL = "SELECT msg_partition, msg_offset, msg_key, msg_value FROM messages"
 
@@ -63,3 +63,13 @@ FROM labelled a JOIN labelled b ON a.id = b.id AND a.text = b.text"""
 
 MESSAGE_TRAINING_CSV_SQL = f"""{_LABELLED_MESSAGES}
 SELECT {TRAINING_COLUMNS_SQL} FROM labelled"""
+
+REPUBLISH_MISSING_RECORDS_SQL = f"""WITH usable AS (
+  SELECT split_part(msg_key, ':', 1) AS id, TRY_CAST(split_part(msg_key, ':', 2) AS INTEGER) AS tag_pos, msg_value
+  FROM messages
+  WHERE msg_value IS NOT NULL AND regexp_full_match(msg_key, '(0|-?[1-9][0-9]*):(0|[1-9][0-9]*)')
+    AND TRY_CAST(split_part(msg_key, ':', 1) AS BIGINT) IS NOT NULL
+),
+known AS (SELECT id, msg_value, list(tag_pos) AS found FROM usable WHERE tag_pos IS NOT NULL GROUP BY id, msg_value),
+wanted AS (SELECT id, msg_value, found, unnest(range(len(regexp_extract_all(msg_value, '{HASHTAG_RE}', 1)))) AS tag_pos FROM known)
+SELECT id || ':' || tag_pos AS msg_key, msg_value FROM wanted WHERE NOT list_contains(found, tag_pos)"""

@@ -44,6 +44,9 @@ _EACH_FIELD = f"(?<=^|,){_FIELD}(?=,|\\z)"
 _INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^(?:-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN)\z"
 
+# What a number beyond the range of doubles is read as.
+_INFINITE = (float("inf"), float("-inf"))
+
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
@@ -91,8 +94,8 @@ def _with_validation(lines: DataFrame) -> DataFrame:
     valid = (
         F.col("_shaped")
         & F.col("id").isNotNull()
-        & F.col("_pos_ok") & F.col("_pos").isNotNull()
-        & F.col("_neg_ok") & F.col("_neg").isNotNull()
+        & F.col("_pos_ok") & F.col("_pos").isNotNull() & ~F.col("_pos").isin(*_INFINITE)
+        & F.col("_neg_ok") & F.col("_neg").isNotNull() & ~F.col("_neg").isin(*_INFINITE)
         & F.col("no_words").isNotNull()
         & F.col("no_chars").isNotNull()
         & F.col("label").isin(*LABELS)
@@ -124,18 +127,19 @@ def reject_training_lines(lines: DataFrame) -> DataFrame:
     return rows_where(checked, "_invalid", ["line_no", "line"])
 
 
-def stage_training_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def stage_training_lines(lines: DataFrame, path: str, columns: list[str] = TRAINING_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Validate ``lines`` once, write each line's fields or the rejected line to ``path`` and read both sides back.
 
-    Returns (valid rows with ``line_no``, rejected lines). Jobs that use the
+    Returns (valid rows with ``line_no`` and ``columns``, rejected lines). Jobs that use the
     parsed rows several times (fit, evaluate, reload check) read this written
     table instead of parsing the file again, and its lineage ends at the
     write, so a lost executor recomputes nothing upstream.
     """
     # The raw line is kept for rejected lines only; beside its parsed fields it would store the text twice.
-    _with_validation(lines).withColumn("line", F.when(~F.col("_valid"), F.col("line"))).write.parquet(path)
+    rejected = F.when(~F.col("_valid"), F.col("line")).alias("line")
+    _with_validation(lines).select("line_no", *columns, rejected, "_valid").write.parquet(path)
     staged = lines.sparkSession.read.parquet(path)
-    rows = staged.filter(F.col("_valid")).select("line_no", *TRAINING_COLUMNS)
+    rows = staged.filter(F.col("_valid")).select("line_no", *columns)
     rejects = staged.filter(~F.col("_valid")).select("line_no", "line")
     return rows, rejects
 
@@ -165,7 +169,7 @@ _CSV_OPTIONS = {
 }
 
 
-def write_training_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_training_csv(rows: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 1_000_000) -> None:
     """Write rows in the seven-column headerless layout.
 
     Null ratios are written as ``NaN``, the trainer's marker for a missing
@@ -173,7 +177,9 @@ def write_training_csv(rows: DataFrame, path: str, mode: str = "errorifexists")
     empty text is written as ``""``, so the file reads back exactly with
     :func:`read_training_csv`. That reader takes a bare ``\\N`` field as null,
     which scored text (letters and white space only) never is. ``mode`` is
-    Spark's save mode; the default refuses to touch an existing folder.
+    Spark's save mode; the default refuses to touch an existing folder. A text
+    may hold line breaks, so one task reads a whole file; ``rows_per_file``
+    bounds what it gets.
     """
     nan = F.lit(float("nan"))
     out = rows.select(
@@ -185,7 +191,7 @@ def write_training_csv(rows: DataFrame, path: str, mode: str = "errorifexists")
         F.col("no_chars").cast("int"),
         F.col("label").cast("string"),
     )
-    out.write.mode(mode).options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.mode(mode).options(**_CSV_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:

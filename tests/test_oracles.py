@@ -11,11 +11,14 @@ import pytest
 from postmood.plans import (
     ingest,
     ingest_sql,
+    opinion,
+    opinion_sql,
     records,
     records_sql,
     scoring,
     scoring_sql,
     streams,
+    streams_sql,
     training,
     training_sql,
 )
@@ -67,6 +70,12 @@ JOBS = {
     "label_index": (training.label_index, training_sql.LABEL_INDEX_SQL),
     "feature_index": (training.feature_index, training_sql.FEATURE_INDEX_SQL),
     "feature_vectors": (training.feature_vectors, training_sql.FEATURE_VECTORS_SQL),
+    "phrase_sentiment_daily": (opinion.phrase_sentiment_daily, opinion_sql.PHRASE_SENTIMENT_DAILY_SQL),
+    "lexicon_candidates": (opinion.lexicon_candidates, opinion_sql.LEXICON_CANDIDATES_SQL),
+    "latest_post_labels": (streams.latest_post_labels, streams_sql.LATEST_POST_LABELS_SQL),
+    "hashtag_trends": (streams.hashtag_trends, streams_sql.HASHTAG_TRENDS_SQL),
+    "message_stream_once": (streams.message_stream_once, streams_sql.MESSAGE_STREAM_ONCE_SQL),
+    "republish_missing_records": (records.republish_missing_records, records_sql.REPUBLISH_MISSING_RECORDS_SQL),
     "category_detection": (training.category_detection, training_sql.CATEGORY_DETECTION_SQL),
 }
 
