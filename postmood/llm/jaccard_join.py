@@ -33,6 +33,10 @@ from postmood.llm.words import NOT_SPACE, mix, window_hashes, words_of
 
 #: Texts sharing a shingle up to which their pairs are compared directly.
 DIRECT = 12
+#: The same for differences from a pivot, of which most pairs are ruled out by where they share their first code.
+DIRECT_DIFFERENCES = 128
+#: Places to which the copies of a text are dealt.
+PLACES = 16
 #: Rows of ids or codes up to which they are sent to every task (16 bytes each).
 SENT_ROWS = 500_000
 #: The first prefixes are longer by one part in this many, and ask for as many more shared shingles.
@@ -55,8 +59,11 @@ def similar_groups(
     heads = staged(_shingle_sets(texts, width, percent), "shingle_heads")
     # Equal sets are one class; only its smallest id goes on.
     known = heads.where("id IS NOT NULL AND n > 0")
-    first = known.groupBy("digest").agg(F.min("id").alias("b"))
-    twins = staged(known.select(F.col("id").alias("a"), "digest").join(first, "digest").where("a != b").select("a", "b").distinct(), "equal_texts")
+    # Copies of one text are dealt to several places, each with the row that they are joined with.
+    first = known.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("copies")).where("copies > 1").select(
+        "digest", "b", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))).alias("place"))
+    copies = known.select(F.col("id").alias("a"), "digest", F.pmod(F.xxhash64("id"), F.lit(PLACES)).cast("int").alias("place"))
+    twins = staged(copies.join(first, ["digest", "place"]).where("a != b").select("a", "b").distinct(), "equal_texts")
 
     # Only texts that share enough of their first codes with others can have a partner: as many as the smallest partner asks for.
     posted = known.select("id", F.explode("codes").alias("code"))
@@ -70,19 +77,17 @@ def similar_groups(
     links = twins
     records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes",
                           _misses(percent).alias("miss"))
-    direct = DIRECT
+    posts, direct = staged(_posts(records, DIRECT), "shingle_posts"), DIRECT
     while True:
-        posts = staged(_posts(records, direct), "shingle_posts")
-        pairs, hubs = _candidates(posts, direct)
+        pairs, hubs = _candidates(posts, direct, percent)
         links = links.unionByName(staged(_verified(pairs, sets, percent).where("linked").select("a", "b"), "similar_pairs"))
         hubs = staged(_verified(hubs, sets, percent, differences=True), "pivot_pairs")
         if hubs.isEmpty():
             break
         links = links.unionByName(hubs.where("linked").select("a", "b"))
-        records = hubs.select(
-            F.col("b").alias("world"), F.col("a").alias("id"), "n", F.col("linked").alias("near"), "codes",
-            F.floor(F.col("n") * (100 - percent) / percent).cast("int").alias("miss"))
-        direct *= 4
+        posts = staged(_difference_posts(hubs.select(
+            F.col("b").alias("world"), F.col("a").alias("id"), "n", "b_n", F.col("linked").alias("near"), "codes"), percent), "difference_posts")
+        direct = DIRECT_DIFFERENCES
 
     found = components(links)
     return heads.select("id", "n").distinct().join(found, "id", "left").select(
@@ -162,22 +167,60 @@ def _chosen(records: DataFrame, cost: DataFrame, common: DataFrame) -> DataFrame
     # The share is computed first, so that the rows made from a record don't each carry all of its codes.
     chosen = chosen.select(*key, "near", "need", (F.size("common") / F.size("codes")).alias("share"), "posted")
     # No list is empty. A plain explode would check that first, by working out the nested expressions above many times over.
-    return chosen.select(*key, "near", "need", "share", F.explode_outer("posted").alias("code"))
+    unknown = F.lit(None).cast("int")
+    return chosen.select(*key, "near", "need", "share", F.explode_outer("posted").alias("code"),
+                         unknown.alias("n"), unknown.alias("size"), unknown.alias("rank"), F.lit(False).alias("deep"))
 
 
-def _candidates(posts: DataFrame, direct: int) -> tuple[DataFrame, DataFrame]:
+def _apart(percent: int, n: Column) -> Column:
+    """In how many codes two similar sets can differ, both directions counted, if they have ``n`` codes together."""
+    return F.floor(n * (100 - percent) / (100 + percent)).cast("int")
+
+
+def _difference_posts(records: DataFrame, percent: int) -> DataFrame:
+    """The codes under which texts look for partners by their differences from a pivot.
+
+    Each text's codes are ranked by how many differences have them, rarest
+    first. If two texts are similar, their differences differ in few codes, so
+    they share a known number, and the first shared one is early in both
+    rankings. A text far from the pivot has many differences. So its partners,
+    near or far, find it within the first half of their codes or so (the rest is
+    ``deep``); only towards near ones it has to look further itself.
+    """
+    key = ["world", "id"]
+    codes = records.select(*key, F.explode("codes").alias("code"))
+    counts = staged(codes.groupBy("world", "code").count().where("count > 1"), "shared_codes")
+    shared = codes.join(counts, ["world", "code"]).groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("count", "code"))).alias("shared"))
+    # A partner far from the pivot has at least one difference more than similar sets of both sizes can have.
+    longer = F.greatest(F.lit(0), F.ceil((F.col("n") - F.col("b_n")) * (100 - percent) / (100 + percent)))
+    ranked = records.withColumn("size", F.size("codes")).drop("codes").join(shared, key).withColumns({
+        "half": (F.floor((F.col("size") - 1 + longer) / 2) + 1).cast("int"),
+        "most": F.when(~F.col("near"), F.floor(F.col("n") * (100 - percent) / percent) + 1).otherwise(0).cast("int"),
+        "share": F.size("shared") / F.col("size")})
+    posts = ranked.select(*key, "near", F.lit(1).alias("need"), "share", "n", "size", "half", "most", F.posexplode("shared").alias("at", "code")).withColumn(
+        "rank", F.col("size") - F.round(F.col("share") * F.col("size")).cast("int") + F.col("at")).where(F.col("rank") < F.greatest("half", "most"))
+    return posts.select(*key, "near", "need", "share", "code.code", "n", "size", "rank", (F.col("rank") >= F.col("half")).alias("deep"))
+
+
+def _candidates(posts: DataFrame, direct: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) from short lists of a code, and (member, pivot) pairs from long ones.
 
     Records near their pivot are linked through it already, so lists of only such records are left out.
+    Deep codes are there for near records only.
     """
+    near, far = F.count(F.when(F.col("near"), 1)), F.count(F.when(~F.col("near") & ~F.col("deep"), 1))
     lists = posts.groupBy("world", "code").agg(
-        F.count("*").alias("count"), F.min("near").alias("settled"),
-        F.max(F.struct("share", (-F.col("id")).alias("id"))).alias("centre")).where("count > 1 AND NOT settled")
+        F.count("*").alias("all"), near.alias("near_ones"), far.alias("far_ones"),
+        F.max(F.struct("share", (-F.col("id")).alias("id"))).alias("centre")).withColumn(
+        "count", F.when(F.col("near_ones") > 0, F.col("all")).otherwise(F.col("far_ones"))).where("count > 1 AND near_ones < all")
+    posts = posts.join(lists.where("near_ones = 0").select("world", "code", F.lit(True).alias("only_far")), ["world", "code"], "left").where(
+        "NOT deep OR only_far IS NULL")
     short = posts.join(lists.where(F.col("count") <= direct).select("world", "code"), ["world", "code"], "left_semi")
-    left = short.select("world", "code", F.col("id").alias("a"), F.col("near").alias("a_near"), F.col("need").alias("a_need"))
-    right = short.select("world", "code", F.col("id").alias("b"), F.col("near").alias("b_near"), F.col("need").alias("b_need"))
-    pairs = left.join(right, ["world", "code"]).where("a > b AND NOT (a_near AND b_near)").groupBy("world", "a", "b").agg(
-        F.count("*").alias("met"), F.min(F.least("a_need", "b_need")).alias("need")).where("met >= need").select("a", "b").distinct()
+    side = lambda name: short.select("world", "code", *[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "near", "need", "n", "size", "rank")])
+    shared = F.ceil((F.col("a_size") + F.col("b_size") - _apart(percent, F.col("a_n") + F.col("b_n"))) / 2)
+    early = (F.col("a_rank") + shared <= F.col("a_size")) & (F.col("b_rank") + shared <= F.col("b_size"))
+    pairs = side("a").join(side("b"), ["world", "code"]).where("a > b AND NOT (a_near AND b_near)").where(F.coalesce(early, F.lit(True))).groupBy(
+        "world", "a", "b").agg(F.count("*").alias("met"), F.min(F.least("a_need", "b_need")).alias("need")).where("met >= need").select("a", "b").distinct()
     hubs = posts.join(lists.where(F.col("count") > direct).select("world", "code", (-F.col("centre.id")).alias("b")), ["world", "code"])
     return pairs, hubs.where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
@@ -195,4 +238,4 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool
     if not differences:
         return both.select("a", "b", linked)
     lacking = F.transform(F.array_except("b_codes", "a_codes"), lambda code: F.bitwise_not(code))
-    return both.select("a", "b", "n", linked, F.array_sort(F.concat(F.array_except("a_codes", "b_codes"), lacking)).alias("codes"))
+    return both.select("a", "b", "n", "b_n", linked, F.array_sort(F.concat(F.array_except("a_codes", "b_codes"), lacking)).alias("codes"))
