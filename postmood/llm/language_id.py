@@ -11,28 +11,46 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: N-grams in a profile, and the longest n-gram.
 PROFILE, LONGEST = 300, 3
+#: Characters counted at once.
+SLICE = 1 << 20
 
 _LETTERS = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
+def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram once, with all of its counts added up."""
+    found, place = np.unique(grams, return_inverse=True)
+    return found, np.bincount(place, counts, minlength=len(found)).astype(np.int64)
+
+
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of 1 to 3 letters of a text and their counts. Other characters separate words, whose edges count as a character."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-    points = np.where(_LETTERS[points], points, 0)
-    points = np.concatenate([[0], points, [0]])
-    points = points[np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0)])]
-    grams, codes = [points[points != 0]], points
-    for n in range(2, LONGEST + 1):
-        codes = (codes[:-1] << 21) | points[n - 1:]
-        grams.append(codes)
-    return np.unique(np.concatenate(grams), return_counts=True)
+    """The n-grams of 1 to 3 letters of a text and their counts. Other characters separate words, whose edges count as a character.
+
+    A long text is counted slice by slice; the last characters of a slice go on into the next.
+    """
+    text, before = text.lower(), np.zeros(0, dtype=np.int64)
+    total = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    for start in range(0, max(len(text), 1), SLICE):
+        points = np.frombuffer(text[start:start + SLICE].encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
+        points = np.where(_LETTERS[points], points, 0)
+        points = np.concatenate([before if start else [0], points, [0] if start + SLICE >= len(text) else []]).astype(np.int64)
+        new = np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0)])
+        new[:len(before)] = True
+        points = points[new]
+        grams, codes = [points[len(before):][points[len(before):] != 0]], points
+        for n in range(2, LONGEST + 1):
+            codes = (codes[:-1] << 21) | points[n - 1:]
+            grams.append(codes[max(0, len(before) - n + 1):])
+        own = np.unique(np.concatenate(grams), return_counts=True)
+        total = own if not start else summed(*map(np.concatenate, zip(total, own)))
+        before = points[1 - LONGEST:]
+    return total
 
 
 def top(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -43,13 +61,27 @@ def top(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def language_profiles(texts: DataFrame) -> DataFrame:
     """(lang, rank, gram): the most frequent n-grams of each language in (lang, text), from 0."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, own in batch.dropna().groupby("lang")["text"]:
-                grams, counts = ngrams("\n".join(own))
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[str]] = {}
+        size: dict[str, int] = {}
+
+        def counted(lang: str) -> pa.RecordBatch:
+            size[lang] = 0
+            grams, counts = ngrams("\n".join(waiting.pop(lang)))
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
-    counts = texts.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                if lang.is_valid and text.is_valid:
+                    name, text = lang.as_py(), text.as_py()
+                    waiting.setdefault(name, []).append(text)
+                    size[name] = size.get(name, 0) + len(text)
+                    if size[name] >= SLICE:
+                        yield counted(name)
+        for lang in list(waiting):
+            yield counted(lang)
+
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     return counts.withColumn("rank", rank).where(F.col("rank") < PROFILE).select("lang", "rank", "gram")
 
