@@ -21,6 +21,8 @@ from postmood.llm.words import ALNUM, byte_class, words_of
 #: Labelled texts to train on, at most (up to chance).
 TRAINING_ROWS = 10_000
 SLOTS, FOLDS = 1 << 20, 3
+#: Training texts handled at once.
+BLOCK = 500
 #: Chi-square above which a word tells something about a category: by chance, about one word in a million gets there.
 TELLING = 24.0
 #: Words that a model uses, at most.
@@ -66,25 +68,54 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(self.inputs(slots, texts, n, before) @ self.weights + self.bias, -30, 30)))
 
 
-def fit_linear(slots: np.ndarray, texts: np.ndarray, before: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Logistic regression on the slots that tell most about ``labels`` (0 or 1), by Newton's method."""
-    n, positive = len(labels), labels.sum()
+@dataclass
+class Sample:
+    """Slots of labelled texts, one text after the other; text i has slots[offsets[i]:offsets[i + 1]]."""
+
+    slots: np.ndarray
+    offsets: np.ndarray
+
+    def blocks(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts flagged in ``rows``, some hundred at a time: their numbers, slots, and whose slot is whose."""
+        for start in range(0, len(rows), BLOCK):
+            own = start + np.flatnonzero(rows[start:start + BLOCK])
+            if len(own):
+                slots = [self.slots[self.offsets[i]:self.offsets[i + 1]] for i in own]
+                yield own, np.concatenate(slots), np.repeat(np.arange(len(own)), list(map(len, slots)))
+
+
+def fit_linear(sample: Sample, rows: np.ndarray, before: np.ndarray, labels: np.ndarray) -> LinearModel:
+    """Logistic regression on the slots that tell most about ``labels`` (0 or 1) of the flagged ``rows``, by Newton's method.
+
+    Only one block of rows at a time is turned into numbers, so the training needs little memory.
+    """
+    n, positive = rows.sum(), labels[rows].sum()
     if positive in (0, n):
         return LinearModel(np.zeros(0, np.int32), np.zeros(before.shape[1]), -30.0 if positive == 0 else 30.0)
-    seen, with_label = np.bincount(slots, minlength=SLOTS), np.bincount(slots[labels[texts] == 1], minlength=SLOTS)
+    seen, with_label = np.zeros(SLOTS), np.zeros(SLOTS)
+    for own, slots, texts in sample.blocks(rows):
+        np.add.at(seen, slots, 1)
+        np.add.at(with_label, slots[labels[own][texts] == 1], 1)
     expected = seen * positive / n
     spread = expected * (1 - positive / n) * (1 - seen / n)
     telling = np.where((spread > 0) & (seen > 2), (with_label - expected) ** 2 / np.maximum(spread, 1e-9), 0)
     chosen = np.argsort(-telling, kind="stable")[:MODEL_WORDS]
     model = LinearModel(np.sort(chosen[telling[chosen] > TELLING]).astype(np.int32), np.zeros(0), 0.0)
-    x = np.hstack([model.inputs(slots, texts, n, before), np.ones((n, 1), np.float32)]).astype(np.float64)
-    ridge = np.full(x.shape[1], 0.3)
+    # Flags as single bytes; each step turns them into numbers block by block.
+    blocks = [(own, model.inputs(slots, texts, len(own), before[own][:, :0]).astype(np.int8)) for own, slots, texts in sample.blocks(rows)]
+    size = len(model.slots) + before.shape[1] + 1
+    ridge = np.full(size, 0.3)
     ridge[-1] = 1e-6
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(size)
     weights[-1] = np.log(positive / (n - positive))
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (labels - p) - ridge * weights)
+        slope, curve = -ridge * weights, np.diag(ridge)
+        for own, flags in blocks:
+            x = np.hstack([flags, before[own], np.ones((len(own), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (labels[own] - p)
+            curve += (x * (p * (1 - p))[:, None]).T @ x
+        step = np.linalg.solve(curve, slope)
         weights += np.clip(step, -3, 3)
         if np.abs(step).max() < 1e-4:
             break
@@ -106,31 +137,28 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
         own = list(features(texts))
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, own)], dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *own]))
 
-    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(
+    rows = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(
         F.pmod(F.xxhash64(text, F.lit("fold")), F.lit(FOLDS)).alias("_fold"), F.xxhash64(text).alias("_order"),
         *[F.col(c).cast("double").alias(c) for c in categories], slots_of(text).alias("_slots")).toArrow()
-    order = np.argsort(sample["_order"].to_numpy(), kind="stable")  # the same order in every run
-    n, folds = len(sample), sample["_fold"].to_numpy()[order]
-    labels_of = {c: sample[c].to_numpy().astype(float)[order] for c in categories}
-    lists = sample["_slots"].combine_chunks().take(pa.array(order)) if n else pa.array([], pa.list_(pa.int32()))
-    del sample
-    slots, texts = lists.flatten().to_numpy(), np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
+    rows = rows.take(np.argsort(rows["_order"].to_numpy(), kind="stable"))  # the same order in every run
+    n, folds, lists = len(rows), rows["_fold"].to_numpy(), rows["_slots"].combine_chunks()
+    labels_of = {c: rows[c].to_numpy().astype(float) for c in categories}
+    del rows
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False) if n else []
+    sample = Sample(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64))
     before, models = np.zeros((n, 0)), {}
-
-    def fit(rows: np.ndarray) -> LinearModel:
-        own, place = rows[texts], np.cumsum(rows, dtype=np.int32) - 1
-        return fit_linear(slots[own], place[texts[own]], before[rows], labels[rows])
-
     for category in categories:
         labels = labels_of[category]
         known = ~np.isnan(labels)
-        models[category] = fit(known)
+        models[category] = fit_linear(sample, known, before, labels)
         unseen = np.zeros(n)
         for fold in range(FOLDS) if category != categories[-1] else ():
-            rows = folds == fold
-            own, place = rows[texts], np.cumsum(rows, dtype=np.int32) - 1
-            unseen[rows] = fit(known & ~rows).probability(slots[own], place[texts[own]], rows.sum(), before[rows])
+            model = fit_linear(sample, known & (folds != fold), before, labels)
+            for own, slots, texts in sample.blocks(folds == fold):
+                unseen[own] = model.probability(slots, texts, len(own), before[own])
         before = np.column_stack([before, unseen])
+    del sample, lists
+    pa.default_memory_pool().release_unused()
     return models
 
 
