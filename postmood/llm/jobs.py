@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import byte_bpe, decontaminate, filter_audit, html_text, language_id, line_dedup, pseudonyms, token_counts, toxicity
+from postmood.llm import byte_bpe, decontaminate, filter_audit, html_text, language_id, line_dedup, pseudonyms, simhash, token_counts, toxicity
 from postmood.llm.jaccard_join import similar_groups
 from postmood.llm.mixing import mix_sources
 from postmood.llm.staging import staged
@@ -139,6 +139,32 @@ def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None
                       F.sha2(byte_bpe.decoded(F.col("ids"), tokens), 256).alias("decoded_sha256"))
 
 
+def edit_likeness(texts: DataFrame) -> DataFrame:
+    """How alike a text, an edited copy of it and the next text look by their SimHash.
+
+    ``texts`` has doc_id, text, edited, and next_id, the document to compare
+    with. For every hundredth id, n_near tells how many documents have a
+    fingerprint within three bits, itself included.
+    """
+    both = texts.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        F.explode(F.create_map(F.lit(False), "text", F.lit(True), "edited")).alias("is_edited", "text"))
+    prints = simhash.fingerprints(both, ["doc_id", "next_id", "n_chars", "edited_sha256", "is_edited"])
+    of = lambda edited: F.max(F.when(F.col("is_edited") == edited, F.col("bits")))
+    rows = staged(prints.groupBy("doc_id", "next_id", "n_chars", "edited_sha256").agg(
+        of(False).alias("bits"), of(True).alias("edited_bits")), "fingerprints")
+
+    near = simhash.within_radius(rows.where("doc_id % 100 = 0"), rows, 3).join(
+        rows.groupBy(F.col("bits").alias("found")).agg(F.count("*").alias("copies")), "found").groupBy(
+        F.col("query").alias("bits")).agg(F.sum("copies").alias("n_near"))
+    searched = rows.where("doc_id % 100 = 0").join(near, "bits").select("doc_id", "n_near")
+    following = rows.select(F.col("doc_id").alias("next_id"), F.col("bits").alias("next_bits"))
+    return rows.join(following, "next_id").join(searched, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", simhash.as_hex(F.col("bits")).alias("fingerprint"),
+        simhash.as_hex(F.col("edited_bits")).alias("edited_fingerprint"),
+        simhash.likeness(F.col("bits"), F.col("edited_bits")).alias("near_edited"),
+        simhash.likeness(F.col("bits"), F.col("next_bits")).alias("near_next"), "n_near")
+
+
 def run_summary(texts: DataFrame) -> DataFrame:
     """Per document of (doc_id, text, runs): the run with the most repetitions, and digests of all runs and of the text without them."""
     line = F.concat(F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n"), F.lit("\n"))
