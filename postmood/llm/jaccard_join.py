@@ -82,10 +82,12 @@ def similar_groups(
         pairs, hubs = _candidates(posts, direct, percent)
         links = links.unionByName(staged(_verified(pairs, sets, percent).where("linked").select("a", "b"), "similar_pairs"))
         hubs = staged(_verified(hubs, sets, percent, differences=True), "pivot_pairs")
-        if hubs.isEmpty():
-            break
         links = links.unionByName(hubs.where("linked").select("a", "b"))
-        posts = staged(_difference_posts(hubs.select(
+        # Where all texts are near the pivot, they are linked already.
+        apart = hubs.where("NOT linked").select("b").distinct()
+        if apart.isEmpty():
+            break
+        posts = staged(_difference_posts(hubs.join(apart, "b", "left_semi").select(
             F.col("b").alias("world"), F.col("a").alias("id"), "n", "b_n", F.col("linked").alias("near"), "codes"), percent), "difference_posts")
         direct = DIRECT_DIFFERENCES
 
