@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
 DATE = (r"(?<![\w.-])(?:(?:19|20)\d\d(?<first>[-/.])[01]\d\k<first>[0-3]\d|[0-3]?\d(?<last>[-/.])[0-3]?\d\k<last>(?:19|20)\d\d)"
         r"(?!(?!T\d)\w|-|\.\d)")

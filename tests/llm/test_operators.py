@@ -289,3 +289,11 @@ def test_main_text_inside_layout_names():
         for page in (f'<html class="{name}"><body>{inner}{comments}', f'<div class="{name}">{inner}{comments}</div>', f'<div id="{name}"><main><p>{long}</p></main></div>'):
             assert html_text.main_text(page, tree) == long
     assert html_text.main_text(f'<form><article><p>{long}</p></article></form><div class="menu-open"><p>{long}</p></div>', tree) == long
+
+
+def test_address_with_a_very_long_domain(spark):
+    # Addresses made up for the test; a domain has at most 127 parts.
+    texts = ["a@" + "b." * 20_000 + "com", "write to someone@mail.example.com"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", pseudonyms.pseudonymised(F.col("text"), "key").alias("new"))
+    found = {r.id: r.new.text for r in rows.collect()}
+    assert len(found) == 2 and "someone@mail.example.com" not in found[1]
