@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.llm.components import components
@@ -182,12 +182,45 @@ def _apart(percent: int, n: Column) -> Column:
 def _difference_posts(records: DataFrame, percent: int) -> DataFrame:
     """The codes under which texts look for partners by their differences from a pivot.
 
+    Similar texts are about as far from the pivot. So texts that have little in
+    common with it look for each other, and so do the rest; those between are in
+    both. By the triangle inequality of the Jaccard distance no pair is lost.
+    """
+    # Twice the number of codes that a text and the pivot have together; the Jaccard distance is 2 * size / both.
+    records = records.withColumns({"size": F.size("codes"), "most": (_most_apart(percent) + 1).cast("int")})
+    distance, both = F.col("size") * 400, (F.col("n") + F.col("b_n") + F.col("size")) * (100 - percent)
+    return _close_posts(records.where(distance < 5 * both), percent).unionByName(_remote_posts(records.where(distance >= 3 * both)))
+
+
+def _most_apart(percent: int) -> Column:
+    """In how many codes any similar set can differ from one of n codes, both directions counted."""
+    return F.floor(F.col("n") * (100 - percent) / percent)
+
+
+def _remote_posts(records: DataFrame) -> DataFrame:
+    """Posts of texts that have little in common with the pivot: their first codes, those that the pivot lacks before the others.
+
+    Two similar texts differ in fewer codes than each of them posts, so they meet.
+    """
+    key = ["world", "id"]
+    first = records.select(*key, "near", "n", "size", "most", F.posexplode(F.slice("codes", 1, F.col("most"))).alias("rank", "code"))
+    counts = first.groupBy("world", "code").count().where("count > 1").select("world", "code")
+    shared = first.join(counts, ["world", "code"], "left_semi")
+    # Hashed again, so that the codes don't meet those of texts close to the pivot, which are in another order.
+    return shared.select(*key, "near", F.lit(1).alias("need"), (F.count("*").over(Window.partitionBy(*key)) / F.col("most")).alias("share"),
+                         F.xxhash64("code").alias("code"), "n", "size", "rank", F.lit(False).alias("deep"))
+
+
+def _close_posts(records: DataFrame, percent: int) -> DataFrame:
+    """Posts of texts that have much in common with the pivot.
+
     Each text's codes are ranked by how many differences have them, rarest
     first. If two texts are similar, their differences differ in few codes, so
     they share a known number, and the first shared one is early in both
-    rankings. A text far from the pivot has many differences. So its partners,
-    near or far, find it within the first half of their codes or so (the rest is
-    ``deep``); only towards near ones it has to look further itself.
+    rankings. A text that isn't linked with the pivot has many differences. So
+    its partners, near or far, find it within the first half of their codes or
+    so (the rest is ``deep``); only towards near ones it has to look further
+    itself.
     """
     key = ["world", "id"]
     codes = records.select(*key, F.explode("codes").alias("code"))
@@ -195,12 +228,12 @@ def _difference_posts(records: DataFrame, percent: int) -> DataFrame:
     shared = codes.join(counts, ["world", "code"]).groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("count", "code"))).alias("shared"))
     # A partner far from the pivot has at least one difference more than similar sets of both sizes can have.
     longer = F.greatest(F.lit(0), F.ceil((F.col("n") - F.col("b_n")) * (100 - percent) / (100 + percent)))
-    ranked = records.withColumn("size", F.size("codes")).drop("codes").join(shared, key).withColumns({
+    ranked = records.drop("codes").join(shared, key).withColumns({
         "half": (F.floor((F.col("size") - 1 + longer) / 2) + 1).cast("int"),
-        "most": F.when(~F.col("near"), F.floor(F.col("n") * (100 - percent) / percent) + 1).otherwise(0).cast("int"),
         "share": F.size("shared") / F.col("size")})
     posts = ranked.select(*key, "near", F.lit(1).alias("need"), "share", "n", "size", "half", "most", F.posexplode("shared").alias("at", "code")).withColumn(
-        "rank", F.col("size") - F.round(F.col("share") * F.col("size")).cast("int") + F.col("at")).where(F.col("rank") < F.greatest("half", "most"))
+        "rank", F.col("size") - F.round(F.col("share") * F.col("size")).cast("int") + F.col("at")).where(
+        F.col("rank") < F.when(F.col("near"), F.col("half")).otherwise(F.col("most")))
     return posts.select(*key, "near", "need", "share", "code.code", "n", "size", "rank", (F.col("rank") >= F.col("half")).alias("deep"))
 
 
@@ -240,4 +273,4 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool
     if not differences:
         return both.select("a", "b", linked)
     lacking = F.transform(F.array_except("b_codes", "a_codes"), lambda code: F.bitwise_not(code))
-    return both.select("a", "b", "n", "b_n", linked, F.array_sort(F.concat(F.array_except("a_codes", "b_codes"), lacking)).alias("codes"))
+    return both.select("a", "b", "n", "b_n", linked, F.concat(F.array_except("a_codes", "b_codes"), lacking).alias("codes"))
