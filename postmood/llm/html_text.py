@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,6 +111,7 @@ def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order: character references decoded, white space turned into single spaces."""
     found: list[Block] = []
     open_elements: list[tuple[str, bool, int]] = []  # name, in an article, how surely beside it
+    open_names: Counter[str] = Counter()
     article_seen = False
     parts: list[str] = []
     links: list[str] = []
@@ -153,12 +155,14 @@ def blocks_of(page: str) -> list[Block]:
         elif name in BLOCK:
             end_block()
             if closing:
-                if any(name == other for other, _, _ in open_elements):
-                    while open_elements.pop()[0] != name:
-                        pass
+                if open_names[name]:
+                    while (ended := open_elements.pop()[0]) != name:
+                        open_names[ended] -= 1
+                    open_names[name] -= 1
             elif name not in VOID:
                 if open_elements and open_elements[-1][0] == "p":
                     open_elements.pop()
+                    open_names["p"] -= 1
                 _, article, beside = open_elements[-1] if open_elements else ("", False, 0)
                 names = " ".join(filter(None, (x for found_names in _NAMES.findall(attributes) for x in found_names)))
                 own = name in ("article", "main") or bool(ARTICLE.search(names))
@@ -166,6 +170,7 @@ def blocks_of(page: str) -> list[Block]:
                 if name == "main" or (own and beside == MAYBE) or (name == "article" and beside == LIKELY and not article_seen):
                     beside = 0
                 article_seen |= own and beside == 0
+                open_names[name] += 1
                 open_elements.append((name, article or own, max(beside, beside_mark(name, names, article))))
     end_block()
     return found
