@@ -45,9 +45,9 @@ def personal_values(text: Column) -> Column:
     numbers, so every place where one could begin is tried. Digits in an unusual
     grouping count as a card number only if there is no printed one among them.
     """
-    printed = F.filter(F.regexp_extract_all(text, F.lit(rf"(?<![\w.])(?=({PRINTED_CARD}))\d"), F.lit(1)), _valid_card)
-    grouped = F.filter(F.regexp_extract_all(text, F.lit(GROUPED_CARD), F.lit(0)), _valid_card)
-    other = F.filter(grouped, lambda value: ~F.exists(printed, lambda card: F.contains(value, card)))
+    printed_in = lambda value: F.filter(F.regexp_extract_all(value, F.lit(rf"(?<![\w.])(?=({PRINTED_CARD}))\d"), F.lit(1)), _valid_card)
+    printed = printed_in(text)
+    other = F.filter(F.regexp_extract_all(text, F.lit(GROUPED_CARD), F.lit(0)), lambda value: _valid_card(value) & (F.size(printed_in(value)) == 0))
     one_of = lambda cards: F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<![\w.])(?:"), F.array_join(F.array_distinct(cards), "|"), F.lit(r")(?!\w|\.\d)")))
     return F.concat_ws("|", F.lit(EMAIL), one_of(printed), F.lit("|".join([IP_ADDRESS, DATE, PHONE])), one_of(other))
 
@@ -159,11 +159,15 @@ def pseudonymised(text: Column, key: str) -> Column:
     ``key`` is secret: who has it can undo the pseudonyms. Null stays null.
     """
     def replaced(pattern: Column) -> Column:
-        found = F.regexp_extract_all(text, pattern, F.lit(0))
-        new = F.transform(found, lambda value: pseudonym(value, key))
-        joined = F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-        changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x))
-        return F.struct(joined.alias("text"), F.size(found).alias("found"), changed.alias("changed"))
+        values = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
+
+        def joined(values: Column) -> Column:
+            pieces = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.concat(gap, F.coalesce(value["new"], F.lit(""))))
+            changed = F.size(F.filter(values, lambda value: value["old"] != value["new"]))
+            return F.struct(F.array_join(pieces, "").alias("text"), F.size(values).alias("found"), changed.alias("changed"))
+
+        # Bound to a name, so that each pseudonym is worked out once.
+        return F.get(F.transform(F.array(values), joined), 0)
 
     unchanged = F.struct(text.alias("text"), F.lit(0).alias("found"), F.lit(0).alias("changed"))
     return F.when(text.rlike("[0-9@]"), F.get(F.transform(F.array(personal_values(text)), replaced), 0)).otherwise(unchanged)

@@ -1,6 +1,7 @@
 """Text operators against plain Python on small made-up texts, with null, empty, repeated and long ones."""
 
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -43,7 +44,7 @@ def empty(docs):
     return docs.where("doc_id < 0")
 
 
-def test_similar_groups_equal_brute_force(docs, texts):
+def assert_groups_equal_brute_force(docs, texts):
     sets = {}
     for i, t in enumerate(texts):
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER))
@@ -55,9 +56,27 @@ def test_similar_groups_equal_brute_force(docs, texts):
             group = {i: low if g == high else g for i, g in group.items()}
     found = similar_groups(docs, width=4, percent=85).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    return group
+
+
+def test_similar_groups_equal_brute_force(docs, texts):
+    assert_groups_equal_brute_force(docs, texts)
     assert similar_groups(empty(docs)).count() == 0
 
 
+def test_similar_texts_at_every_distance_from_a_pivot(spark):
+    # All share a passage, of which they keep more or less; each has a copy with a few words changed.
+    passage, texts = prose(160).split(), []
+    for k in range(60):
+        words = passage[:160 - 2 * k] + prose(10 + 3 * k).split()
+        texts.append(" ".join(words))
+        for i in RANDOM.integers(0, len(words), 1 + k % 3):
+            words[i] = f"changed{i}"
+        texts.append(" ".join(words))
+    group = assert_groups_equal_brute_force(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+    assert 20 < len(set(group.values())) < 100
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     found = {r["id"]: r["component"] for r in components(links).collect()}
@@ -297,3 +316,21 @@ def test_address_with_a_very_long_domain(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", pseudonyms.pseudonymised(F.col("text"), "key").alias("new"))
     found = {r.id: r.new.text for r in rows.collect()}
     assert len(found) == 2 and "someone@mail.example.com" not in found[1]
+
+
+def test_text_of_many_card_numbers(spark):
+    # Numbers made up for the test; one in ten has a right check digit.
+    numbers = [f"4{i:015d}" for i in range(20_000)]
+    text = spark.createDataFrame([(" , ".join(numbers),)], "text string")
+    started = time.monotonic()
+    new = text.select(pseudonyms.pseudonymised(F.col("text"), "made-up key").alias("new")).first()["new"]
+    assert new["found"] == 2000 and len(new["text"].split(" , ")) == len(numbers)
+    assert time.monotonic() - started < 60
+
+
+def test_page_of_many_open_elements():
+    tree = html_text.fit_tree(html_text.LABELLED_BLOCKS)
+    long = "Many words make up a paragraph of the article that this page is about, and they go on for some time."
+    started = time.monotonic()
+    assert html_text.main_text("<div>" * 40_000 + "</p>" * 40_000 + f"<article><p>{long}</p></article>", tree) == long
+    assert time.monotonic() - started < 20
