@@ -8,6 +8,7 @@ nothing is shuffled. A hash that is found is verified on the words themselves.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,42 +19,57 @@ from postmood.llm.staging import staged
 from postmood.llm.words import ALNUM, window_hashes, words_of
 
 #: Characters of benchmark text whose windows are sent to every task at a time.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 10_000_000
 
 _FIELDS = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("runs", pa.list_(pa.int64())), ("clean", pa.string())]
 _HITS = "n_words long, n_hit long, items array<string>, runs array<long>, clean string"
 
 
 class Windows:
-    """The windows of benchmark items, by length, hash and exact words."""
+    """The windows of benchmark items by length and hash, in arrays that take about 40 bytes for each benchmark word."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], width: int):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
-        hashes = defaultdict(list)
-        at = 0
-        for words in words_of(pa.array([text for _, text in items], pa.string()), ALNUM):
-            for a, b in zip(words.bounds[:-1], words.bounds[1:]):
-                n = int(min(width, b - a))
-                if n:
-                    hashes[n].append(window_hashes(words.hashes[a:b], n))
-                    for i in range(a, b - n + 1):
-                        self.items[words.text(i, n)].update([items[at][0]] if items[at][0] is not None else [])
-                at += 1
-        self.hashes = {n: np.unique(np.concatenate(found)) for n, found in hashes.items()}
-        self.maybe = {}
-        for n, found in self.hashes.items():
+        self.ids = [item for item, _ in items]
+        slices = list(words_of(pa.array([text for _, text in items], pa.string()), ALNUM))
+        before = np.cumsum([0, *(len(words.data) for words in slices)])
+        joined = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
+        self.data = joined([words.data for words in slices], np.uint8)
+        self.start = joined([words.start + at for words, at in zip(slices, before)], np.int32)
+        self.end = joined([words.end + at for words, at in zip(slices, before)], np.int32)
+        hashes = joined([words.hashes for words in slices], np.uint64)
+        sizes = joined([np.diff(words.bounds) for words in slices], np.int64)
+        item_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.hashes, self.places, self.maybe = {}, {}, {}
+        for n in np.unique(np.minimum(sizes[sizes > 0], width)).tolist():
+            codes = window_hashes(hashes, n)
+            # Windows shorter than ``width`` are whole items.
+            first = np.flatnonzero((item_of[:len(codes)] == item_of[n - 1:]) & ((n == width) | (sizes[item_of[:len(codes)]] == n)))
+            first = first[np.argsort(codes[first])]
+            self.hashes[n] = codes[first]
+            self.places[n] = first.astype(np.int32), item_of[first]
             self.maybe[n] = np.zeros(1 << 20, dtype=bool)
-            self.maybe[n][found & np.uint64((1 << 20) - 1)] = True
+            self.maybe[n][self.hashes[n] & np.uint64((1 << 20) - 1)] = True
 
     def find(self, hashes: np.ndarray, n: int) -> np.ndarray:
         """Positions in ``hashes`` that may start a window of ``n`` words."""
         near = np.flatnonzero(self.maybe[n][hashes & np.uint64((1 << 20) - 1)])
-        return near[np.isin(hashes[near], self.hashes[n])]
+        at = np.searchsorted(self.hashes[n], hashes[near])
+        return near[self.hashes[n][np.minimum(at, len(self.hashes[n]) - 1)] == hashes[near]]
+
+    def items(self, code: np.uint64, n: int) -> dict[bytes, set[str]]:
+        """The windows with this hash, each with the ids of its items."""
+        a, b = np.searchsorted(self.hashes[n], code), np.searchsorted(self.hashes[n], code, side="right")
+        found = defaultdict(set)
+        for first, item in zip(*(places[a:b].tolist() for places in self.places[n])):
+            window = b" ".join(self.data[i:j].tobytes() for i, j in zip(self.start[first:first + n], self.end[first:first + n]))
+            found[window].update([self.ids[item]] if self.ids[item] is not None else [])
+        return found
 
 
 def scan(column: pa.Array, windows: Windows, before: list[dict | None]) -> pa.Array:
     """The hits of each text, added to those found before."""
     out = []
+    known = cache(windows.items)
     for words in words_of(column, ALNUM):
         hit = np.zeros(len(words.start), dtype=bool)
         items = defaultdict(set)
@@ -64,9 +80,10 @@ def scan(column: pa.Array, windows: Windows, before: list[dict | None]) -> pa.Ar
                 for first, end in zip(old["runs"][::2], old["runs"][1::2]):
                     hit[words.bounds[row] + first:words.bounds[row] + end] = True
         for n in windows.hashes:
-            for i in windows.find(window_hashes(words.hashes, n), n):
+            codes = window_hashes(words.hashes, n)
+            for i in windows.find(codes, n):
                 row = int(np.searchsorted(words.bounds, i, side="right")) - 1
-                if i + n <= words.bounds[row + 1] and (found := windows.items.get(words.text(i, n))) is not None:
+                if i + n <= words.bounds[row + 1] and (found := known(codes[i], n).get(words.text(i, n))) is not None:
                     hit[i:i + n] = True
                     items[row] |= found
         total = np.concatenate([[0], np.cumsum(hit)])

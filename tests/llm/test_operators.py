@@ -1,11 +1,13 @@
 """Text operators against plain Python on small made-up texts, with null, empty, repeated and long ones."""
 
+import pickle
 import re
 import time
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,14 @@ def test_benchmark_hits_equal_brute_force(spark, docs, texts, block_chars):
         assert row["clean"] is None or len(words(row["clean"])) == len(w) - len(hit)
 
 
+def test_benchmark_windows_take_little_memory():
+    items = [(str(i), prose(1000, 10**6)) for i in range(300)]
+    windows = decontaminate.Windows(items, 13)
+    assert len(pickle.dumps(windows)) < 45 * 300_000 + 2_000_000
+    text = items[7][1].split()
+    assert decontaminate.scan(pa.array([" ".join(text[5:40]), " ".join(text[:12])]), windows, []).to_pylist()[0]["items"] == ["7"]
+
+
 @pytest.mark.parametrize("filter_keys", [10**6, 0])
 def test_repeated_lines_and_reversal(spark, filter_keys):
     rows = ["Menu \nown 1\n\nown 1", "menu\nown 2", "\tMENU\nown 3\nmenu", None, "", "own 4\r"]
