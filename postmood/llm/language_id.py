@@ -30,8 +30,9 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of 1 to 3 letters of a text and their counts. Other characters separate words, whose edges count as a character.
+    """The n-grams of 1 to 3 characters of a text's words and their counts. Words are runs of letters; each of their edges counts as a character.
 
+    No n-gram reaches into the next word, so texts that are counted together don't change each other's.
     A long text is counted slice by slice; the last characters of a slice go on into the next.
     """
     text, before = text.lower(), np.zeros(0, dtype=np.int64)
@@ -43,10 +44,15 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
         new = np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0)])
         new[:len(before)] = True
         points = points[new]
-        grams, codes = [points[len(before):][points[len(before):] != 0]], points
+        grams = [points[len(before):][points[len(before):] != 0]]
+        # An edge is written as 1, so that an n-gram at the start of a word isn't taken for the shorter one after its edge.
+        codes = marked = np.maximum(points, 1)
+        in_word = np.ones(len(points), dtype=bool)
         for n in range(2, LONGEST + 1):
-            codes = (codes[:-1] << 21) | points[n - 1:]
-            grams.append(codes[max(0, len(before) - n + 1):])
+            codes = (codes[:-1] << 21) | marked[n - 1:]
+            in_word = in_word[:-1] & ((points[n - 2:-1] != 0) | (n == 2))
+            first = max(0, len(before) - n + 1)
+            grams.append(codes[first:][in_word[first:]])
         own = np.unique(np.concatenate(grams), return_counts=True)
         total = own if not start else summed(*map(np.concatenate, zip(total, own)))
         before = points[1 - LONGEST:]

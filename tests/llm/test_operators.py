@@ -3,12 +3,13 @@
 import pickle
 import re
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from postmood.llm import decontaminate, html_text, language_id, line_dedup, mixing, pseudonyms, simhash, token_counts, toxicity
@@ -132,6 +133,19 @@ def test_repeated_lines_and_reversal(spark, filter_keys):
     assert not any(any(r["table"]) for r in after)
 
 
+@pytest.mark.parametrize("filter_keys", [10**6, 0])
+def test_repeated_lines_equal_a_plain_count(spark, filter_keys):
+    some = ["", " ", "One", " one\t", "é", "É", "a b", "a  b", *(f"line {i}" for i in range(40))]
+    rows = [[some[k] for k in RANDOM.integers(0, len(some), RANDOM.integers(1, 12))] for _ in range(150)]
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
+    shared = Counter(k for own in rows for k in set(map(key, own)) if k)
+    docs = spark.createDataFrame([(i, "\n".join(own)) for i, own in enumerate(rows)], "id int, text string")
+    flagged = line_dedup.flag_repeated_lines(docs, line_dedup.line_counts(docs), "marks", min_docs=20, filter_keys=filter_keys)
+    expected = [[shared[key(line)] >= 20 for line in own] for own in rows]
+    assert {r["id"]: r["marks"] for r in flagged.collect()} == dict(enumerate(expected))
+    assert any(map(any, expected)) and not all(map(all, expected))
+
+
 def test_many_repeated_lines_are_tested_in_their_shards(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 8)
     built, build = [], line_dedup.build_filters
@@ -184,6 +198,21 @@ def test_fingerprints_and_radius_search(spark, docs, texts):
     assert near == {(a, b): apart(a, b) for a in set(values) for b in set(values) if apart(a, b) <= 3}
 
 
+def test_fingerprints_equal_a_plain_vote(spark, docs, texts):
+    def plain(text):
+        words = re.split(r"[\x20\x09-\x0D]+", (text or "").lower().strip(" \t\n\x0b\x0c\r"))
+        votes = [0] * 64
+        for i in range(max(1, len(words) - 4)):
+            term = 42
+            for word in words[i:i + 5]:
+                term = xxhash.xxh64_intdigest(word.encode(), seed=term)
+            votes = [v + (1 if term >> b & 1 else -1) for b, v in enumerate(votes)]
+        return f"{sum(1 << b for b, v in enumerate(votes) if v > 0):016x}"
+
+    found = simhash.fingerprints(docs, ["doc_id"]).select("doc_id", simhash.as_hex(F.col("bits"))).collect()
+    assert dict(map(tuple, found)) == {i: plain(t) for i, t in enumerate(texts)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal values made up for the test.
     text = "Pay 4111 1111 1111 1111, or 4111-1111-1111-1111. Bob.7@mail.example.com from 10.20.30.40 on 2024-02-29; +1 (212) 555-0187; v1.2.3.4.5; 4111111111111112"
@@ -236,6 +265,37 @@ def test_languages(spark):
     assert [found[i]["lang"] for i in range(1, 7)] == ["aa", "bb", "und", "und", "und", "und"] and all(0 <= p["score"] <= 1 for p in found.values())
 
 
+def test_ngrams_of_a_text_cut_anywhere(monkeypatch):
+    text = "Ein Satz,  zwei é ж!! " * 3 + "x"
+    whole = dict(zip(*map(list, language_id.ngrams(text))))
+    for size in range(1, 12):
+        monkeypatch.setattr(language_id, "SLICE", size)
+        assert dict(zip(*map(list, language_id.ngrams(text)))) == whole
+
+
+def test_languages_equal_plain_out_of_place_distances(spark):
+    def profile(texts):
+        found = Counter()
+        for word in "".join(c if c.isalpha() else " " for c in " ".join(texts).lower()).split():
+            found.update(g for n in (1, 2, 3) for g in (f" {word} "[i:i + n] for i in range(len(word) + 3 - n)) if g != " ")
+        code = lambda gram: sum((1 if c == " " else ord(c)) << 21 * k for k, c in enumerate(reversed(gram)))
+        return sorted(found, key=lambda g: (-found[g], code(g)))[:300]
+
+    def words(letters):
+        return " ".join("".join(RANDOM.choice(list(letters), RANDOM.integers(1, 7))) for _ in range(80))
+
+    rows = [(lang, words(letters)) for lang, letters in {"aa": "abcdeé", "bb": "cdefgh", "cc": "efghiж"}.items() for _ in range(6)]
+    known = {lang: profile([t for own, t in rows if own == lang]) for lang in ("aa", "bb", "cc")}
+    asked = [words("abcdefgh"), words("efgi"), "Ab, é!", "c", words("cdef") * 30]
+    profiles = language_id.language_profiles(spark.createDataFrame(rows, "lang string, text string"))
+    texts = spark.createDataFrame(list(enumerate(asked)), "id int, text string")
+    found = {r["id"]: r["p"] for r in texts.select("id", language_id.language_of(F.col("text"), profiles).alias("p")).collect()}
+    for i, text in enumerate(asked):
+        own = profile([text])
+        scores = {lang: 1 - sum(min(300, abs(ranks.index(g) - k)) if g in ranks else 300 for k, g in enumerate(own)) / (300 * len(own)) for lang, ranks in known.items()}
+        assert found[i]["lang"] == max(scores, key=scores.get) and found[i]["score"] == pytest.approx(max(scores.values()))
+
+
 def test_token_counts_equal_word_by_word(tmp_path, spark):
     import base64
 
