@@ -2,11 +2,9 @@
 
 Two texts that are similar enough differ in a bounded number of shingles, so
 if every text posts its first few shingles in one global order, similar texts
-meet at a shared one (prefix filtering). The prefix of each text adapts to its
-estimated candidate cost: shingles that many texts share are skipped and the
-prefix is lengthened by as many, and a text with many estimated candidates
-lengthens it further and then asks for several shared shingles before a pair
-is verified on the full sets.
+meet at a shared one (prefix filtering). The order starts with the shingles
+that the fewest texts have, so texts that aren't similar rarely meet, and where
+two meet tells how many shingles they can still share (position filtering).
 
 Some texts have too few uncommon shingles for that: mostly the members of
 large groups of near copies. Comparing all of their pairs would grow with the
@@ -24,17 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.components import components
 from postmood.llm.staging import staged
 from postmood.llm.words import NOT_SPACE, mix, window_hashes, words_of
 
-#: Texts sharing a shingle up to which their pairs are compared directly.
-DIRECT = 12
-#: The same for differences from a pivot, of which most pairs are ruled out by where they share their first code.
-DIRECT_DIFFERENCES = 128
+#: Texts sharing a code up to which they are compared directly; most of their pairs are ruled out by where they share it.
+DIRECT = 128
 #: Places to which the copies of a text are dealt.
 PLACES = 16
 #: Rows of ids or codes up to which they are sent to every task (16 bytes each).
@@ -75,11 +71,11 @@ def similar_groups(
     sets = staged(_shingle_sets(texts.join(active, "id", "left_semi").dropDuplicates(["id"]), width), "shingle_sets").select("id", "n", "codes")
 
     links = twins
-    records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.lit(False).alias("near"), "codes",
-                          _misses(percent).alias("miss"))
-    posts, direct = staged(_posts(records, DIRECT), "shingle_posts"), DIRECT
+    records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.col("n").alias("size"), F.lit(False).alias("near"), "codes",
+                          (_misses(percent) + 1).alias("most"))
+    posts = staged(_first_posts(records), "shingle_posts")
     while True:
-        pairs, hubs = _candidates(posts, direct, percent)
+        pairs, hubs = _candidates(posts, percent)
         links = links.unionByName(staged(_verified(pairs, sets, percent).where("linked").select("a", "b"), "similar_pairs"))
         hubs = staged(_verified(hubs, sets, percent, differences=True), "pivot_pairs")
         links = links.unionByName(hubs.where("linked").select("a", "b"))
@@ -89,7 +85,6 @@ def similar_groups(
             break
         posts = staged(_difference_posts(hubs.join(apart, "b", "left_semi").select(
             F.col("b").alias("world"), F.col("a").alias("id"), "n", "b_n", F.col("linked").alias("near"), "codes"), percent), "difference_posts")
-        direct = DIRECT_DIFFERENCES
 
     found = components(links)
     return heads.select("id", "n").distinct().join(found, "id", "left").select(
@@ -140,38 +135,28 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int | None = None) -> D
     return texts.mapInArrow(sets, "id long, n int, digest binary, codes array<long>")
 
 
-def _posts(records: DataFrame, direct: int) -> DataFrame:
-    """The codes under which each record looks for partners, in the adaptive prefix scheme.
+def _ranked(records: DataFrame) -> DataFrame:
+    """Records with the codes that others of their world have too, rarest first, as ``shared`` instead of ``codes``.
 
-    ``need`` is the number of shared codes that a partner must have; ``share``
-    tells how central the record is: the part of its codes that are common.
+    ``alone`` is the number of other codes, which rank before these; ``share``
+    tells how central the record is: the part of its codes that are shared.
     """
     key = ["world", "id"]
-    lists = staged(records.select("world", F.explode("codes").alias("code")).groupBy("world", "code").count().where("count > 1"), "shared_codes")
-    prefix = records.select(*key, F.explode(F.slice("codes", 1, F.col("miss") + 1)).alias("code"))
-    cost = prefix.join(lists, ["world", "code"]).groupBy(*key).agg(F.sum("count").alias("cost"))
-    return _chosen(records, cost, lists.where(F.col("count") > direct).select("world", "code"))
+    codes = records.select(*key, F.explode("codes").alias("code"))
+    counts = staged(codes.groupBy("world", "code").count().where("count > 1"), "shared_codes")
+    shared = codes.join(counts, ["world", "code"]).groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("count", "code"))).alias("shared"))
+    return records.drop("codes").join(shared, key).withColumns({
+        "alone": F.col("size") - F.size("shared"), "share": F.size("shared") / F.col("size")})
 
 
-def _chosen(records: DataFrame, cost: DataFrame, common: DataFrame) -> DataFrame:
-    """The posts of each record if ``common`` codes are skipped where enough others are left."""
-    key = ["world", "id"]
-    own = records.select(*key, F.explode("codes").alias("code")).join(_sent(common), ["world", "code"]).groupBy(*key).agg(F.collect_list("code").alias("common"))
-    # Both are joined at once, so that the records, with all of their codes, are shuffled once.
-    rare = records.join(cost.join(own, key, "full"), key, "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>"))).withColumns({
-        "rare": F.array_except("codes", "common"),
-        # A text with many candidates asks for half as many shared codes again as it may lack.
-        "more": F.when(F.col("cost") > F.col("miss") + 1, F.floor(F.col("miss") / 2)).otherwise(0).cast("int")})
-    chosen = rare.withColumn("spare", F.size("rare") - F.col("miss") - 1).withColumn("need", F.when(F.col("spare") < 0, 1).otherwise(
-        1 + F.least("more", "spare"))).withColumn(
-        "posted", F.when(F.col("spare") < 0, F.concat("rare", F.array_intersect(F.slice("codes", 1, F.col("miss") + 1), "common")))
-        .otherwise(F.slice("rare", 1, F.col("miss") + F.col("need"))))
-    # The share is computed first, so that the rows made from a record don't each carry all of its codes.
-    chosen = chosen.select(*key, "near", "need", (F.size("common") / F.size("codes")).alias("share"), "posted")
-    # No list is empty. A plain explode would check that first, by working out the nested expressions above many times over.
-    unknown = F.lit(None).cast("int")
-    return chosen.select(*key, "near", "need", "share", F.explode_outer("posted").alias("code"),
-                         unknown.alias("n"), unknown.alias("size"), unknown.alias("rank"), F.lit(False).alias("deep"))
+def _first_posts(records: DataFrame) -> DataFrame:
+    """The codes under which each record looks for partners: its first ``most`` ones, rarest first.
+
+    Two similar texts lack fewer of each other's codes than each of them posts, so they meet.
+    """
+    first = F.slice("shared", 1, F.greatest(F.lit(0), F.col("most") - F.col("alone")))
+    return _ranked(records).select("world", "id", "near", "share", "n", "size", "alone", F.posexplode(first).alias("at", "code")).select(
+        "world", "id", "near", "share", "code.code", "n", "size", (F.col("alone") + F.col("at")).alias("rank"), F.lit(False).alias("deep"))
 
 
 def _apart(percent: int, n: Column) -> Column:
@@ -189,7 +174,9 @@ def _difference_posts(records: DataFrame, percent: int) -> DataFrame:
     # Twice the number of codes that a text and the pivot have together; the Jaccard distance is 2 * size / both.
     records = records.withColumns({"size": F.size("codes"), "most": (_most_apart(percent) + 1).cast("int")})
     distance, both = F.col("size") * 400, (F.col("n") + F.col("b_n") + F.col("size")) * (100 - percent)
-    return _close_posts(records.where(distance < 5 * both), percent).unionByName(_remote_posts(records.where(distance >= 3 * both)))
+    # Remote codes are hashed again, so that they don't meet those of texts close to the pivot, which are in another order.
+    remote = _first_posts(records.where(distance >= 3 * both)).withColumn("code", F.xxhash64("code"))
+    return _close_posts(records.where(distance < 5 * both), percent).unionByName(remote)
 
 
 def _most_apart(percent: int) -> Column:
@@ -197,20 +184,6 @@ def _most_apart(percent: int) -> Column:
     return F.floor(F.col("n") * (100 - percent) / percent)
 
 
-def _remote_posts(records: DataFrame) -> DataFrame:
-    """Posts of texts that have little in common with the pivot: their first codes, those that the pivot lacks before the others.
-
-    Two similar texts differ in fewer codes than each of them posts, so they meet.
-    """
-    key = ["world", "id"]
-    first = records.select(*key, "near", "n", "size", "most", F.posexplode(F.slice("codes", 1, F.col("most"))).alias("rank", "code"))
-    counts = first.groupBy("world", "code").count().where("count > 1").select("world", "code")
-    shared = first.join(counts, ["world", "code"], "left_semi")
-    # Hashed again, so that the codes don't meet those of texts close to the pivot, which are in another order.
-    return shared.select(*key, "near", F.lit(1).alias("need"), (F.count("*").over(Window.partitionBy(*key)) / F.col("most")).alias("share"),
-                         F.xxhash64("code").alias("code"), "n", "size", "rank", F.lit(False).alias("deep"))
-
-
 def _close_posts(records: DataFrame, percent: int) -> DataFrame:
     """Posts of texts that have much in common with the pivot.
 
@@ -222,22 +195,15 @@ def _close_posts(records: DataFrame, percent: int) -> DataFrame:
     so (the rest is ``deep``); only towards near ones it has to look further
     itself.
     """
-    key = ["world", "id"]
-    codes = records.select(*key, F.explode("codes").alias("code"))
-    counts = staged(codes.groupBy("world", "code").count().where("count > 1"), "shared_codes")
-    shared = codes.join(counts, ["world", "code"]).groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("count", "code"))).alias("shared"))
     # A partner far from the pivot has at least one difference more than similar sets of both sizes can have.
     longer = F.greatest(F.lit(0), F.ceil((F.col("n") - F.col("b_n")) * (100 - percent) / (100 + percent)))
-    ranked = records.drop("codes").join(shared, key).withColumns({
-        "half": (F.floor((F.col("size") - 1 + longer) / 2) + 1).cast("int"),
-        "share": F.size("shared") / F.col("size")})
-    posts = ranked.select(*key, "near", F.lit(1).alias("need"), "share", "n", "size", "half", "most", F.posexplode("shared").alias("at", "code")).withColumn(
-        "rank", F.col("size") - F.round(F.col("share") * F.col("size")).cast("int") + F.col("at")).where(
-        F.col("rank") < F.when(F.col("near"), F.col("half")).otherwise(F.col("most")))
-    return posts.select(*key, "near", "need", "share", "code.code", "n", "size", "rank", (F.col("rank") >= F.col("half")).alias("deep"))
+    ranked = _ranked(records).withColumn("half", (F.floor((F.col("size") - 1 + longer) / 2) + 1).cast("int"))
+    posts = ranked.select("world", "id", "near", "share", "n", "size", "alone", "half", "most", F.posexplode("shared").alias("at", "code")).withColumn(
+        "rank", F.col("alone") + F.col("at")).where(F.col("rank") < F.when(F.col("near"), F.col("half")).otherwise(F.col("most")))
+    return posts.select("world", "id", "near", "share", "code.code", "n", "size", "rank", (F.col("rank") >= F.col("half")).alias("deep"))
 
 
-def _candidates(posts: DataFrame, direct: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _candidates(posts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) from short lists of a code, and (member, pivot) pairs from long ones.
 
     Records near their pivot are linked through it already, so lists of only such records are left out.
@@ -250,13 +216,12 @@ def _candidates(posts: DataFrame, direct: int, percent: int) -> tuple[DataFrame,
         "count", F.when(F.col("near_ones") > 0, F.col("all")).otherwise(F.col("far_ones"))).where("count > 1 AND near_ones < all")
     posts = posts.join(lists.where("near_ones = 0").select("world", "code", F.lit(True).alias("only_far")), ["world", "code"], "left").where(
         "NOT deep OR only_far IS NULL")
-    short = posts.join(lists.where(F.col("count") <= direct).select("world", "code"), ["world", "code"], "left_semi")
-    side = lambda name: short.select("world", "code", *[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "near", "need", "n", "size", "rank")])
+    short = posts.join(lists.where(F.col("count") <= DIRECT).select("world", "code"), ["world", "code"], "left_semi")
+    side = lambda name: short.select("world", "code", *[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "near", "n", "size", "rank")])
     shared = F.ceil((F.col("a_size") + F.col("b_size") - _apart(percent, F.col("a_n") + F.col("b_n"))) / 2)
     early = (F.col("a_rank") + shared <= F.col("a_size")) & (F.col("b_rank") + shared <= F.col("b_size"))
-    pairs = side("a").join(side("b"), ["world", "code"]).where("a > b AND NOT (a_near AND b_near)").where(F.coalesce(early, F.lit(True))).groupBy(
-        "world", "a", "b").agg(F.count("*").alias("met"), F.min(F.least("a_need", "b_need")).alias("need")).where("met >= need").select("a", "b").distinct()
-    hubs = posts.join(lists.where(F.col("count") > direct).select("world", "code", (-F.col("centre.id")).alias("b")), ["world", "code"])
+    pairs = side("a").join(side("b"), ["world", "code"]).where("a > b AND NOT (a_near AND b_near)").where(early).select("a", "b").distinct()
+    hubs = posts.join(lists.where(F.col("count") > DIRECT).select("world", "code", (-F.col("centre.id")).alias("b")), ["world", "code"])
     return pairs, hubs.where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 

@@ -12,9 +12,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from postmood.llm import decontaminate, html_text, language_id, line_dedup, mixing, pseudonyms, simhash, token_counts, toxicity
+from postmood.llm import decontaminate, html_text, jaccard_join, language_id, line_dedup, mixing, pseudonyms, simhash, token_counts, toxicity
 from postmood.llm.components import components
 from postmood.llm.jaccard_join import similar_groups
+from postmood.llm.staging import staged
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 RANDOM = np.random.default_rng(7)
@@ -80,6 +81,19 @@ def test_similar_texts_at_every_distance_from_a_pivot(spark):
     assert 20 < len(set(group.values())) < 100
 
 
+def test_texts_of_shared_passages_are_compared_without_pivots(spark, monkeypatch):
+    # Each passage is in about 40 texts, which have little else in common; every tenth text has a copy with a word changed.
+    passages, texts, steps, order = [" ".join(f"p{i}w{j}" for j in range(25)) for i in range(60)], [], [], np.random.default_rng(3)
+    for k in range(200):
+        texts.append(" ".join(passages[i] for i in order.permutation(60)[:12]))
+        if k % 10 == 0:
+            texts.append(texts[-1].replace(" ", f" changed{k} ", 1))
+    monkeypatch.setattr(jaccard_join, "staged", lambda df, name: steps.append(name) or staged(df, name))
+    group = assert_groups_equal_brute_force(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+    assert len(set(group.values())) == 200
+    assert "difference_posts" not in steps
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     found = {r["id"]: r["component"] for r in components(links).collect()}
