@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from postmood.llm.words import ALNUM, byte_class, words_of
 #: Labelled texts to train on, at most (up to chance).
 TRAINING_ROWS = 10_000
 SLOTS, FOLDS = 1 << 20, 3
-#: Training texts handled at once.
+#: Texts handled at once.
 BLOCK = 500
 #: Chi-square above which a word tells something about a category: by chance, about one word in a million gets there.
 TELLING = 24.0
@@ -162,17 +163,24 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
     return models
 
 
+def probabilities(texts: pa.Array, models: dict[str, LinearModel]) -> np.ndarray:
+    """A row per text and a column per category; only a block of texts at a time is turned into slots, so long batches need little memory."""
+    found = [np.zeros((0, len(models)))]
+    for own in batched(features(texts), BLOCK):
+        slots, rows = np.concatenate(own), np.repeat(np.arange(len(own)), list(map(len, own)))
+        before = np.zeros((len(own), 0))
+        for model in models.values():
+            before = np.column_stack([before, model.probability(slots, rows, len(own), before)])
+        found.append(before)
+    return np.concatenate(found)
+
+
 def toxicity(text: Column, models: dict[str, LinearModel]) -> Column:
     """A struct with the probability of each category for the whole text; null texts are scored as empty."""
 
     @F.arrow_udf(", ".join(f"`{name}` double" for name in models))
     def score(column: pa.Array) -> pa.Array:
-        own = list(features(column))
-        slots = np.concatenate([np.zeros(0, np.int32), *own])
-        texts = np.repeat(np.arange(len(own)), list(map(len, own)))
-        before = np.zeros((len(own), 0))
-        for model in models.values():
-            before = np.column_stack([before, model.probability(slots, texts, len(own), before)])
-        return pa.StructArray.from_arrays([pa.array(before[:, i]) for i in range(len(models))], list(models))
+        found = probabilities(column, models)
+        return pa.StructArray.from_arrays([pa.array(found[:, i]) for i in range(len(models))], list(models))
 
     return score(text)

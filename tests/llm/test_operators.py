@@ -3,6 +3,7 @@
 import pickle
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -361,6 +362,19 @@ def test_toxicity_of_held_out_texts(spark):
     assert set(toxicity.fit_chain(docs.where("id < 0"), ["rude"])) == {"rude"}
 
 
+def test_toxicity_of_long_batches_takes_little_memory():
+    slots = np.arange(0, toxicity.SLOTS, toxicity.SLOTS // 400, dtype=np.int32)
+    models = {name: toxicity.LinearModel(slots, np.full(len(slots) + i, 0.1), -1.0) for i, name in enumerate(["rude", "harsh"])}
+    texts = pa.array([None, *(prose(300, 10**6) for _ in range(4000))])
+    tracemalloc.start()
+    found = toxicity.probabilities(texts, models)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 75_000_000
+    few = toxicity.probabilities(texts.slice(3990), models)
+    assert found.shape == (4001, 2) and np.allclose(found[3990:], few) and len(set(found[:, 1])) > 2
+
+
 def test_main_text():
     tree = html_text.fit_tree(html_text.LABELLED_BLOCKS)
     long = "Many words make up a paragraph of the article that this page is about, and they go on for some time."
