@@ -2,9 +2,14 @@
 
 Two texts that are similar enough differ in a bounded number of shingles, so
 if every text posts its first few shingles in one global order, similar texts
-meet at a shared one (prefix filtering). The order starts with the shingles
-that the fewest texts have, so texts that aren't similar rarely meet, and where
-two meet tells how many shingles they can still share (position filtering).
+meet at a shared one (prefix filtering). With a few more shingles, they meet at
+several, which rules out most other pairs. Any order will do for that, so most
+similar texts are found by the lowest hashes, without counting all shingles.
+
+Texts that begin with common shingles, such as those of large groups, are
+compared in another order. It starts with the shingles that the fewest of them
+have, so texts that aren't similar rarely meet, and where two meet tells how
+many shingles they can still share (position filtering).
 
 Some texts have too few uncommon shingles for that: mostly the members of
 large groups of near copies. Comparing all of their pairs would grow with the
@@ -31,6 +36,8 @@ from postmood.llm.words import NOT_SPACE, mix, window_hashes, words_of
 
 #: Texts sharing a code up to which they are compared directly; most of their pairs are ruled out by where they share it.
 DIRECT = 128
+#: Texts with a first code up to which it is uncommon, so that all of their pairs are listed.
+UNCOMMON = 16
 #: Places to which the copies of a text are dealt.
 PLACES = 16
 #: Rows of ids or codes up to which they are sent to every task (16 bytes each).
@@ -61,18 +68,20 @@ def similar_groups(
     copies = known.select(F.col("id").alias("a"), "digest", F.pmod(F.xxhash64("id"), F.lit(PLACES)).cast("int").alias("place"))
     twins = staged(copies.join(first, ["digest", "place"]).where("a != b").select("a", "b").distinct(), "equal_texts")
 
-    # Only texts that share enough of their first codes with others can have a partner: as many as the smallest partner asks for.
-    posted = known.select("id", F.explode("codes").alias("code"))
-    shared = posted.groupBy("code").count().where("count > 1").select("code")
-    needed = F.floor(_misses(percent, F.ceil(F.col("n") * percent / 100)) / LONGER)
-    active = staged(posted.join(shared, "code", "left_semi").groupBy("id").count().join(known.select("id", "n").distinct(), "id").where(
-        F.col("count") > needed).join(twins, F.col("id") == F.col("a"), "left_anti").select("id"), "active_texts")
-    active = _sent(active)
-    sets = staged(_shingle_sets(texts.join(active, "id", "left_semi").dropDuplicates(["id"]), width), "shingle_sets").select("id", "n", "codes")
-
-    links = twins
-    records = sets.select(F.lit(-1).cast("long").alias("world"), "id", "n", F.col("n").alias("size"), F.lit(False).alias("near"), "codes",
-                          (_misses(percent) + 1).alias("most"))
+    # From here on copies are left out, or all of their codes would count as shared.
+    single = known.join(_sent(twins.select("a")), F.col("id") == F.col("a"), "left_anti")
+    firsts = staged(_shared_firsts(single), "shared_first_codes")
+    active = staged(_active_texts(firsts, percent), "active_texts")
+    pairs = staged(_uncommon_pairs(firsts, active, percent), "uncommon_pairs")
+    usual = active.where("usual").select("id")
+    compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(usual).distinct(), "compared_texts")
+    sets = staged(_shingle_sets(texts.join(_sent(compared), "id", "left_semi").dropDuplicates(["id"]), width), "shingle_sets").select("id", "n", "codes")
+
+    links = twins.unionByName(staged(_verified(pairs, sets, percent).where("linked").select("a", "b"), "similar_pairs"))
+    # What is left are pairs of texts that both begin with common codes.
+    records = sets.join(_sent(usual), "id", "left_semi").select(
+        F.lit(-1).cast("long").alias("world"), "id", "n", F.col("n").alias("size"), F.lit(False).alias("near"), "codes",
+        (_misses(percent) + 1).alias("most"))
     posts = staged(_first_posts(records), "shingle_posts")
     while True:
         pairs, hubs = _candidates(posts, percent)
@@ -135,6 +144,36 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int | None = None) -> D
     return texts.mapInArrow(sets, "id long, n int, digest binary, codes array<long>")
 
 
+def _shared_firsts(heads: DataFrame) -> DataFrame:
+    """(id, n, code, common) for the first codes that several texts have."""
+    posted = heads.select("id", "n", F.explode("codes").alias("code"))
+    counts = posted.groupBy("code").count().where("count > 1").select("code", (F.col("count") > UNCOMMON).alias("common"))
+    return posted.join(counts, "code").select("id", "n", "code", "common")
+
+
+def _active_texts(firsts: DataFrame, percent: int) -> DataFrame:
+    """Texts that share enough of their first codes to have a partner: as many as the smallest partner asks for.
+
+    ``usual`` texts may share nothing but common codes with a partner.
+    """
+    needed = F.floor(_misses(percent, F.ceil(F.col("n") * percent / 100)) / LONGER)
+    return firsts.groupBy("id").agg(F.min("n").alias("n"), F.count("*").alias("shared"), F.count_if("common").alias("common")).where(
+        F.col("shared") > needed).select("id", "n", "common", (F.col("common") > needed).alias("usual"))
+
+
+def _uncommon_pairs(firsts: DataFrame, active: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share enough first codes to be similar, unless both are ``usual``.
+
+    Only uncommon codes are compared; all common ones of the text with fewer of them may be shared too.
+    """
+    posts = firsts.where("NOT common").select("id", "code").join(_sent(active), "id")
+    side = lambda name: posts.select("code", F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "common", "usual")])
+    smaller, larger = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
+    missing = F.floor(_misses(percent, smaller) / LONGER) - F.least("a_common", "b_common")
+    return side("a").join(side("b"), "code").where("a > b AND NOT (a_usual AND b_usual)").where(smaller * 100 >= larger * percent).groupBy(
+        "a", "b", missing.alias("missing")).count().where("count > missing").select("a", "b")
+
+
 def _ranked(records: DataFrame) -> DataFrame:
     """Records with the codes that others of their world have too, rarest first, as ``shared`` instead of ``codes``.
 

@@ -122,6 +122,26 @@ def test_benchmark_hits_equal_brute_force(spark, docs, texts, block_chars):
         assert row["clean"] is None or len(words(row["clean"])) == len(w) - len(hit)
 
 
+@pytest.mark.parametrize("uncommon", [2, 16])
+def test_texts_with_copies_alone_are_not_compared(spark, monkeypatch, uncommon):
+    # Thirty texts with equal copies only, and groups of two to five similar ones with copies too.
+    texts, compared = [prose(80, 10**6) for _ in range(30)], {}
+    for k in range(12):
+        base = prose(80, 10**6)
+        texts += [base.replace(" ", f" changed{k}x{i} ", 1) for i in range(2 + k % 4)]
+    monkeypatch.setattr(jaccard_join, "UNCOMMON", uncommon)
+
+    def counted(df, name):
+        found = staged(df, name)
+        compared[name] = found.count()
+        return found
+
+    monkeypatch.setattr(jaccard_join, "staged", counted)
+    group = assert_groups_equal_brute_force(spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string"), texts * 3)
+    assert len(set(group.values())) == 42
+    assert compared["shingle_sets"] == len(texts) - 30
+
+
 def test_benchmark_windows_take_little_memory():
     items = [(str(i), prose(1000, 10**6)) for i in range(300)]
     windows = decontaminate.Windows(items, 13)
